@@ -1,11 +1,15 @@
 """PageRank over a weighted edge list, iterated as DataFrame joins.
 
-Edges are aggregated once (one row per source/target pair, so a hot
-zone pair is one row).  Each iteration joins the current ranks to the
-normalised edges and sums contributions per target; the dangling mass and
-the change are two scalars per iteration.  Ranks are cached, and
-checkpointed to the session's checkpoint folder every few iterations so
-lineage stays short and a lost executor costs one step, not the run.
+With dangling mass spread uniformly, PageRank r solves
+r = d M r + c 1 for a scalar c, so r is proportional to the solution x of
+x = d M x + 1, where M is the column-normalised weight matrix (zero
+columns for nodes without out-edges).  Iterating x needs no global
+scalar per step, so several steps are chained into one Spark job; the
+ranks are x / sum(x).  Each step is one join of the current vector to
+the edge table and one aggregation by target node.  Edges are aggregated
+once (one row per node pair, so a hot pair is one row), and the vector is
+checkpointed to the session's checkpoint folder after every block of
+steps, which keeps lineage short and lets a lost executor cost one block.
 """
 
 from __future__ import annotations
@@ -24,59 +28,51 @@ def weighted_edges(df: DataFrame, src: str, dst: str) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 300, checkpoint_every: int = 10, node_col: str = "node") -> DataFrame:
+             max_iter: int = 500, block: int = 10, node_col: str = "node") -> DataFrame:
     """Stationary PageRank of a weighted directed graph.
 
-    rank(v) = (1 - d) / N + d * (sum_u rank(u) * w(u, v) / out(u) + dangling / N),
-    iterated from 1/N until the L1 change is below ``tol``.  Nodes are the
-    ends of all edges.  Returns (node, rank) with ranks summing to 1.
+    rank(v) = (1 - d) / N + d * (sum_u rank(u) * w(u, v) / out(u) + dangling / N).
+    Steps run until the relative L1 change of x over one step is below
+    ``tol``.  Nodes are the ends of all edges.  Returns (node, rank) with
+    ranks summing to 1.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(edges.sparkSession)
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     nodes = (edges.select(F.col("src").alias("node"))
                   .union(edges.select(F.col("dst").alias("node"))).distinct())
-    nodes = (nodes.join(out_w.select(F.col("src").alias("node"), F.lit(False).alias("dangling")),
-                        "node", "left")
-                  .select("node", F.coalesce("dangling", F.lit(True)).alias("dangling")))
-    # Normalised edges plus one self row per node: a single join of the
-    # ranks to this table yields every node's incoming contributions, its
-    # previous rank and its dangling flag, so each iteration's plan refers
-    # to the previous ranks once.
+    # Normalised edges plus one self row per node: one join of the vector to
+    # this table yields each node's incoming flow and its previous value, so
+    # every step refers to the previous vector once.
     flow = (edges.join(out_w, "src")
                  .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"),
                          F.lit(False).alias("self"))
                  .unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"),
                                            F.lit(0.0).alias("p"), F.lit(True).alias("self")))
                  .checkpoint())
-    n = nodes.count()
-    if n == 0:
-        return nodes.select(F.col("node").alias(node_col), F.lit(0.0).alias("rank"))
-    ranks = nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank")).checkpoint()
-    dangling = ranks.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    for i in range(1, max_iter + 1):
-        base = (1.0 - damping) / n + damping * dangling / n
-        step = (flow.join(ranks.select(F.col("node").alias("src"), "rank", "dangling"), "src")
-                    .groupBy(F.col("dst").alias("node"))
-                    .agg(F.sum(F.col("rank") * F.col("p")).alias("c"),
-                         F.max(F.when(F.col("self"), F.col("rank"))).alias("_old"),
-                         F.max(F.when(F.col("self"), F.col("dangling"))).alias("dangling")))
-        new = step.select("node", "dangling",
-                          (F.lit(base) + F.lit(damping) * F.col("c")).alias("rank"), "_old")
-        # The change and the next dangling mass are gathered while the new
-        # ranks are materialised: one job per iteration.
-        obs = Observation(f"pagerank-{i}")
-        new = new.observe(obs, F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
-                          F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0))
-                           .alias("dm")).drop("_old")
-        if i % checkpoint_every == 0:
-            new = new.checkpoint(eager=True)
-        else:
-            new = new.cache()
-            new.count()
+    x = nodes.select("node", F.lit(1.0).alias("x")).checkpoint()
+    steps = 0
+    while steps < max_iter:
+        for i in range(block):
+            stepped = (flow.join(x.select(F.col("node").alias("src"), "x"), "src")
+                           .groupBy(F.col("dst").alias("node"))
+                           .agg(F.sum(F.col("x") * F.col("p")).alias("flow"),
+                                F.max(F.when(F.col("self"), F.col("x"))).alias("prev")))
+            x = stepped.select("node", (F.lit(1.0) + F.lit(damping) * F.col("flow")).alias("x"),
+                               *(["prev"] if i == block - 1 else []))
+            steps += 1
+        # The last step's change is gathered while the block is materialised;
+        # the cached block is then checkpointed without being recomputed.
+        obs = Observation(f"pagerank-{steps}")
+        x = x.observe(obs, F.sum(F.abs(F.col("x") - F.col("prev"))).alias("delta"),
+                      F.sum("x").alias("total")).drop("prev").cache()
+        x.count()
+        done = x
+        x = x.checkpoint(eager=True)
+        done.unpersist()
         stats = obs.get
-        ranks.unpersist()
-        ranks, dangling = new, stats["dm"]
-        if stats["delta"] < tol:
+        if not stats or stats["total"] is None or stats["delta"] <= tol * stats["total"]:
             break
-    return ranks.select(F.col("node").alias(node_col), "rank")
+    total = x.agg(F.sum("x")).first()[0]
+    if not total:
+        return x.select(F.col("node").alias(node_col), F.lit(0.0).alias("rank"))
+    return x.select(F.col("node").alias(node_col), (F.col("x") / F.lit(total)).alias("rank"))

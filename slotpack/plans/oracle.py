@@ -1,3 +1,33 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return."""
+"""Reference SQL of the jobs whose results are exact, keyed by job name.
 
-ORACLE_SQL: dict[str, str] = {}
+Jobs whose results are sums of doubles are checked in the test suite with
+a tolerance instead, since the last digits of a floating-point sum depend
+on the order of addition.
+"""
+
+from slotpack.plans import telemetry_sql, trips_sql, web_sql
+
+ORACLE_SQL: dict[str, str] = {
+    "slot_calendar": trips_sql.SLOT_CALENDAR_SQL,
+    "trip_calendar_columns": trips_sql.TRIP_CALENDAR_COLUMNS_SQL,
+    "first_last_active_day": trips_sql.FIRST_LAST_ACTIVE_DAY_SQL,
+    "idle_days_in_active_months": trips_sql.IDLE_DAYS_IN_ACTIVE_MONTHS_SQL,
+    "active_days_distribution": trips_sql.ACTIVE_DAYS_DISTRIBUTION_SQL,
+    "compaction_ratio_by_month": trips_sql.COMPACTION_RATIO_BY_MONTH_SQL,
+    "weekday_profile": trips_sql.WEEKDAY_PROFILE_SQL,
+    "active_day_streaks": trips_sql.ACTIVE_DAY_STREAKS_SQL,
+    "busiest_days_topk": trips_sql.BUSIEST_DAYS_TOPK_SQL,
+    "vendor_daily_share": trips_sql.VENDOR_DAILY_SHARE_SQL,
+    "year_over_year_change": trips_sql.YEAR_OVER_YEAR_CHANGE_SQL,
+    "duplicate_trip_rows": trips_sql.DUPLICATE_TRIP_ROWS_SQL,
+    "late_batch_affected_months": trips_sql.LATE_BATCH_AFFECTED_MONTHS_SQL,
+    "trip_row_validation": trips_sql.TRIP_ROW_VALIDATION_SQL,
+    "lookup_raw_month": trips_sql.LOOKUP_RAW_MONTH_SQL,
+    "reconcile_compact_daily": trips_sql.RECONCILE_COMPACT_DAILY_SQL,
+    "daily_trend": trips_sql.DAILY_TREND_SQL,
+    "telemetry_late_readings": telemetry_sql.TELEMETRY_LATE_READINGS_SQL,
+    "telemetry_redelivery_dedup": telemetry_sql.TELEMETRY_REDELIVERY_DEDUP_SQL,
+    "telemetry_silent_days": telemetry_sql.TELEMETRY_SILENT_DAYS_SQL,
+    "web_daily_fact": web_sql.WEB_DAILY_FACT_SQL,
+    "web_monthly_distinct_sessions": web_sql.WEB_MONTHLY_DISTINCT_SESSIONS_SQL,
+}
