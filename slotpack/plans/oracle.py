@@ -31,3 +31,19 @@ ORACLE_SQL: dict[str, str] = {
     "web_daily_fact": web_sql.WEB_DAILY_FACT_SQL,
     "web_monthly_distinct_sessions": web_sql.WEB_MONTHLY_DISTINCT_SESSIONS_SQL,
 }
+
+# Statements of jobs whose results are sums of doubles (checked with a tolerance).
+TOLERANT_SQL: dict[str, str] = {
+    "daily_vendor_fact": trips_sql.DAILY_VENDOR_FACT_SQL,
+    "daily_slot_summary": trips_sql.DAILY_SLOT_SUMMARY_SQL,
+    "dense_day_grid": trips_sql.DENSE_DAY_GRID_SQL,
+    "zero_filled_grid": trips_sql.ZERO_FILLED_GRID_SQL,
+    "compact_vendor_fact": trips_sql.COMPACT_VENDOR_FACT_SQL,
+    "expand_all_slots": trips_sql.EXPAND_ALL_SLOTS_SQL,
+    "expand_calendar_days": trips_sql.EXPAND_CALENDAR_DAYS_SQL,
+    "expand_active_days": trips_sql.EXPAND_ACTIVE_DAYS_SQL,
+    "monthly_totals": trips_sql.MONTHLY_TOTALS_SQL,
+    "weekly_totals": trips_sql.WEEKLY_TOTALS_SQL,
+    "daily_anomalies": trips_sql.DAILY_ANOMALIES_SQL,
+    "total_amount_mismatch": trips_sql.TOTAL_AMOUNT_MISMATCH_SQL,
+}

@@ -200,3 +200,138 @@ SELECT a.vendorID, a.trip_date, CAST(a.trip_count AS BIGINT) AS trip_count,
           AND b.trip_date BETWEEN a.trip_date - 6 AND a.trip_date) AS trend_7d
 FROM cal a
 """
+
+
+# ---------------------------------------------------------------------------
+# Jobs whose values are sums of doubles: compared with a tolerance.
+# ---------------------------------------------------------------------------
+
+# The daily vendor fact: count and eight sums per vendor and pickup date.
+DAILY_VENDOR_FACT_SQL = """
+SELECT vendorID, CAST(date_trunc('month', CAST(tpepPickupDateTime AS DATE)) AS DATE) AS activity_month,
+       CAST(tpepPickupDateTime AS DATE) AS trip_date, COUNT(*) AS trip_count,
+       CAST(SUM(passengerCount) AS BIGINT) AS total_passengerCount,
+       SUM(tripDistance) AS total_tripDistance, SUM(fareAmount) AS total_fareAmount,
+       SUM(extra) AS total_extra, SUM(mtaTax) AS total_mtaTax, SUM(tipAmount) AS total_tipAmount,
+       SUM(tollsAmount) AS total_tollsAmount, SUM(totalAmount) AS total_totalAmount
+FROM taxi_trips GROUP BY ALL
+"""
+
+# The slot-keyed summary behind the packed arrays; rows with a NULL time included.
+_SLOT_SUMMARY = """
+summary AS (
+  SELECT vendorID, CAST(date_trunc('month', CAST(tpepPickupDateTime AS DATE)) AS DATE) AS activity_month,
+         CAST(date_diff('day', CAST(tpepPickupDateTime AS DATE),
+                        last_day(CAST(tpepPickupDateTime AS DATE))) AS INTEGER) AS reverse_day_index,
+         COUNT(*) AS trip_count, CAST(SUM(passengerCount) AS BIGINT) AS total_passengerCount,
+         SUM(tripDistance) AS total_tripDistance, SUM(fareAmount) AS total_fareAmount,
+         SUM(extra) AS total_extra, SUM(mtaTax) AS total_mtaTax, SUM(tipAmount) AS total_tipAmount,
+         SUM(tollsAmount) AS total_tollsAmount, SUM(totalAmount) AS total_totalAmount
+  FROM taxi_trips GROUP BY ALL
+)"""
+
+DAILY_SLOT_SUMMARY_SQL = f"WITH {_SLOT_SUMMARY} SELECT * FROM summary"
+
+# All 31 slots of every observed vendor-month, joined null-safely to the summary.
+_GRID = _SLOT_SUMMARY + """,
+grid AS (
+  SELECT m.vendorID, m.activity_month, CAST(r.s AS INTEGER) AS reverse_day_index
+  FROM (SELECT DISTINCT vendorID, activity_month FROM summary WHERE activity_month IS NOT NULL) m,
+       range(0, 31) AS r(s)
+),
+dense AS (
+  SELECT g.vendorID, g.activity_month, g.reverse_day_index, s.trip_count, s.total_passengerCount,
+         s.total_tripDistance, s.total_fareAmount, s.total_extra, s.total_mtaTax, s.total_tipAmount,
+         s.total_tollsAmount, s.total_totalAmount
+  FROM grid g LEFT JOIN summary s ON g.vendorID IS NOT DISTINCT FROM s.vendorID
+   AND g.activity_month = s.activity_month AND g.reverse_day_index = s.reverse_day_index
+)"""
+
+DENSE_DAY_GRID_SQL = f"WITH {_GRID} SELECT * FROM dense"
+
+ZERO_FILLED_GRID_SQL = f"""WITH {_GRID}
+SELECT vendorID, activity_month, reverse_day_index,
+       CASE WHEN trip_count > 0 THEN 1 ELSE 0 END AS activity_flag_val,
+       COALESCE(trip_count, 0) AS daily_trip_count_val,
+       COALESCE(total_passengerCount, 0) AS daily_passenger_count_val,
+       COALESCE(total_tripDistance, 0.0) AS daily_trip_distance_val,
+       COALESCE(total_fareAmount, 0.0) AS daily_fare_amount_val,
+       COALESCE(total_extra, 0.0) AS daily_extra_amount_val,
+       COALESCE(total_mtaTax, 0.0) AS daily_mta_tax_val,
+       COALESCE(total_tipAmount, 0.0) AS daily_tip_amount_val,
+       COALESCE(total_tollsAmount, 0.0) AS daily_tolls_amount_val,
+       COALESCE(total_totalAmount, 0.0) AS daily_total_amount_val
+FROM dense
+"""
+
+# The packed fact as grid, left join and slot-ordered lists.
+COMPACT_VENDOR_FACT_SQL = f"""WITH {_GRID}
+SELECT vendorID, activity_month,
+  list(CASE WHEN trip_count > 0 THEN 1 ELSE 0 END ORDER BY reverse_day_index) AS activity_flags_array,
+  list(COALESCE(trip_count, 0) ORDER BY reverse_day_index) AS daily_trip_counts_array,
+  list(COALESCE(total_passengerCount, 0) ORDER BY reverse_day_index) AS daily_passenger_counts_array,
+  list(COALESCE(total_tripDistance, 0.0) ORDER BY reverse_day_index) AS daily_trip_distances_array,
+  list(COALESCE(total_fareAmount, 0.0) ORDER BY reverse_day_index) AS daily_fare_amounts_array,
+  list(COALESCE(total_extra, 0.0) ORDER BY reverse_day_index) AS daily_extra_amounts_array,
+  list(COALESCE(total_mtaTax, 0.0) ORDER BY reverse_day_index) AS daily_mta_taxes_array,
+  list(COALESCE(total_tipAmount, 0.0) ORDER BY reverse_day_index) AS daily_tip_amounts_array,
+  list(COALESCE(total_tollsAmount, 0.0) ORDER BY reverse_day_index) AS daily_tolls_amounts_array,
+  list(COALESCE(total_totalAmount, 0.0) ORDER BY reverse_day_index) AS daily_total_amounts_array
+FROM dense GROUP BY vendorID, activity_month
+"""
+
+# Every slot of every packed row as a dated row, zeros where idle.
+_EXPANDED = _GRID + """,
+expanded AS (
+  SELECT vendorID, activity_month, CAST(last_day(activity_month) - reverse_day_index AS DATE) AS trip_date,
+         COALESCE(trip_count, 0) AS trip_count, COALESCE(total_passengerCount, 0) AS passenger_count,
+         COALESCE(total_tripDistance, 0.0) AS trip_distance, COALESCE(total_fareAmount, 0.0) AS fare_amount,
+         COALESCE(total_extra, 0.0) AS extra, COALESCE(total_mtaTax, 0.0) AS mta_tax,
+         COALESCE(total_tipAmount, 0.0) AS tip_amount, COALESCE(total_tollsAmount, 0.0) AS tolls_amount,
+         COALESCE(total_totalAmount, 0.0) AS total_amount
+  FROM dense
+)"""
+
+EXPAND_ALL_SLOTS_SQL = f"WITH {_EXPANDED} SELECT * FROM expanded"
+EXPAND_CALENDAR_DAYS_SQL = f"WITH {_EXPANDED} SELECT * FROM expanded WHERE trip_date >= activity_month"
+EXPAND_ACTIVE_DAYS_SQL = f"WITH {_EXPANDED} SELECT * FROM expanded WHERE trip_count > 0"
+
+# Active days and measure totals per vendor-month.
+MONTHLY_TOTALS_SQL = f"""WITH {_EXPANDED}
+SELECT vendorID, activity_month, CAST(SUM(CASE WHEN trip_count > 0 THEN 1 ELSE 0 END) AS INTEGER) AS active_days,
+       CAST(SUM(trip_count) AS BIGINT) AS trip_count, CAST(SUM(passenger_count) AS BIGINT) AS passenger_count,
+       SUM(trip_distance) AS total_trip_distance, SUM(fare_amount) AS total_fare_amount,
+       SUM(extra) AS total_extra, SUM(mta_tax) AS total_mta_tax, SUM(tip_amount) AS total_tip_amount,
+       SUM(tolls_amount) AS total_tolls_amount, SUM(total_amount) AS total_total_amount
+FROM expanded GROUP BY vendorID, activity_month
+"""
+
+# Trips and takings per vendor and Monday-starting week.
+WEEKLY_TOTALS_SQL = f"""WITH {_EXPANDED}
+SELECT vendorID, CAST(date_trunc('week', trip_date) AS DATE) AS week_start,
+       CAST(COUNT(*) AS INTEGER) AS active_days, CAST(SUM(trip_count) AS BIGINT) AS trip_count,
+       SUM(fare_amount) AS total_fare_amount, SUM(total_amount) AS total_total_amount
+FROM expanded WHERE trip_count > 0 GROUP BY ALL
+"""
+
+# Days more than two population deviations from their vendor-month mean.
+DAILY_ANOMALIES_SQL = f"""WITH {_EXPANDED},
+cal AS (SELECT * FROM expanded WHERE trip_date >= activity_month),
+scored AS (SELECT vendorID, activity_month, trip_date, trip_count,
+                  AVG(trip_count) OVER w AS month_mean, STDDEV_POP(trip_count) OVER w AS month_std
+           FROM cal WINDOW w AS (PARTITION BY vendorID, activity_month))
+SELECT *, (trip_count - month_mean) / month_std AS z_score FROM scored
+WHERE month_std > 0 AND abs(trip_count - month_mean) > 2.0 * month_std
+"""
+
+# Trips whose stated total differs from the sum of their components.
+TOTAL_AMOUNT_MISMATCH_SQL = """
+WITH c AS (
+  SELECT *, round(COALESCE(fareAmount, 0) + COALESCE(extra, 0) + COALESCE(mtaTax, 0)
+                  + COALESCE(improvementSurcharge, 0) + COALESCE(tipAmount, 0)
+                  + COALESCE(tollsAmount, 0), 2) AS component_sum
+  FROM taxi_trips WHERE totalAmount IS NOT NULL
+)
+SELECT *, round(totalAmount - component_sum, 2) AS difference FROM c
+WHERE abs(round(totalAmount - component_sum, 2)) > 0.005
+"""
