@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotpack.functions.arrays import flags_from_counts, lookup_array, slot_spine
-from slotpack.functions.calendar import event_date
+from slotpack.functions.calendar import reverse_day_index
 from slotpack.operators.daily import daily_summary
 from slotpack.spec import SLOTS, CompactSpec
 
@@ -58,6 +58,18 @@ def pack(raw: DataFrame, spec: CompactSpec) -> DataFrame:
     return pack_summary(daily_summary(timed, spec), spec)
 
 
+def pack_daily(daily: DataFrame, spec: CompactSpec) -> DataFrame:
+    """Pack a daily fact (one row per entity and date) into arrays.
+
+    Lets a job that needs both the daily and the packed fact aggregate the
+    raw events once: both derive from the same daily aggregation, whose
+    exchange Spark reuses.
+    """
+    dated = daily.where(F.col(spec.date_col).isNotNull()).withColumn(
+        spec.slot_col, reverse_day_index(spec.date_col))
+    return pack_summary(dated, spec)
+
+
 def unpack_slots(compact: DataFrame, spec: CompactSpec, measures=None) -> DataFrame:
     """One row per compact row and slot 0..30 with the slot's elements."""
     ms = list(measures or spec.measures)

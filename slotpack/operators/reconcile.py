@@ -78,8 +78,13 @@ def reconcile_raw(raw: DataFrame, calendar_rows: DataFrame, spec: CompactSpec,
     Dates absent on one side compare with zeros.  Raw rows without a time
     give one 'unplaced' row per entity with a NULL month.
     """
+    return reconcile_raw_daily(daily_fact(raw, spec), calendar_rows, spec, tol)
+
+
+def reconcile_raw_daily(daily: DataFrame, calendar_rows: DataFrame, spec: CompactSpec,
+                        tol: float = TOLERANCE) -> DataFrame:
+    """``reconcile_raw`` given the raw events' daily fact (NULL dates included)."""
     keys = [*spec.keys, spec.date_col]
-    daily = daily_fact(raw, spec)
     r = _prefixed(daily, spec, {m.expanded: m.daily for m in spec.measures}, "r_", keys)
     c = _prefixed(calendar_rows, spec, {m.expanded: m.expanded for m in spec.measures}, "c_", keys)
     j = _outer_on_keys(r, c, keys)

@@ -17,7 +17,7 @@ from slotpack.operators import quality, reconcile
 from slotpack.operators.daily import daily_fact
 from slotpack.operators.expand import expand
 from slotpack.operators.joins import join_nullsafe
-from slotpack.operators.pack import compact_columns, pack, pack_summary, unpack_slots
+from slotpack.operators.pack import compact_columns, pack, pack_daily, pack_summary, unpack_slots
 from slotpack.sources import catalog
 from slotpack.sources.files import RAW_TRIP_COLUMNS, read_trips, table_path
 from slotpack.spec import TAXI
@@ -59,12 +59,12 @@ def read_compact(spark: SparkSession, name: str = COMPACT) -> DataFrame:
 
 
 def publish_daily(raw: DataFrame, name: str = DAILY) -> DataFrame:
-    catalog.publish(daily_fact(raw, TAXI), name, partition_by=["activity_month"])
+    catalog.publish(daily_fact(raw, TAXI), name, partition_by=["activity_month"], rebalance=True)
     return read_daily(raw.sparkSession, name)
 
 
 def publish_compact(raw: DataFrame, name: str = COMPACT) -> DataFrame:
-    catalog.publish(pack(raw, TAXI), name, partition_by=["activity_month"])
+    catalog.publish(pack(raw, TAXI), name, partition_by=["activity_month"], rebalance=True)
     return read_compact(raw.sparkSession, name)
 
 
@@ -94,9 +94,12 @@ def full_refresh(spark, root):
     raw_df = with_year(read_trips(spark, table_path(root, "taxi_trips")))
     raw_path = catalog.write_version(raw_df, RAW, partition_by=["year"])
     raw = spark.read.parquet(raw_path).select(*RAW_TRIP_COLUMNS, "year")
-    daily_path = catalog.write_version(daily_fact(raw, TAXI), DAILY, partition_by=["activity_month"])
-    compact_path = catalog.write_version(pack(raw, TAXI), COMPACT, partition_by=["activity_month"])
+    daily_path = catalog.write_version(daily_fact(raw, TAXI), DAILY, partition_by=["activity_month"],
+                                       rebalance=True)
     daily = spark.read.parquet(daily_path).select(*DAILY_COLUMNS)
+    # The packed fact is built from the stored daily table, not from the raw rows again.
+    compact_path = catalog.write_version(pack_daily(daily, TAXI), COMPACT,
+                                         partition_by=["activity_month"], rebalance=True)
     packed = spark.read.parquet(compact_path).select(*compact_columns(TAXI))
     bad = (reconcile.reconcile_daily(expand(packed, TAXI, "active"), daily, TAXI)
            .where(F.col("status").isin("extra", "different")).limit(1).count())
@@ -237,6 +240,19 @@ def append_late_trips_raw(spark, root):
     return read_raw(spark)
 
 
+def in_partitions(delta: DataFrame, col: str):
+    """Predicate selecting the partitions a delivery touches.
+
+    The touched values (calendar months: a bounded list) are gathered so
+    the predicate is a literal list, which prunes partitions at planning
+    time; a NULL value selects the NULL partition.
+    """
+    values = [r[0] for r in delta.select(col).distinct().collect()]
+    known = [v for v in values if v is not None]
+    cond = F.col(col).isin(known) if known else F.lit(False)
+    return cond | F.col(col).isNull() if None in values else cond
+
+
 def _combine_daily(old: DataFrame, new: DataFrame) -> DataFrame:
     """Add two daily facts row by row; a sum is NULL only when both sides are."""
     keys = ["vendorID", "activity_month", "trip_date"]
@@ -253,10 +269,7 @@ def merge_daily(spark: SparkSession, source: str, name: str = DAILY,
 
     def build():
         delta = daily_fact(batch, TAXI)
-        months = delta.select("activity_month").distinct()
-        current = read_daily(spark, name)
-        touched = current.join(months, current["activity_month"].eqNullSafe(months["activity_month"]),
-                               "left_semi")
+        touched = read_daily(spark, name).where(in_partitions(delta, "activity_month"))
         return _combine_daily(touched, delta)
 
     return catalog.replace_partitions(spark, name, build, "activity_month", bid)
@@ -284,8 +297,7 @@ def merge_compact(spark: SparkSession, source: str, name: str = COMPACT,
 
     def build():
         delta_rows = pack(batch, TAXI)
-        months = delta_rows.select("activity_month").distinct()
-        current = read_compact(spark, name).join(months, "activity_month", "left_semi")
+        current = read_compact(spark, name).where(in_partitions(delta_rows, "activity_month"))
         touched_keys = delta_rows.select(*keys)
         cond = (current["vendorID"].eqNullSafe(touched_keys["vendorID"]) &
                 (current["activity_month"] == touched_keys["activity_month"]))

@@ -16,7 +16,8 @@ from slotpack.operators import approx, forecast, graph, grid, quality, reconcile
 from slotpack.operators.daily import daily_fact, daily_summary, with_calendar
 from slotpack.operators.expand import expand
 from slotpack.operators.joins import join_nullsafe
-from slotpack.operators.pack import compact_columns, pack
+from slotpack.operators.pack import compact_columns, pack, pack_daily
+from slotpack.sources.catalog import checkpoint_root
 from slotpack.sources.files import read_parquet, read_trips, table_path
 from slotpack.spec import TAXI, TAXI_ZONE
 
@@ -103,16 +104,27 @@ def date_range_drilldown(spark, root, start: str = "2019-12-15", end: str = "202
 
 # -- reconciliation -----------------------------------------------------------
 
+def shared_daily(spark, root) -> DataFrame:
+    """The daily fact of the trip files, checkpointed to the session's checkpoint folder.
+
+    Jobs that need the daily fact twice (as itself and packed) read the raw
+    trips once this way: the optimizer pushes each branch's own filters
+    into the scan, so the two aggregations would not share an exchange.
+    """
+    checkpoint_root(spark)
+    return daily_fact(trips(spark, root), TAXI).checkpoint()
+
+
 def reconcile_compact_daily(spark, root):
     """Vendor-dates where the active-day expansion disagrees with the daily fact."""
-    t = trips(spark, root)
-    return reconcile.reconcile_daily(expand(pack(t, TAXI), TAXI, "active"), daily_fact(t, TAXI), TAXI)
+    daily = shared_daily(spark, root)
+    return reconcile.reconcile_daily(expand(pack_daily(daily, TAXI), TAXI, "active"), daily, TAXI)
 
 
 def reconcile_compact_raw(spark, root):
     """A status per vendor-month comparing raw trips with the calendar expansion."""
-    t = trips(spark, root)
-    return reconcile.reconcile_raw(t, expand(pack(t, TAXI), TAXI, "calendar"), TAXI)
+    daily = shared_daily(spark, root)
+    return reconcile.reconcile_raw_daily(daily, expand(pack_daily(daily, TAXI), TAXI, "calendar"), TAXI)
 
 
 def reconcile_monthly_totals(spark, root):

@@ -65,9 +65,19 @@ def register(spark: SparkSession, name: str, path: str, partitioned: bool = Fals
 
 
 def write_version(df: DataFrame, name: str, root: str | None = None,
-                  partition_by: list[str] | None = None, fmt: str = "parquet") -> str:
-    """Write ``df`` as a complete new version folder of table ``name``; return it."""
+                  partition_by: list[str] | None = None, fmt: str = "parquet",
+                  rebalance: bool = False) -> str:
+    """Write ``df`` as a complete new version folder of table ``name``; return it.
+
+    ``rebalance`` adds a ``REBALANCE`` on the partition columns before a
+    partitioned write, so adaptive execution sizes the files: few large
+    files per partition, with hot partitions split.  Worth it for day-level
+    and packed tables (small next to the raw data); the raw ingest keeps
+    its input order instead.
+    """
     root = root or warehouse_root(df.sparkSession)
+    if partition_by and rebalance:
+        df = df.hint("rebalance", *partition_by)
     path = new_version(root, name)
     writer = df.write.format(fmt).mode("errorifexists")
     if partition_by:
@@ -77,13 +87,14 @@ def write_version(df: DataFrame, name: str, root: str | None = None,
 
 
 def publish(df: DataFrame, name: str, root: str | None = None,
-            partition_by: list[str] | None = None, fmt: str = "parquet") -> str:
+            partition_by: list[str] | None = None, fmt: str = "parquet",
+            rebalance: bool = False) -> str:
     """Write ``df`` as a new version of table ``name`` and register it.
 
     Returns the version folder.  The write is complete before the catalog
     name moves, so a rerun after a failure leaves exactly one current copy.
     """
-    path = write_version(df, name, root, partition_by, fmt)
+    path = write_version(df, name, root, partition_by, fmt, rebalance)
     register(df.sparkSession, name, path, partitioned=bool(partition_by), fmt=fmt)
     return path
 

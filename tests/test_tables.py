@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from helpers import rows_equal
 from slotpack.operators.daily import daily_fact
-from slotpack.operators.pack import pack
+from slotpack.operators.pack import pack, pack_daily
 from slotpack.operators.reconcile import invariant_violations
 from slotpack.plans import batch
 from slotpack.sources import catalog
@@ -85,12 +85,12 @@ def test_full_refresh_fails_without_publishing(spark, sf001, monkeypatch):
     batch.full_refresh(spark, sf001)
     published = {n: catalog.location(spark, n) for n in (batch.RAW, batch.DAILY, batch.COMPACT)}
 
-    def broken_pack(raw, spec):
-        good = pack(raw, spec)
+    def broken_pack(daily, spec):
+        good = pack_daily(daily, spec)
         return good.withColumn(spec.count.array,
                                F.transform(spec.count.array, lambda n: F.when(n > 0, n + 1).otherwise(n)))
 
-    monkeypatch.setattr(batch, "pack", broken_pack)
+    monkeypatch.setattr(batch, "pack_daily", broken_pack)
     with pytest.raises(batch.ReconciliationFailed):
         batch.full_refresh(spark, sf001)
     assert {n: catalog.location(spark, n) for n in published} == published
