@@ -102,7 +102,7 @@ def full_refresh(spark, root):
                                          partition_by=["activity_month"], rebalance=True)
     packed = spark.read.parquet(compact_path).select(*compact_columns(TAXI))
     bad = (reconcile.reconcile_daily(expand(packed, TAXI, "active"), daily, TAXI)
-           .where(F.col("status").isin("extra", "different")).limit(1).count())
+           .where(F.col("status").isin("extra", "different")).count())
     if bad:
         raise ReconciliationFailed("packed fact disagrees with the daily fact")
     catalog.register(spark, RAW, raw_path, partitioned=True)
