@@ -27,52 +27,67 @@ def weighted_edges(df: DataFrame, src: str, dst: str) -> DataFrame:
               .agg(F.count(F.lit(1)).cast("double").alias("w")))
 
 
+def _materialise(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the checkpoint folder, computing it once."""
+    df = df.cache()
+    df.count()
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out
+
+
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 500, block: int = 10, node_col: str = "node") -> DataFrame:
-    """Stationary PageRank of a weighted directed graph.
+             max_iter: int = 1000, checkpoint_every: int = 10,
+             node_col: str = "node") -> DataFrame:
+    """Stationary PageRank of a weighted directed graph, by the power method.
 
-    rank(v) = (1 - d) / N + d * (sum_u rank(u) * w(u, v) / out(u) + dangling / N).
-    Steps run until the relative L1 change of x over one step is below
-    ``tol``.  Nodes are the ends of all edges.  Returns (node, rank) with
-    ranks summing to 1.
+    rank(v) = (1 - d) / N + d * (sum_u rank(u) * w(u, v) / out(u) + dangling / N),
+    iterated from 1/N.  The ranks are kept as y + c: y(v) is the flow into
+    v along edges and c the uniform share (teleport plus dangling mass),
+    which is (1 - sum(y)) / N because ranks sum to 1.  sum(y) is observed
+    while y is materialised, so each step is one job.  Steps stop when an
+    upper bound of the L1 change falls below ``tol``.  Returns (node,
+    rank) with ranks summing to 1.
     """
-    checkpoint_root(edges.sparkSession)
+    spark = edges.sparkSession
+    checkpoint_root(spark)
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    nodes = (edges.select(F.col("src").alias("node"))
-                  .union(edges.select(F.col("dst").alias("node"))).distinct())
-    # Normalised edges plus one self row per node: one join of the vector to
-    # this table yields each node's incoming flow and its previous value, so
-    # every step refers to the previous vector once.
+    edges = _materialise(edges)
+    nodes = _materialise(edges.select(F.col("src").alias("node"))
+                              .union(edges.select(F.col("dst").alias("node"))).distinct())
+    n = nodes.count()
+    if n == 0:
+        return nodes.select(F.col("node").alias(node_col), F.lit(0.0).alias("rank"))
+    # Normalised edges plus one self row per node: one join of y to this
+    # table yields each node's incoming flow and its previous y, so every
+    # step refers to the previous vector once.
     flow = (edges.join(out_w, "src")
                  .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"),
                          F.lit(False).alias("self"))
                  .unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"),
-                                           F.lit(0.0).alias("p"), F.lit(True).alias("self")))
-                 .checkpoint())
-    x = nodes.select("node", F.lit(1.0).alias("x")).checkpoint()
-    steps = 0
-    while steps < max_iter:
-        for i in range(block):
-            stepped = (flow.join(x.select(F.col("node").alias("src"), "x"), "src")
-                           .groupBy(F.col("dst").alias("node"))
-                           .agg(F.sum(F.col("x") * F.col("p")).alias("flow"),
-                                F.max(F.when(F.col("self"), F.col("x"))).alias("prev")))
-            x = stepped.select("node", (F.lit(1.0) + F.lit(damping) * F.col("flow")).alias("x"),
-                               *(["prev"] if i == block - 1 else []))
-            steps += 1
-        # The last step's change is gathered while the block is materialised;
-        # the cached block is then checkpointed without being recomputed.
-        obs = Observation(f"pagerank-{steps}")
-        x = x.observe(obs, F.sum(F.abs(F.col("x") - F.col("prev"))).alias("delta"),
-                      F.sum("x").alias("total")).drop("prev").cache()
-        x.count()
-        done = x
-        x = x.checkpoint(eager=True)
-        done.unpersist()
+                                           F.lit(0.0).alias("p"), F.lit(True).alias("self"))))
+    flow = _materialise(flow)
+    y = nodes.select("node", F.lit(0.0).alias("y")).cache()
+    c = 1.0 / n
+    for step in range(1, max_iter + 1):
+        prev = y
+        moved = (flow.join(y.select(F.col("node").alias("src"), "y"), "src")
+                     .groupBy(F.col("dst").alias("node"))
+                     .agg(F.sum(F.col("p") * (F.col("y") + F.lit(c))).alias("f"),
+                          F.max(F.when(F.col("self"), F.col("y"))).alias("y_prev"))
+                     .select("node", (F.lit(damping) * F.col("f")).alias("y"), "y_prev"))
+        obs = Observation(f"pagerank-{step}")
+        y = (moved.observe(obs, F.sum("y").alias("total"),
+                           F.sum(F.abs(F.col("y") - F.col("y_prev"))).alias("moved"))
+                  .drop("y_prev"))
+        y = y.checkpoint(eager=True) if step % checkpoint_every == 0 else y.cache()
+        if step % checkpoint_every:
+            y.count()
+        prev.unpersist()
         stats = obs.get
-        if not stats or stats["total"] is None or stats["delta"] <= tol * stats["total"]:
+        c_next = (1.0 - stats["total"]) / n
+        bound = stats["moved"] + n * abs(c_next - c)
+        c = c_next
+        if bound < tol:
             break
-    total = x.agg(F.sum("x")).first()[0]
-    if not total:
-        return x.select(F.col("node").alias(node_col), F.lit(0.0).alias("rank"))
-    return x.select(F.col("node").alias(node_col), (F.col("x") / F.lit(total)).alias("rank"))
+    return y.select(F.col("node").alias(node_col), (F.col("y") + F.lit(c)).alias("rank"))

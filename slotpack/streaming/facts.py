@@ -28,21 +28,25 @@ from slotpack.sources.files import RAW_TRIP_SCHEMA
 from slotpack.spec import TAXI, TELEMETRY
 
 
-def _stream_home(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
-    """Stable table folder and checkpoint folder for one (table, source) pair."""
+def _stream_home(spark: SparkSession, name: str, source: str, schema: T.StructType,
+                 partition_col: str) -> str:
+    """Create (once) and register the table for one (table, source) pair; return its checkpoint.
+
+    The table folder holds a generation id and the checkpoint folder is
+    named after it, so a table rebuilt from nothing never resumes from an
+    earlier table's progress.
+    """
     tag = hashlib.sha256(f"{catalog.warehouse_root(spark)}|{name}|{source}".encode()).hexdigest()[:16]
     table = f"{catalog.warehouse_root(spark)}/{name}/stream-{tag}"
-    ckpt = f"{catalog.checkpoint_root(spark)}/streams/{name}-{tag}"
-    return table, ckpt
-
-
-def _ensure_table(spark: SparkSession, name: str, path: str, schema: T.StructType,
-                  partition_col: str) -> None:
-    if not catalog.exists(spark, f"{path}/_SUCCESS"):
+    marker = f"{table}/_generation"
+    if not catalog.exists(spark, marker):
         (spark.createDataFrame([], schema).write.mode("overwrite")
-              .partitionBy(partition_col).parquet(path))
-    catalog.register(spark, name, path, partitioned=True, schema=schema,
+              .partitionBy(partition_col).parquet(table))
+        catalog.write_text(spark, marker, uuid.uuid4().hex)
+    generation = catalog.read_text(spark, marker).strip()
+    catalog.register(spark, name, table, partitioned=True, schema=schema,
                      partition_by=[partition_col])
+    return f"{catalog.checkpoint_root(spark)}/streams/{name}-{tag}-{generation}"
 
 
 def _read_stream(spark: SparkSession, source: str, schema: T.StructType) -> DataFrame:
@@ -83,10 +87,9 @@ def stream_daily_fact(spark: SparkSession, source: str, name: str = "fact_vendor
     """Keep the daily vendor fact current from a stream of trip files."""
     from slotpack.plans.batch import DAILY_COLUMNS
 
-    table, ckpt = _stream_home(spark, name, source)
     agg = daily_fact(_read_stream(spark, source, RAW_TRIP_SCHEMA), TAXI)
     schema = T.StructType([agg.schema[c] for c in DAILY_COLUMNS])
-    _ensure_table(spark, name, table, schema, "activity_month")
+    ckpt = _stream_home(spark, name, source, schema, "activity_month")
 
     def sink(batch: DataFrame, epoch: int) -> None:
         if not batch.isEmpty():
@@ -107,12 +110,11 @@ def stream_compact_fact(spark: SparkSession, source: str, name: str = "fact_vend
     """
     keys = ["vendorID", "activity_month"]
     cols = compact_columns(TAXI)
-    table, ckpt = _stream_home(spark, name, source)
     stream = _read_stream(spark, source, RAW_TRIP_SCHEMA).where(F.col(TAXI.time_col).isNotNull())
     agg = daily_summary(stream, TAXI)
     empty = pack_summary(spark.createDataFrame([], T.StructType(
         [agg.schema[c] for c in agg.columns])), TAXI)
-    _ensure_table(spark, name, table, empty.schema, "activity_month")
+    ckpt = _stream_home(spark, name, source, empty.schema, "activity_month")
 
     def sink(batch: DataFrame, epoch: int) -> None:
         if batch.isEmpty():
@@ -161,7 +163,6 @@ def stream_device_daily(spark: SparkSession, source: str, name: str = "device_da
         T.StructField("device_id", T.LongType()), T.StructField("reading_ts", T.TimestampType()),
         T.StructField("received_ts", T.TimestampType()), T.StructField("reading", T.DoubleType()),
         T.StructField("battery_pct", T.IntegerType()), T.StructField("status", T.StringType())])
-    table, ckpt = _stream_home(spark, name, source)
     day = event_date("reading_ts", utc=True)
     deadline_us = (F.unix_date(day).cast("bigint") + 1) * F.lit(86_400_000_000) + \
         F.lit(grace_hours * 3_600_000_000)
@@ -171,7 +172,8 @@ def stream_device_daily(spark: SparkSession, source: str, name: str = "device_da
             .agg(F.count(F.lit(1)).alias("reading_count"), F.sum("reading").alias("total_reading"))
             .withColumn("activity_month", month_start("reading_date")))
     cols = [*DEVICE_DAILY_COLUMNS, "activity_month"]
-    _ensure_table(spark, name, table, T.StructType([agg.schema[c] for c in cols]), "activity_month")
+    ckpt = _stream_home(spark, name, source, T.StructType([agg.schema[c] for c in cols]),
+                        "activity_month")
 
     def sink(batch: DataFrame, epoch: int) -> None:
         if not batch.isEmpty():
