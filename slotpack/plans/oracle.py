@@ -30,6 +30,10 @@ ORACLE_SQL: dict[str, str] = {
     "telemetry_silent_days": telemetry_sql.TELEMETRY_SILENT_DAYS_SQL,
     "web_daily_fact": web_sql.WEB_DAILY_FACT_SQL,
     "web_monthly_distinct_sessions": web_sql.WEB_MONTHLY_DISTINCT_SESSIONS_SQL,
+    "ingest_trips_by_year": trips_sql.INGEST_TRIPS_BY_YEAR_SQL,
+    "append_late_trips_raw": trips_sql.APPEND_LATE_TRIPS_RAW_SQL,
+    "reconcile_compact_raw": trips_sql.RECONCILE_COMPACT_RAW_SQL,
+    "compact_table_diff": trips_sql.COMPACT_TABLE_DIFF_SQL,
 }
 
 # Statements of jobs whose results are sums of doubles (checked with a tolerance).
@@ -46,4 +50,17 @@ TOLERANT_SQL: dict[str, str] = {
     "weekly_totals": trips_sql.WEEKLY_TOTALS_SQL,
     "daily_anomalies": trips_sql.DAILY_ANOMALIES_SQL,
     "total_amount_mismatch": trips_sql.TOTAL_AMOUNT_MISMATCH_SQL,
+    "reconcile_monthly_totals": trips_sql.RECONCILE_MONTHLY_TOTALS_SQL,
+    "month_over_month_change": trips_sql.MONTH_OVER_MONTH_CHANGE_SQL,
+    "monthly_totals_rollup": trips_sql.MONTHLY_TOTALS_ROLLUP_SQL,
+    "date_range_drilldown": trips_sql.DATE_RANGE_DRILLDOWN_SQL,
+    "vendor_zone_compact": trips_sql.VENDOR_ZONE_COMPACT_SQL,
+    "borough_daily_rollup": trips_sql.BOROUGH_DAILY_ROLLUP_SQL,
+    "fleet_compact_rollup": trips_sql.FLEET_COMPACT_ROLLUP_SQL,
+    "late_batch_merge_daily": trips_sql.LATE_BATCH_MERGE_DAILY_SQL,
+    "late_batch_merge_compact": trips_sql.LATE_BATCH_MERGE_COMPACT_SQL,
+    "telemetry_daily_fact": telemetry_sql.TELEMETRY_DAILY_FACT_SQL,
+    "telemetry_registry_join": telemetry_sql.TELEMETRY_REGISTRY_JOIN_SQL,
+    "telemetry_compact": telemetry_sql.TELEMETRY_COMPACT_SQL,
+    "web_activity_compact": web_sql.WEB_ACTIVITY_COMPACT_SQL,
 }

@@ -38,3 +38,45 @@ SELECT s.device_id, s.activity_month, CAST(g.x AS DATE) AS silent_date
 FROM span s, generate_series(s.lo, s.hi, INTERVAL 1 DAY) AS g(x)
 WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.device_id = s.device_id AND d.reading_date = CAST(g.x AS DATE))
 """
+
+
+# Messages and summed readings per device and UTC day.
+TELEMETRY_DAILY_FACT_SQL = f"""
+SELECT device_id, CAST(date_trunc('month', {_UTC_DATE.format(c='reading_ts')}) AS DATE) AS activity_month,
+       {_UTC_DATE.format(c='reading_ts')} AS reading_date, COUNT(*) AS reading_count,
+       SUM(reading) AS total_reading
+FROM device_readings GROUP BY ALL
+"""
+
+# Devices, messages and readings per registry region and UTC day.
+TELEMETRY_REGISTRY_JOIN_SQL = f"""
+WITH d AS (
+  SELECT device_id, {_UTC_DATE.format(c='reading_ts')} AS reading_date, COUNT(*) AS n, SUM(reading) AS s
+  FROM device_readings WHERE reading_ts IS NOT NULL GROUP BY ALL
+)
+SELECT r.region, d.reading_date, COUNT(DISTINCT d.device_id) AS devices,
+       CAST(SUM(d.n) AS BIGINT) AS reading_count, SUM(d.s) AS total_reading
+FROM d LEFT JOIN device_registry r ON d.device_id = r.device_id GROUP BY ALL
+"""
+
+# Per-device packed arrays of daily message counts and reading sums.
+TELEMETRY_COMPACT_SQL = f"""
+WITH s AS (
+  SELECT device_id, CAST(date_trunc('month', {_UTC_DATE.format(c='reading_ts')}) AS DATE) AS activity_month,
+         CAST(date_diff('day', {_UTC_DATE.format(c='reading_ts')},
+                        last_day({_UTC_DATE.format(c='reading_ts')})) AS INTEGER) AS slot,
+         COUNT(*) AS n, SUM(reading) AS total
+  FROM device_readings WHERE reading_ts IS NOT NULL GROUP BY ALL
+), g AS (
+  SELECT k.device_id, k.activity_month, CAST(r.i AS INTEGER) AS slot
+  FROM (SELECT DISTINCT device_id, activity_month FROM s) k, range(0, 31) AS r(i)
+), d AS (
+  SELECT g.*, s.n, s.total FROM g LEFT JOIN s
+    ON g.device_id = s.device_id AND g.activity_month = s.activity_month AND g.slot = s.slot
+)
+SELECT device_id, activity_month,
+       list(CASE WHEN n > 0 THEN 1 ELSE 0 END ORDER BY slot) AS activity_flags_array,
+       list(COALESCE(n, 0) ORDER BY slot) AS daily_reading_counts_array,
+       list(COALESCE(total, 0.0) ORDER BY slot) AS daily_reading_sums_array
+FROM d GROUP BY device_id, activity_month
+"""

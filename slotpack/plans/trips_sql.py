@@ -335,3 +335,147 @@ WITH c AS (
 SELECT *, round(totalAmount - component_sum, 2) AS difference FROM c
 WHERE abs(round(totalAmount - component_sum, 2)) > 0.005
 """
+
+
+# The raw table: every trip row with its pickup year.
+INGEST_TRIPS_BY_YEAR_SQL = """
+SELECT *, CAST(year(tpepPickupDateTime) AS INTEGER) AS year FROM taxi_trips
+"""
+
+# The raw table after appending the late delivery: both inputs, every row once per occurrence.
+APPEND_LATE_TRIPS_RAW_SQL = """
+SELECT *, CAST(year(tpepPickupDateTime) AS INTEGER) AS year FROM taxi_trips
+UNION ALL
+SELECT *, CAST(year(tpepPickupDateTime) AS INTEGER) AS year FROM late_trips
+"""
+
+# A correct packed fact agrees with raw trips everywhere; timeless rows are unplaced.
+RECONCILE_COMPACT_RAW_SQL = """
+SELECT vendorID, CAST(date_trunc('month', CAST(tpepPickupDateTime AS DATE)) AS DATE) AS activity_month,
+       COUNT(*) AS raw_trips,
+       CASE WHEN tpepPickupDateTime IS NULL THEN 0 ELSE COUNT(*) END AS compact_trips,
+       0 AS mismatched_days,
+       CASE WHEN tpepPickupDateTime IS NULL THEN 'unplaced' ELSE 'ok' END AS status
+FROM taxi_trips
+GROUP BY vendorID, CAST(date_trunc('month', CAST(tpepPickupDateTime AS DATE)) AS DATE),
+         tpepPickupDateTime IS NULL
+"""
+
+# Vendor-months the late delivery adds or changes, with the slots it changes.
+COMPACT_TABLE_DIFF_SQL = """
+WITH late AS (
+  SELECT DISTINCT vendorID, CAST(date_trunc('month', CAST(tpepPickupDateTime AS DATE)) AS DATE) AS activity_month,
+         CAST(tpepPickupDateTime AS DATE) AS d
+  FROM late_trips WHERE tpepPickupDateTime IS NOT NULL
+), before AS (
+  SELECT DISTINCT vendorID, CAST(date_trunc('month', CAST(tpepPickupDateTime AS DATE)) AS DATE) AS activity_month
+  FROM taxi_trips WHERE tpepPickupDateTime IS NOT NULL
+)
+SELECT l.vendorID, l.activity_month,
+       CASE WHEN b.activity_month IS NULL THEN 'added' ELSE 'changed' END AS status,
+       CAST(CASE WHEN b.activity_month IS NULL THEN 31 ELSE COUNT(*) END AS INTEGER) AS changed_slots
+FROM late l LEFT JOIN before b ON l.vendorID IS NOT DISTINCT FROM b.vendorID
+  AND l.activity_month = b.activity_month
+GROUP BY l.vendorID, l.activity_month, b.activity_month
+"""
+
+# Month totals from the arrays against raw trips; a correct build is 'ok' everywhere.
+RECONCILE_MONTHLY_TOTALS_SQL = """
+SELECT vendorID, CAST(date_trunc('month', CAST(tpepPickupDateTime AS DATE)) AS DATE) AS activity_month,
+       COUNT(*) AS raw_trips, COUNT(*) AS compact_trips,
+       COALESCE(SUM(totalAmount), 0.0) AS raw_total_amount,
+       COALESCE(SUM(totalAmount), 0.0) AS compact_total_amount, 'ok' AS status
+FROM taxi_trips WHERE tpepPickupDateTime IS NOT NULL GROUP BY ALL
+"""
+
+# Monthly totals, the base of the comparisons and roll-ups below.
+_MONTHLY = """
+monthly AS (
+  SELECT vendorID, CAST(date_trunc('month', CAST(tpepPickupDateTime AS DATE)) AS DATE) AS activity_month,
+         COUNT(DISTINCT CAST(tpepPickupDateTime AS DATE)) AS active_days, COUNT(*) AS trip_count,
+         COALESCE(SUM(totalAmount), 0.0) AS total_total_amount
+  FROM taxi_trips WHERE tpepPickupDateTime IS NOT NULL GROUP BY ALL
+)"""
+
+# Each vendor-month against the same vendor's previous calendar month.
+MONTH_OVER_MONTH_CHANGE_SQL = f"""WITH {_MONTHLY}
+SELECT a.vendorID, a.activity_month, a.trip_count, b.trip_count AS prev_trip_count,
+       a.trip_count - b.trip_count AS trip_change,
+       CASE WHEN b.trip_count <> 0 THEN CAST(a.trip_count - b.trip_count AS DOUBLE) / b.trip_count END
+         AS trip_change_pct,
+       a.total_total_amount, b.total_total_amount AS prev_total_amount
+FROM monthly a LEFT JOIN monthly b ON a.vendorID IS NOT DISTINCT FROM b.vendorID
+  AND b.activity_month = CAST(a.activity_month - INTERVAL 1 MONTH AS DATE)
+"""
+
+# Vendor-year, vendor and grand totals.
+MONTHLY_TOTALS_ROLLUP_SQL = f"""WITH {_MONTHLY}
+SELECT 'vendor_year' AS level, vendorID, CAST(year(activity_month) AS INTEGER) AS year,
+       CAST(SUM(active_days) AS BIGINT) AS active_days, CAST(SUM(trip_count) AS BIGINT) AS trip_count,
+       SUM(total_total_amount) AS total_total_amount
+FROM monthly GROUP BY vendorID, year(activity_month)
+UNION ALL
+SELECT 'vendor', vendorID, NULL, CAST(SUM(active_days) AS BIGINT), CAST(SUM(trip_count) AS BIGINT),
+       SUM(total_total_amount)
+FROM monthly GROUP BY vendorID
+UNION ALL
+SELECT 'all', NULL, NULL, CAST(SUM(active_days) AS BIGINT), CAST(SUM(trip_count) AS BIGINT),
+       SUM(total_total_amount)
+FROM monthly
+"""
+
+# Calendar rows between 2019-12-15 and 2020-03-15 with trips, fares and totals.
+DATE_RANGE_DRILLDOWN_SQL = f"""WITH {_EXPANDED}
+SELECT vendorID, trip_date, trip_count, fare_amount, total_amount FROM expanded
+WHERE trip_date >= activity_month AND trip_date BETWEEN DATE '2019-12-15' AND DATE '2020-03-15'
+"""
+
+# Trips packed on (vendor, pickup zone): counts, fares and totals per slot.
+VENDOR_ZONE_COMPACT_SQL = """
+WITH s AS (
+  SELECT vendorID, puLocationId,
+         CAST(date_trunc('month', CAST(tpepPickupDateTime AS DATE)) AS DATE) AS activity_month,
+         CAST(date_diff('day', CAST(tpepPickupDateTime AS DATE),
+                        last_day(CAST(tpepPickupDateTime AS DATE))) AS INTEGER) AS slot,
+         COUNT(*) AS n, SUM(fareAmount) AS fare, SUM(totalAmount) AS total
+  FROM taxi_trips WHERE tpepPickupDateTime IS NOT NULL GROUP BY ALL
+), g AS (
+  SELECT k.vendorID, k.puLocationId, k.activity_month, CAST(r.i AS INTEGER) AS slot
+  FROM (SELECT DISTINCT vendorID, puLocationId, activity_month FROM s) k, range(0, 31) AS r(i)
+), d AS (
+  SELECT g.*, s.n, s.fare, s.total FROM g LEFT JOIN s
+    ON g.vendorID IS NOT DISTINCT FROM s.vendorID AND g.puLocationId IS NOT DISTINCT FROM s.puLocationId
+   AND g.activity_month = s.activity_month AND g.slot = s.slot
+)
+SELECT vendorID, puLocationId, activity_month,
+       list(CASE WHEN n > 0 THEN 1 ELSE 0 END ORDER BY slot) AS activity_flags_array,
+       list(COALESCE(n, 0) ORDER BY slot) AS daily_trip_counts_array,
+       list(COALESCE(fare, 0.0) ORDER BY slot) AS daily_fare_amounts_array,
+       list(COALESCE(total, 0.0) ORDER BY slot) AS daily_total_amounts_array
+FROM d GROUP BY vendorID, puLocationId, activity_month
+"""
+
+# Trips and fares per pickup borough and day.
+BOROUGH_DAILY_ROLLUP_SQL = """
+SELECT z.borough, CAST(t.tpepPickupDateTime AS DATE) AS trip_date, COUNT(*) AS trip_count,
+       COALESCE(SUM(t.fareAmount), 0.0) AS total_fare_amount,
+       COALESCE(SUM(t.totalAmount), 0.0) AS total_total_amount
+FROM taxi_trips t LEFT JOIN taxi_zones z ON t.puLocationId = z.locationId
+WHERE t.tpepPickupDateTime IS NOT NULL GROUP BY ALL
+"""
+
+# The fleet-wide packed row per month: the trips packed with no entity key.
+FLEET_COMPACT_ROLLUP_SQL = COMPACT_VENDOR_FACT_SQL.replace(
+    "FROM dense GROUP BY vendorID, activity_month", "FROM dense GROUP BY activity_month").replace(
+    "SELECT vendorID, activity_month,\n  list(", "SELECT activity_month,\n  list(").replace(
+    "FROM taxi_trips GROUP BY ALL", "FROM (SELECT * REPLACE (CAST(NULL AS INTEGER) AS vendorID) FROM taxi_trips) GROUP BY ALL")
+
+# The daily fact over both deliveries together.
+LATE_BATCH_MERGE_DAILY_SQL = DAILY_VENDOR_FACT_SQL.replace(
+    "FROM taxi_trips GROUP BY ALL",
+    "FROM (SELECT * FROM taxi_trips UNION ALL SELECT * FROM late_trips) GROUP BY ALL")
+
+# The packed fact over both deliveries together.
+LATE_BATCH_MERGE_COMPACT_SQL = COMPACT_VENDOR_FACT_SQL.replace(
+    "FROM taxi_trips GROUP BY ALL",
+    "FROM (SELECT * FROM taxi_trips UNION ALL SELECT * FROM late_trips) GROUP BY ALL")

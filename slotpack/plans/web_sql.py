@@ -19,3 +19,25 @@ FROM (SELECT site, activity_month, COUNT(DISTINCT session_id) AS monthly_session
 JOIN (SELECT site, activity_month, SUM(n) AS summed FROM daily GROUP BY ALL) s
   ON m.site = s.site AND m.activity_month = s.activity_month
 """
+
+
+# Per-site packed arrays of daily hits and daily distinct sessions.
+WEB_ACTIVITY_COMPACT_SQL = f"""
+WITH s AS (
+  SELECT site, CAST(date_trunc('month', {_UTC_DATE}) AS DATE) AS activity_month,
+         CAST(date_diff('day', {_UTC_DATE}, last_day({_UTC_DATE})) AS INTEGER) AS slot,
+         COUNT(*) AS n, COUNT(DISTINCT session_id) AS sessions
+  FROM site_hits GROUP BY ALL
+), g AS (
+  SELECT k.site, k.activity_month, CAST(r.i AS INTEGER) AS slot
+  FROM (SELECT DISTINCT site, activity_month FROM s) k, range(0, 31) AS r(i)
+), d AS (
+  SELECT g.*, s.n, s.sessions FROM g LEFT JOIN s
+    ON g.site = s.site AND g.activity_month = s.activity_month AND g.slot = s.slot
+)
+SELECT site, activity_month,
+       list(CASE WHEN n > 0 THEN 1 ELSE 0 END ORDER BY slot) AS activity_flags_array,
+       list(COALESCE(n, 0) ORDER BY slot) AS daily_hit_counts_array,
+       list(COALESCE(sessions, 0) ORDER BY slot) AS daily_session_counts_array
+FROM d GROUP BY site, activity_month
+"""
