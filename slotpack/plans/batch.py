@@ -144,19 +144,28 @@ def table_footprint(spark, root):
 
 
 def lookup_compact(spark: SparkSession, vendor, month: str, name: str = COMPACT) -> DataFrame:
-    """One entity's packed row for one month; the month filter prunes partitions."""
-    t = read_compact(spark, name)
-    key_type = t.schema["vendorID"].dataType
-    return t.where((F.col("vendorID") == F.lit(vendor).cast(key_type)) &
-                   (F.col("activity_month") == F.lit(month).cast("date")))
+    """One entity's packed row for one month, by SQL over the stored table.
+
+    The vendor is bound as a parameter cast to the key's own type and the
+    month as a date, so the month predicate prunes partitions.
+    """
+    key_type = spark.table(name).schema["vendorID"].dataType.simpleString()
+    cols = ", ".join(compact_columns(TAXI))
+    return spark.sql(
+        f"SELECT {cols} FROM {name} "
+        f"WHERE vendorID = CAST(:vendor AS {key_type}) AND activity_month = CAST(:month AS DATE)",
+        args={"vendor": vendor, "month": month})
 
 
 def lookup_daily(spark: SparkSession, vendor, month: str, name: str = DAILY) -> DataFrame:
-    t = read_daily(spark, name)
-    key_type = t.schema["vendorID"].dataType
-    return (t.where((F.col("vendorID") == F.lit(vendor).cast(key_type)) &
-                    (F.col("activity_month") == F.lit(month).cast("date")))
-             .orderBy("trip_date"))
+    """One entity's daily rows for one month in date order, by SQL over the stored table."""
+    key_type = spark.table(name).schema["vendorID"].dataType.simpleString()
+    cols = ", ".join(DAILY_COLUMNS)
+    return spark.sql(
+        f"SELECT {cols} FROM {name} "
+        f"WHERE vendorID = CAST(:vendor AS {key_type}) AND activity_month = CAST(:month AS DATE) "
+        f"ORDER BY trip_date",
+        args={"vendor": vendor, "month": month})
 
 
 def lookup_raw(spark: SparkSession, vendor, year: int, month: int, name: str = RAW) -> DataFrame:
