@@ -10,15 +10,13 @@ runs first.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotpack.functions.arrays import flags_from_counts, lookup_array, slot_spine
+from slotpack.functions.arrays import flags_from_counts, lookup_array
 from slotpack.functions.calendar import reverse_day_index
 from slotpack.operators.daily import daily_summary
-from slotpack.spec import SLOTS, CompactSpec
+from slotpack.spec import CompactSpec
 
 
 def compact_columns(spec: CompactSpec) -> list[str]:
@@ -79,22 +77,3 @@ def unpack_slots(compact: DataFrame, spec: CompactSpec, measures=None) -> DataFr
                    .select(*spec.keys, spec.month_col,
                            F.col("_slot").cast("int").alias(spec.slot_col),
                            *[F.col("_v")[m.array].alias(m.array) for m in ms]))
-
-
-def elementwise_sum(arrays: list[Column], dtype: str) -> Column:
-    """Slot-by-slot sum of equally long arrays."""
-    if len(arrays) == 1:
-        return arrays[0]
-    return F.transform(slot_spine(), lambda s: reduce(
-        lambda a, b: a + b, [F.coalesce(F.get(a, s).cast(dtype), F.lit(0).cast(dtype))
-                             for a in arrays]))
-
-
-def sum_arrays_agg(col: str, dtype: str) -> Column:
-    """Aggregate: the slot-by-slot sum of a 31-slot array column over a group.
-
-    Built as 31 ordinary ``sum`` aggregates, so partial aggregation applies
-    and a group of any size never gathers its rows in one place.
-    """
-    return F.array(*[F.coalesce(F.sum(F.get(F.col(col), s)), F.lit(0)).cast(dtype)
-                     for s in range(SLOTS)])

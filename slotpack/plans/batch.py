@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from slotpack.operators import quality, reconcile
 from slotpack.operators.daily import daily_fact
 from slotpack.operators.expand import expand
-from slotpack.operators.joins import join_nullsafe
 from slotpack.operators.pack import compact_columns, pack, pack_daily, pack_summary, unpack_slots
 from slotpack.sources import catalog
 from slotpack.sources.files import RAW_TRIP_COLUMNS, read_trips, table_path
