@@ -34,6 +34,7 @@ ORACLE_SQL: dict[str, str] = {
     "append_late_trips_raw": trips_sql.APPEND_LATE_TRIPS_RAW_SQL,
     "reconcile_compact_raw": trips_sql.RECONCILE_COMPACT_RAW_SQL,
     "compact_table_diff": trips_sql.COMPACT_TABLE_DIFF_SQL,
+    "telemetry_reconcile_compact_daily": telemetry_sql.TELEMETRY_RECONCILE_COMPACT_DAILY_SQL,
 }
 
 # Statements of jobs whose results are sums of doubles (checked with a tolerance).

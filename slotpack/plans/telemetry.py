@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotpack.operators import quality, series
+from slotpack.operators import quality, reconcile, series
 from slotpack.operators.daily import daily_fact
 from slotpack.operators.expand import expand
 from slotpack.operators.pack import pack
@@ -60,3 +60,14 @@ def telemetry_anomalies(spark, root, z: float = 2.0):
     """Device days whose message count is more than z deviations from the month mean."""
     cal = expand(telemetry_compact(spark, root), TELEMETRY, "calendar")
     return series.month_anomalies(cal, TELEMETRY, "reading_count", z)
+
+
+def telemetry_reconcile_compact_daily(spark, root):
+    """Device-dates where the packed telemetry, expanded to active days, disagrees with its daily fact.
+
+    The same check as for trips, with the device spec: a correct build
+    reports only the messages without a reading time, as 'missing'.
+    """
+    daily = daily_fact(readings(spark, root), TELEMETRY)
+    packed = pack(readings(spark, root), TELEMETRY)
+    return reconcile.reconcile_daily(expand(packed, TELEMETRY, "active"), daily, TELEMETRY)

@@ -80,3 +80,11 @@ SELECT device_id, activity_month,
        list(COALESCE(total, 0.0) ORDER BY slot) AS daily_reading_sums_array
 FROM d GROUP BY device_id, activity_month
 """
+
+
+# Only messages without a reading time are unplaced by a correct packed table.
+TELEMETRY_RECONCILE_COMPACT_DAILY_SQL = """
+SELECT device_id, CAST(NULL AS DATE) AS reading_date, 'missing' AS status,
+       COUNT(*) AS daily_reading_count, CAST(NULL AS BIGINT) AS compact_reading_count
+FROM device_readings WHERE reading_ts IS NULL GROUP BY device_id
+"""
