@@ -191,7 +191,8 @@ def append_batch(df: DataFrame, name: str, partition_by: list[str], batch_id: st
     if exists(spark, done):
         return False
     staging = f"{root}/_staging/{batch_id}"
-    if not exists(spark, f"{staging}/_SUCCESS"):
+    made_here = not exists(spark, f"{staging}/_SUCCESS")
+    if made_here:
         df.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
     fs, sp = _fs(spark, staging)
     jvm = spark.sparkContext._jvm
@@ -206,12 +207,21 @@ def append_batch(df: DataFrame, name: str, partition_by: list[str], batch_id: st
             fs.mkdirs(dest.getParent())
             fs.rename(src, dest)
     _touch(spark, done)
+    if made_here:
+        remove_own(spark, staging)
     refresh(spark, name)
     return True
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created during the current call."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
 def replace_partitions(spark: SparkSession, name: str, build, partition_col: str,
-                       batch_id: str) -> bool:
+                       batch_id: str, record: bool = True) -> bool:
     """Replace only the partitions a delivery touches, once.
 
     ``build()`` returns the new content of every touched partition,
@@ -220,20 +230,28 @@ def replace_partitions(spark: SparkSession, name: str, build, partition_col: str
     partitions with dynamic partition overwrite (marker ``.applied``).  A
     rerun after a stop repeats only what is missing: the overwrite from an
     already staged result is idempotent, and untouched partitions are never
-    rewritten.  Returns False when the batch had already been applied.
+    rewritten.  With ``record=False`` no markers are kept; use it only when
+    ``build()`` replaces rows by key with complete values, so repeating it
+    is harmless.  Returns False when the batch had already been applied.
     """
     root = location(spark, name).rstrip("/")
     applied = f"{root}/_batches/{batch_id}.applied"
     staged = f"{root}/_batches/{batch_id}.staged"
     staging = f"{root}/_staging/{batch_id}"
-    if exists(spark, applied):
+    if record and exists(spark, applied):
         return False
-    if not exists(spark, staged):
+    made_here = False
+    if not (record and exists(spark, staged)):
         build().write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-        _touch(spark, staged)
+        made_here = True
+        if record:
+            _touch(spark, staged)
     (spark.read.parquet(staging).write.mode("overwrite")
           .option("partitionOverwriteMode", "dynamic")
           .partitionBy(partition_col).parquet(root))
-    _touch(spark, applied)
+    if record:
+        _touch(spark, applied)
+    if made_here:
+        remove_own(spark, staging)
     refresh(spark, name)
     return True

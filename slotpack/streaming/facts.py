@@ -74,7 +74,8 @@ def _upsert(spark: SparkSession, name: str, updates: DataFrame, keys: list[str],
             cond = c if cond is None else cond & c
         return current.join(staged, cond, "left_anti").unionByName(staged)
 
-    catalog.replace_partitions(spark, name, build, partition_col, f"stream-{uuid.uuid4().hex}")
+    catalog.replace_partitions(spark, name, build, partition_col, f"stream-{uuid.uuid4().hex}",
+                               record=False)
 
 
 def _run(query) -> None:
@@ -139,7 +140,7 @@ def stream_compact_fact(spark: SparkSession, source: str, name: str = "fact_vend
             return untouched.unionByName(pack_summary(merged, TAXI).select(*cols))
 
         catalog.replace_partitions(spark, name, build, "activity_month",
-                                   f"stream-{uuid.uuid4().hex}")
+                                   f"stream-{uuid.uuid4().hex}", record=False)
 
     _run(agg.writeStream.outputMode("update").foreachBatch(sink)
             .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
