@@ -248,19 +248,6 @@ def append_late_trips_raw(spark, root):
     return read_raw(spark)
 
 
-def in_partitions(delta: DataFrame, col: str):
-    """Predicate selecting the partitions a delivery touches.
-
-    The touched values (calendar months: a bounded list) are gathered so
-    the predicate is a literal list, which prunes partitions at planning
-    time; a NULL value selects the NULL partition.
-    """
-    values = [r[0] for r in delta.select(col).distinct().collect()]
-    known = [v for v in values if v is not None]
-    cond = F.col(col).isin(known) if known else F.lit(False)
-    return cond | F.col(col).isNull() if None in values else cond
-
-
 def _combine_daily(old: DataFrame, new: DataFrame) -> DataFrame:
     """Add two daily facts row by row; a sum is NULL only when both sides are."""
     keys = ["vendorID", "activity_month", "trip_date"]
@@ -277,7 +264,8 @@ def merge_daily(spark: SparkSession, source: str, name: str = DAILY,
 
     def build():
         delta = daily_fact(batch, TAXI)
-        touched = read_daily(spark, name).where(in_partitions(delta, "activity_month"))
+        touched = read_daily(spark, name).where(
+            catalog.touched_partitions(delta, "activity_month"))
         return _combine_daily(touched, delta)
 
     return catalog.replace_partitions(spark, name, build, "activity_month", bid)
@@ -305,7 +293,8 @@ def merge_compact(spark: SparkSession, source: str, name: str = COMPACT,
 
     def build():
         delta_rows = pack(batch, TAXI)
-        current = read_compact(spark, name).where(in_partitions(delta_rows, "activity_month"))
+        current = read_compact(spark, name).where(
+            catalog.touched_partitions(delta_rows, "activity_month"))
         touched_keys = delta_rows.select(*keys)
         cond = (current["vendorID"].eqNullSafe(touched_keys["vendorID"]) &
                 (current["activity_month"] == touched_keys["activity_month"]))

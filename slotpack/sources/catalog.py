@@ -213,6 +213,26 @@ def append_batch(df: DataFrame, name: str, partition_by: list[str], batch_id: st
     return True
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
+def touched_partitions(delta: DataFrame, col: str):
+    """Predicate selecting the partitions whose values occur in ``delta``.
+
+    The values (calendar months: a bounded list) are gathered so the
+    predicate is a literal list, which prunes partitions at planning time;
+    a NULL value selects the NULL partition.
+    """
+    from pyspark.sql import functions as F
+
+    values = [r[0] for r in delta.select(col).distinct().collect()]
+    known = [v for v in values if v is not None]
+    cond = F.col(col).isin(known) if known else F.lit(False)
+    return cond | F.col(col).isNull() if None in values else cond
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created during the current call."""
     fs, p = _fs(spark, path)

@@ -51,9 +51,9 @@ def _stream_home(spark: SparkSession, name: str, source: str, schema: T.StructTy
 
 def _read_stream(spark: SparkSession, source: str, schema: T.StructType) -> DataFrame:
     """A file stream over one file or a folder of files."""
-    folder, _, leaf = source.rstrip("/").rpartition("/")
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-    if leaf.endswith(".parquet"):
+    if catalog.is_file(spark, source):
+        folder, _, leaf = source.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", leaf).parquet(folder)
     return reader.parquet(source)
 
@@ -64,10 +64,8 @@ def _upsert(spark: SparkSession, name: str, updates: DataFrame, keys: list[str],
     staged = updates.select(*columns).checkpoint(eager=True)
 
     def build():
-        months = staged.select(partition_col).distinct()
-        current = spark.table(name).select(*columns)
-        current = current.join(months, current[partition_col].eqNullSafe(months[partition_col]),
-                               "left_semi")
+        current = (spark.table(name).select(*columns)
+                        .where(catalog.touched_partitions(staged, partition_col)))
         cond = None
         for k in keys:
             c = current[k].eqNullSafe(staged[k])
@@ -123,8 +121,8 @@ def stream_compact_fact(spark: SparkSession, source: str, name: str = "fact_vend
         changed = batch.checkpoint(eager=True)
 
         def build():
-            months = changed.select("activity_month").distinct()
-            current = spark.table(name).select(*cols).join(months, "activity_month", "left_semi")
+            current = (spark.table(name).select(*cols)
+                            .where(catalog.touched_partitions(changed, "activity_month")))
             touched = changed.select(*keys).distinct()
             cond = (current["vendorID"].eqNullSafe(touched["vendorID"]) &
                     (current["activity_month"] == touched["activity_month"]))
