@@ -10,19 +10,38 @@ from slotpack.operators.series import iso_weekday
 from slotpack.spec import CompactSpec
 
 
+def base_months(calendar: DataFrame, spec: CompactSpec, measure: str,
+                min_share: float = 0.1) -> DataFrame:
+    """Each entity's latest month that looks like regular activity.
+
+    A month qualifies when its total of ``measure`` is at least
+    ``min_share`` of the entity's median monthly total, so a stray month
+    holding a few events with a bad clock (a year far in the future, say)
+    does not become the base of a forecast.
+    """
+    keys = list(spec.keys)
+    monthly = calendar.groupBy(*keys, spec.month_col).agg(
+        F.sum(F.col(measure).cast("double")).alias("_total"))
+    median = monthly.groupBy(*keys).agg(F.percentile_approx("_total", 0.5, 10_000).alias("_median"))
+    ok = join_nullsafe(monthly, median, keys).where(F.col("_total") >= F.lit(min_share) * F.col("_median"))
+    return ok.groupBy(*keys).agg(F.max(spec.month_col).alias("_last"))
+
+
 def weekday_forecast(calendar: DataFrame, spec: CompactSpec, measure: str,
-                     weeks: int = 8) -> DataFrame:
+                     weeks: int = 8, min_share: float = 0.1) -> DataFrame:
     """Seasonal-naive forecast of every day of each entity's next month.
 
-    For each entity the forecast month is the month after its last stored
-    month.  A day's forecast is the mean of ``measure`` over the entity's
-    same-weekday days in the last ``weeks`` weeks of history (idle days
-    count as 0); ``basis_days`` says how many days the mean rests on.
+    The base is the entity's latest regular month (``base_months``); the
+    forecast month is the month after it.  A day's forecast is the mean of
+    ``measure`` over the entity's same-weekday days in the last ``weeks``
+    weeks up to the base month's end (idle days count as 0);
+    ``basis_days`` says how many days the mean rests on.
     """
     keys = list(spec.keys)
-    last = calendar.groupBy(*keys).agg(F.max(spec.month_col).alias("_last"))
+    last = base_months(calendar, spec, measure, min_share)
     hist = join_nullsafe(calendar.select(*keys, spec.date_col, measure), last, keys)
-    recent = hist.where(F.col(spec.date_col) > F.date_sub(F.last_day("_last"), 7 * weeks))
+    recent = hist.where((F.col(spec.date_col) > F.date_sub(F.last_day("_last"), 7 * weeks)) &
+                        (F.col(spec.date_col) <= F.last_day("_last")))
     profile = (recent.groupBy(*keys, iso_weekday(spec.date_col).alias("weekday"))
                      .agg(F.avg(F.col(measure).cast("double")).alias("forecast"),
                           F.count(F.lit(1)).cast("int").alias("basis_days")))
