@@ -151,24 +151,60 @@ DEVICE_DAILY_COLUMNS = ["device_id", "reading_date", "reading_count", "total_rea
 
 
 def stream_device_daily(spark: SparkSession, source: str, name: str = "device_daily",
-                        grace_hours: int = 48) -> DataFrame:
-    """Per-device UTC daily totals from the message stream.
+                        grace_hours: int = 48, disorder: str = "1 hour") -> DataFrame:
+    """Per-device UTC daily totals from the message stream, with bounded state.
 
     A reading counts only when its time is known and it arrives at most
     ``grace_hours`` after the end (next UTC midnight) of its reading day;
     the rule depends on the row alone, so it holds whatever the batching.
+    Once arrival times pass a day's deadline no reading can change that
+    device-day any more, so its state is dropped: running totals live in
+    ``applyInPandasWithState`` keyed by (device, day) with an event-time
+    timeout at the deadline, and a watermark on the arrival time (which
+    allows ``disorder`` of out-of-order arrival) drives the timeouts.  Each
+    update emits the key's complete totals, which are upserted.
     """
+    import pandas as pd
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
     schema = T.StructType([
         T.StructField("device_id", T.LongType()), T.StructField("reading_ts", T.TimestampType()),
         T.StructField("received_ts", T.TimestampType()), T.StructField("reading", T.DoubleType()),
         T.StructField("battery_pct", T.IntegerType()), T.StructField("status", T.StringType())])
     day = event_date("reading_ts", utc=True)
-    deadline_us = (F.unix_date(day).cast("bigint") + 1) * F.lit(86_400_000_000) + \
-        F.lit(grace_hours * 3_600_000_000)
+    deadline_us = ((F.unix_date(day).cast("bigint") + 1) * F.lit(86_400_000_000)
+                   + F.lit(grace_hours * 3_600_000_000))
     s = (_read_stream(spark, source, schema)
-         .where(F.col("reading_ts").isNotNull() & (F.unix_micros("received_ts") <= deadline_us)))
-    agg = (s.groupBy("device_id", day.alias("reading_date"))
-            .agg(F.count(F.lit(1)).alias("reading_count"), F.sum("reading").alias("total_reading"))
+         .where(F.col("reading_ts").isNotNull() & (F.unix_micros("received_ts") <= deadline_us))
+         .select("device_id", day.alias("reading_date"), "received_ts", "reading",
+                 (deadline_us / F.lit(1000)).cast("bigint").alias("deadline_ms"))
+         .withWatermark("received_ts", disorder))
+    out_schema = T.StructType([
+        T.StructField("device_id", T.LongType()), T.StructField("reading_date", T.DateType()),
+        T.StructField("reading_count", T.LongType()), T.StructField("total_reading", T.DoubleType())])
+    state_schema = T.StructType([
+        T.StructField("n", T.LongType()), T.StructField("total", T.DoubleType()),
+        T.StructField("seen", T.BooleanType()), T.StructField("deadline_ms", T.LongType())])
+
+    def accumulate(key, batches, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        n, total, seen, deadline = state.get if state.exists else (0, 0.0, False, None)
+        for pdf in batches:
+            n += len(pdf)
+            values = pdf["reading"].dropna()
+            total += float(values.sum())
+            seen = seen or len(values) > 0
+            deadline = int(pdf["deadline_ms"].iloc[0])
+        state.update((n, total, seen, deadline))
+        state.setTimeoutTimestamp(deadline)
+        yield pd.DataFrame({"device_id": [key[0]], "reading_date": [key[1]],
+                            "reading_count": [n], "total_reading": [total if seen else None]})
+
+    agg = (s.groupBy("device_id", "reading_date")
+            .applyInPandasWithState(accumulate, out_schema, state_schema, "update",
+                                    GroupStateTimeout.EventTimeTimeout)
             .withColumn("activity_month", month_start("reading_date")))
     cols = [*DEVICE_DAILY_COLUMNS, "activity_month"]
     ckpt = _stream_home(spark, name, source, T.StructType([agg.schema[c] for c in cols]),

@@ -1,6 +1,7 @@
 """Streaming jobs end equal to their batch counterparts, and resume after a restart."""
 
 import pyarrow.parquet as pq
+import pytest
 
 from helpers import rows_equal
 from slotpack.operators.daily import daily_fact
@@ -24,10 +25,12 @@ def test_stream_compact_fact_equals_batch(spark, odd):
     rows_equal(got, want)
 
 
-def test_stream_device_daily_drops_late_arrivals(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_stream_device_daily_drops_late_arrivals(spark, request, scale):
+    folder = request.getfixturevalue(scale)
     got = {(r.device_id, r.reading_date): (r.reading_count, r.total_reading)
-           for r in facts.streaming_device_daily(spark, sf001).collect()}
-    pdf = pq.read_table(table_path(sf001, "device_readings")).to_pandas()
+           for r in facts.streaming_device_daily(spark, folder).collect()}
+    pdf = pq.read_table(table_path(folder, "device_readings")).to_pandas()
     pdf = pdf[pdf.reading_ts.notna()]
     day = pdf.reading_ts.dt.tz_convert("UTC").dt.floor("D")
     deadline = day + __import__("pandas").Timedelta(days=3)
