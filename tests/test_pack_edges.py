@@ -140,7 +140,7 @@ def test_empty_input_packs_to_nothing(trips):
     assert pack(trips.limit(0), TAXI).count() == 0
 
 
-def test_two_column_key_and_zoned_time(spark):
+def test_zoned_time_near_a_month_end(spark):
     # Made-up rows: a UTC instant just before midnight at a month end.
     from slotpack.spec import TELEMETRY
     df = spark.createDataFrame(
