@@ -262,3 +262,25 @@ def fleet_rollup(compact: DataFrame, spec: CompactSpec) -> DataFrame:
     summary = (slots.groupBy(spec.month_col, spec.slot_col)
                     .agg(*[F.sum(m.array).cast(m.dtype).alias(m.daily) for m in spec.measures]))
     return pack_summary(summary, spec.with_keys())
+
+
+def compaction_ratio(raw: DataFrame, spec: CompactSpec) -> DataFrame:
+    """Raw, daily and packed row counts per month and the daily-to-packed ratio.
+
+    All three counts come from one daily aggregation of the raw events:
+    raw rows are the summed day counts, daily rows the day rows, packed
+    rows the entity-months.  Events without a time are left out.
+    """
+    from slotpack.operators.daily import daily_fact
+
+    n = spec.count.daily
+    d = daily_fact(raw.select(*spec.keys, spec.time_col), spec.only()).where(
+        F.col(spec.month_col).isNotNull())
+    per_entity = d.groupBy(*spec.keys, spec.month_col).agg(
+        F.count(F.lit(1)).alias("_d"), F.sum(n).alias("_r"))
+    return (per_entity.groupBy(spec.month_col)
+                      .agg(F.sum("_r").cast("bigint").alias("raw_rows"),
+                           F.sum("_d").cast("bigint").alias("daily_rows"),
+                           F.count(F.lit(1)).alias("compact_rows"))
+                      .withColumn("daily_per_compact",
+                                  F.col("daily_rows") / F.col("compact_rows").cast("double")))

@@ -35,6 +35,8 @@ ORACLE_SQL: dict[str, str] = {
     "reconcile_compact_raw": trips_sql.RECONCILE_COMPACT_RAW_SQL,
     "compact_table_diff": trips_sql.COMPACT_TABLE_DIFF_SQL,
     "telemetry_reconcile_compact_daily": telemetry_sql.TELEMETRY_RECONCILE_COMPACT_DAILY_SQL,
+    "telemetry_compaction_ratio_by_month": telemetry_sql.TELEMETRY_COMPACTION_RATIO_BY_MONTH_SQL,
+    "web_compaction_ratio_by_month": web_sql.WEB_COMPACTION_RATIO_BY_MONTH_SQL,
 }
 
 # Statements of jobs whose results are sums of doubles (checked with a tolerance).

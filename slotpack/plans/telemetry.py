@@ -71,3 +71,8 @@ def telemetry_reconcile_compact_daily(spark, root):
     daily = daily_fact(readings(spark, root), TELEMETRY)
     packed = pack(readings(spark, root), TELEMETRY)
     return reconcile.reconcile_daily(expand(packed, TELEMETRY, "active"), daily, TELEMETRY)
+
+
+def telemetry_compaction_ratio_by_month(spark, root):
+    """Messages, device-days and device-months per month: the row reduction for telemetry."""
+    return series.compaction_ratio(readings(spark, root), TELEMETRY)

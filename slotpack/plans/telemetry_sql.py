@@ -88,3 +88,16 @@ SELECT device_id, CAST(NULL AS DATE) AS reading_date, 'missing' AS status,
        COUNT(*) AS daily_reading_count, CAST(NULL AS BIGINT) AS compact_reading_count
 FROM device_readings WHERE reading_ts IS NULL GROUP BY device_id
 """
+
+
+# Messages, device-days and device-months per UTC month.
+TELEMETRY_COMPACTION_RATIO_BY_MONTH_SQL = f"""
+WITH d AS (
+  SELECT device_id, CAST(date_trunc('month', {_UTC_DATE.format(c='reading_ts')}) AS DATE) AS activity_month,
+         {_UTC_DATE.format(c='reading_ts')} AS reading_date, COUNT(*) AS n
+  FROM device_readings WHERE reading_ts IS NOT NULL GROUP BY ALL
+), e AS (SELECT device_id, activity_month, COUNT(*) AS days, SUM(n) AS n FROM d GROUP BY ALL)
+SELECT activity_month, CAST(SUM(n) AS BIGINT) AS raw_rows, CAST(SUM(days) AS BIGINT) AS daily_rows,
+       COUNT(*) AS compact_rows, CAST(SUM(days) AS DOUBLE) / COUNT(*) AS daily_per_compact
+FROM e GROUP BY activity_month
+"""

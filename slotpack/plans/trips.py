@@ -285,19 +285,8 @@ def learned_day_anomalies(spark, root):
 
 
 def compaction_ratio_by_month(spark, root):
-    """Raw, daily and packed row counts per month and the daily-to-packed ratio.
-
-    All three counts come from one daily aggregation of the trips.
-    """
-    d = daily_fact(trips(spark, root), TAXI).where(F.col("activity_month").isNotNull())
-    per_entity = d.groupBy("vendorID", "activity_month").agg(
-        F.count(F.lit(1)).alias("_d"), F.sum("trip_count").alias("_r"))
-    return (per_entity.groupBy("activity_month")
-                      .agg(F.sum("_r").cast("bigint").alias("raw_rows"),
-                           F.sum("_d").cast("bigint").alias("daily_rows"),
-                           F.count(F.lit(1)).alias("compact_rows"))
-                      .withColumn("daily_per_compact",
-                                  F.col("daily_rows") / F.col("compact_rows").cast("double")))
+    """Raw, daily and packed row counts per month and the daily-to-packed ratio."""
+    return series.compaction_ratio(trips(spark, root), TAXI)
 
 
 # -- quality -------------------------------------------------------------------------

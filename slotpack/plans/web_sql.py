@@ -41,3 +41,16 @@ SELECT site, activity_month,
        list(COALESCE(sessions, 0) ORDER BY slot) AS daily_session_counts_array
 FROM d GROUP BY site, activity_month
 """
+
+
+# Hits, site-days and site-months per UTC month.
+WEB_COMPACTION_RATIO_BY_MONTH_SQL = f"""
+WITH d AS (
+  SELECT site, CAST(date_trunc('month', {_UTC_DATE}) AS DATE) AS activity_month, {_UTC_DATE} AS hit_date,
+         COUNT(*) AS n
+  FROM site_hits GROUP BY ALL
+), e AS (SELECT site, activity_month, COUNT(*) AS days, SUM(n) AS n FROM d GROUP BY ALL)
+SELECT activity_month, CAST(SUM(n) AS BIGINT) AS raw_rows, CAST(SUM(days) AS BIGINT) AS daily_rows,
+       COUNT(*) AS compact_rows, CAST(SUM(days) AS DOUBLE) / COUNT(*) AS daily_per_compact
+FROM e GROUP BY activity_month
+"""
