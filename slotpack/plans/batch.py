@@ -57,13 +57,49 @@ def read_compact(spark: SparkSession, name: str = COMPACT) -> DataFrame:
     return spark.table(name).select(*compact_columns(TAXI))
 
 
-def publish_daily(raw: DataFrame, name: str = DAILY) -> DataFrame:
-    catalog.publish(daily_fact(raw, TAXI), name, partition_by=["activity_month"], rebalance=True)
+# Optional second partition column: a hash bucket of the entity key.  With
+# it, merges and stream upserts rewrite only the touched (month, bucket)
+# partitions, which matters when a month holds millions of entities.
+KEY_BUCKET = "key_bucket"
+
+
+def with_key_bucket(df: DataFrame, buckets: int | None) -> DataFrame:
+    if not buckets:
+        return df
+    return df.withColumn(KEY_BUCKET, F.pmod(F.xxhash64(*TAXI.keys), F.lit(buckets)).cast("int"))
+
+
+def layout(buckets: int | None) -> list[str]:
+    return ["activity_month", KEY_BUCKET] if buckets else ["activity_month"]
+
+
+def table_layout(spark: SparkSession, name: str) -> tuple[list[str], int | None]:
+    """Partition columns of a stored daily or packed table, and its bucket count."""
+    cols = spark.table(name).columns
+    if KEY_BUCKET not in cols:
+        return ["activity_month"], None
+    rows = spark.sql(f"SHOW TBLPROPERTIES {name} ('slotpack.key_buckets')").collect()
+    return ["activity_month", KEY_BUCKET], int(rows[0]["value"])
+
+
+def _set_buckets(spark: SparkSession, name: str, buckets: int | None) -> None:
+    if buckets:
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('slotpack.key_buckets' = '{int(buckets)}')")
+
+
+def publish_daily(raw: DataFrame, name: str = DAILY, key_buckets: int | None = None) -> DataFrame:
+    """Store the daily fact partitioned by month (and key bucket when ``key_buckets`` is set)."""
+    df = with_key_bucket(daily_fact(raw, TAXI), key_buckets)
+    catalog.publish(df, name, partition_by=layout(key_buckets), rebalance=True)
+    _set_buckets(raw.sparkSession, name, key_buckets)
     return read_daily(raw.sparkSession, name)
 
 
-def publish_compact(raw: DataFrame, name: str = COMPACT) -> DataFrame:
-    catalog.publish(pack(raw, TAXI), name, partition_by=["activity_month"], rebalance=True)
+def publish_compact(raw: DataFrame, name: str = COMPACT, key_buckets: int | None = None) -> DataFrame:
+    """Store the packed fact partitioned by month (and key bucket when ``key_buckets`` is set)."""
+    df = with_key_bucket(pack(raw, TAXI), key_buckets)
+    catalog.publish(df, name, partition_by=layout(key_buckets), rebalance=True)
+    _set_buckets(raw.sparkSession, name, key_buckets)
     return read_compact(raw.sparkSession, name)
 
 
@@ -248,9 +284,9 @@ def append_late_trips_raw(spark, root):
     return read_raw(spark)
 
 
-def _combine_daily(old: DataFrame, new: DataFrame) -> DataFrame:
+def _combine_daily(old: DataFrame, new: DataFrame, extra: list[str]) -> DataFrame:
     """Add two daily facts row by row; a sum is NULL only when both sides are."""
-    keys = ["vendorID", "activity_month", "trip_date"]
+    keys = ["vendorID", "activity_month", "trip_date", *extra]
     both = old.unionByName(new)
     return both.groupBy(*keys).agg(*[F.sum(m.daily).cast(m.dtype).alias(m.daily)
                                      for m in TAXI.measures])
@@ -258,17 +294,19 @@ def _combine_daily(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def merge_daily(spark: SparkSession, source: str, name: str = DAILY,
                 batch_id: str | None = None) -> bool:
-    """Merge a late delivery into the stored daily fact, rewriting touched months only."""
+    """Merge a late delivery into the stored daily fact, rewriting touched partitions only."""
     batch = read_trips(spark, source)
     bid = batch_id or catalog.batch_id_of(batch)
+    parts, buckets = table_layout(spark, name)
+    extra = parts[1:]
 
     def build():
-        delta = daily_fact(batch, TAXI)
-        touched = read_daily(spark, name).where(
-            catalog.touched_partitions(delta, "activity_month"))
-        return _combine_daily(touched, delta)
+        delta = with_key_bucket(daily_fact(batch, TAXI), buckets)
+        touched = (spark.table(name).select(*DAILY_COLUMNS, *extra)
+                        .where(catalog.touched_partitions(delta, parts)))
+        return _combine_daily(touched, delta, extra)
 
-    return catalog.replace_partitions(spark, name, build, "activity_month", bid)
+    return catalog.replace_partitions(spark, name, build, parts, bid)
 
 
 def late_batch_merge_daily(spark, root):
@@ -283,29 +321,33 @@ def merge_compact(spark: SparkSession, source: str, name: str = COMPACT,
                   batch_id: str | None = None) -> bool:
     """Merge a late delivery into the stored packed fact.
 
-    Only touched months are rewritten; in them, the touched entity-months
-    are re-packed from the stored slots plus the delivery's slots, and the
-    other rows are carried over as stored.
+    Only touched partitions (months, or months and key buckets) are
+    rewritten; in them, the touched entity-months are re-packed from the
+    stored slots plus the delivery's slots, and the other rows are carried
+    over as stored.
     """
     batch = read_trips(spark, source)
     bid = batch_id or catalog.batch_id_of(batch)
     keys = ["vendorID", "activity_month"]
+    parts, buckets = table_layout(spark, name)
+    extra = parts[1:]
 
     def build():
-        delta_rows = pack(batch, TAXI)
-        current = read_compact(spark, name).where(
-            catalog.touched_partitions(delta_rows, "activity_month"))
+        delta_rows = with_key_bucket(pack(batch, TAXI), buckets)
+        current = (spark.table(name).select(*compact_columns(TAXI), *extra)
+                        .where(catalog.touched_partitions(delta_rows, parts)))
         touched_keys = delta_rows.select(*keys)
         cond = (current["vendorID"].eqNullSafe(touched_keys["vendorID"]) &
                 (current["activity_month"] == touched_keys["activity_month"]))
         untouched = current.join(touched_keys, cond, "left_anti")
         hit = current.join(touched_keys, cond, "left_semi")
-        slots = unpack_slots(hit, TAXI).unionByName(unpack_slots(delta_rows, TAXI))
+        slots = (unpack_slots(hit, TAXI)
+                 .unionByName(unpack_slots(delta_rows.drop(*extra), TAXI)))
         summary = (slots.groupBy(*keys, TAXI.slot_col)
                         .agg(*[F.sum(m.array).cast(m.dtype).alias(m.daily) for m in TAXI.measures]))
-        return untouched.unionByName(pack_summary(summary, TAXI))
+        return untouched.unionByName(with_key_bucket(pack_summary(summary, TAXI), buckets))
 
-    return catalog.replace_partitions(spark, name, build, "activity_month", bid)
+    return catalog.replace_partitions(spark, name, build, parts, bid)
 
 
 def late_batch_merge_compact(spark, root):

@@ -218,19 +218,34 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
 
 
-def touched_partitions(delta: DataFrame, col: str):
+def touched_partitions(delta: DataFrame, cols):
     """Predicate selecting the partitions whose values occur in ``delta``.
 
-    The values (calendar months: a bounded list) are gathered so the
-    predicate is a literal list, which prunes partitions at planning time;
-    a NULL value selects the NULL partition.
+    ``cols`` is one partition column or a list of them.  The distinct value
+    combinations (calendar months, times a fixed number of key buckets: a
+    bounded list) are gathered so the predicate is a literal OR of
+    equalities, which prunes partitions at planning time; a NULL value
+    selects the NULL partition.
     """
+    from functools import reduce
+
     from pyspark.sql import functions as F
 
-    values = [r[0] for r in delta.select(col).distinct().collect()]
-    known = [v for v in values if v is not None]
-    cond = F.col(col).isin(known) if known else F.lit(False)
-    return cond | F.col(col).isNull() if None in values else cond
+    cols = [cols] if isinstance(cols, str) else list(cols)
+    combos = [tuple(r) for r in delta.select(*cols).distinct().collect()]
+    if not combos:
+        return F.lit(False)
+
+    def equals(c, v):
+        return F.col(c).isNull() if v is None else F.col(c) == F.lit(v)
+
+    if len(cols) == 1:
+        known = [v for (v,) in combos if v is not None]
+        cond = F.col(cols[0]).isin(known) if known else F.lit(False)
+        return cond | F.col(cols[0]).isNull() if (None,) in combos else cond
+    return reduce(lambda a, b: a | b,
+                  [reduce(lambda a, b: a & b, [equals(c, v) for c, v in zip(cols, combo)])
+                   for combo in combos])
 
 
 def remove_own(spark: SparkSession, path: str) -> None:
@@ -240,7 +255,7 @@ def remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def replace_partitions(spark: SparkSession, name: str, build, partition_col: str,
+def replace_partitions(spark: SparkSession, name: str, build, partition_col,
                        batch_id: str, record: bool = True) -> bool:
     """Replace only the partitions a delivery touches, once.
 
@@ -254,6 +269,7 @@ def replace_partitions(spark: SparkSession, name: str, build, partition_col: str
     ``build()`` replaces rows by key with complete values, so repeating it
     is harmless.  Returns False when the batch had already been applied.
     """
+    parts = [partition_col] if isinstance(partition_col, str) else list(partition_col)
     root = location(spark, name).rstrip("/")
     applied = f"{root}/_batches/{batch_id}.applied"
     staged = f"{root}/_batches/{batch_id}.staged"
@@ -262,13 +278,13 @@ def replace_partitions(spark: SparkSession, name: str, build, partition_col: str
         return False
     made_here = False
     if not (record and exists(spark, staged)):
-        build().write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+        build().write.mode("overwrite").partitionBy(*parts).parquet(staging)
         made_here = True
         if record:
             _touch(spark, staged)
     (spark.read.parquet(staging).write.mode("overwrite")
           .option("partitionOverwriteMode", "dynamic")
-          .partitionBy(partition_col).parquet(root))
+          .partitionBy(*parts).parquet(root))
     if record:
         _touch(spark, applied)
     if made_here:

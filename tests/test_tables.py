@@ -125,3 +125,19 @@ def test_wrong_schema_fails_the_load(spark, tmp_path):
     spark.createDataFrame([(1, "12.50")], "vendorID int, fareAmount string").write.parquet(path)
     with pytest.raises(SchemaMismatch):
         batch.validate_load(spark, path, "2019-01-01 00:00:00", "2021-01-01 00:00:00")
+
+
+def test_bucketed_merges_equal_rebuild(spark, sf001):
+    src = read_trips(spark, table_path(sf001, "taxi_trips"))
+    late = table_path(sf001, "late_trips")
+    both = src.unionByName(read_trips(spark, late))
+    batch.publish_daily(src, "bucketed_daily", key_buckets=4)
+    batch.publish_compact(src, "bucketed_compact", key_buckets=4)
+    assert "key_bucket" in spark.table("bucketed_daily").columns
+    for _ in range(2):
+        batch.merge_daily(spark, late, "bucketed_daily")
+        batch.merge_compact(spark, late, "bucketed_compact")
+    rows_equal([tuple(r) for r in batch.read_daily(spark, "bucketed_daily").collect()],
+               [tuple(r) for r in daily_fact(both, TAXI).collect()])
+    rows_equal([tuple(r) for r in batch.read_compact(spark, "bucketed_compact").collect()],
+               [tuple(r) for r in pack(both, TAXI).collect()])
