@@ -196,13 +196,33 @@ def trailing_mean(calendar: DataFrame, spec: CompactSpec, measure: str, days: in
 
 
 def month_anomalies(calendar: DataFrame, spec: CompactSpec, measure: str, z: float = 2.0) -> DataFrame:
-    """Days more than ``z`` population deviations from their entity-month mean."""
+    """Days more than ``z`` population deviations from their entity-month mean.
+
+    For integer measures and an integral ``z``**2 the test is made in exact
+    integer arithmetic: with n days, S the sum and Q the sum of squares,
+    |x - S/n| > z * sd  <=>  (n*x - S)**2 > z**2 * (n*Q - S**2), and
+    sd > 0  <=>  n*Q - S**2 > 0.  A day that lies exactly on the boundary is
+    then never flagged, whatever the floating-point rounding.  The mean,
+    deviation and z-score are reported as doubles.
+    """
     w = Window.partitionBy(*spec.keys, spec.month_col)
     x = F.col(measure).cast("double")
     scored = (calendar.withColumn("month_mean", F.avg(x).over(w))
                       .withColumn("month_std", F.stddev_pop(x).over(w)))
-    return (scored.where((F.col("month_std") > 0) &
-                         (F.abs(x - F.col("month_mean")) > F.lit(z) * F.col("month_std")))
+    z2 = z * z
+    if dict(calendar.dtypes)[measure] in ("bigint", "int") and float(z2).is_integer():
+        xi = F.col(measure).cast("decimal(38,0)")
+        scored = scored.withColumns({
+            "_n": F.count(F.lit(1)).over(w).cast("decimal(38,0)"),
+            "_s1": F.sum(xi).over(w).cast("decimal(38,0)"),
+            "_s2": F.sum(xi * xi).over(w).cast("decimal(38,0)")})
+        spread = F.col("_n") * F.col("_s2") - F.col("_s1") * F.col("_s1")
+        dev = F.col("_n") * xi - F.col("_s1")
+        flagged = (spread > 0) & (dev * dev > F.lit(int(z2)).cast("decimal(38,0)") * spread)
+    else:
+        flagged = ((F.col("month_std") > 0) &
+                   (F.abs(x - F.col("month_mean")) > F.lit(z) * F.col("month_std")))
+    return (scored.where(flagged)
                   .select(*spec.keys, spec.month_col, spec.date_col, measure, "month_mean",
                           "month_std",
                           ((x - F.col("month_mean")) / F.col("month_std")).alias("z_score")))

@@ -37,6 +37,8 @@ ORACLE_SQL: dict[str, str] = {
     "telemetry_reconcile_compact_daily": telemetry_sql.TELEMETRY_RECONCILE_COMPACT_DAILY_SQL,
     "telemetry_compaction_ratio_by_month": telemetry_sql.TELEMETRY_COMPACTION_RATIO_BY_MONTH_SQL,
     "web_compaction_ratio_by_month": web_sql.WEB_COMPACTION_RATIO_BY_MONTH_SQL,
+    "full_refresh": trips_sql.FULL_REFRESH_SQL,
+    "compact_invariant_check": trips_sql.COMPACT_INVARIANT_CHECK_SQL,
 }
 
 # Statements of jobs whose results are sums of doubles (checked with a tolerance).
@@ -66,4 +68,12 @@ TOLERANT_SQL: dict[str, str] = {
     "telemetry_registry_join": telemetry_sql.TELEMETRY_REGISTRY_JOIN_SQL,
     "telemetry_compact": telemetry_sql.TELEMETRY_COMPACT_SQL,
     "web_activity_compact": web_sql.WEB_ACTIVITY_COMPACT_SQL,
+    "lookup_daily_month": trips_sql.LOOKUP_DAILY_MONTH_SQL,
+    "lookup_compact_month": trips_sql.LOOKUP_COMPACT_MONTH_SQL,
+    "vendor_dimension_join": trips_sql.VENDOR_DIMENSION_JOIN_SQL,
+    "series_strings_roundtrip": trips_sql.SERIES_STRINGS_ROUNDTRIP_SQL,
+    "streaming_daily_fact": trips_sql.STREAMING_DAILY_FACT_SQL,
+    "streaming_compact_fact": trips_sql.STREAMING_COMPACT_FACT_SQL,
+    "telemetry_anomalies": telemetry_sql.TELEMETRY_ANOMALIES_SQL,
+    "streaming_device_daily": telemetry_sql.STREAMING_DEVICE_DAILY_SQL,
 }

@@ -101,3 +101,38 @@ SELECT activity_month, CAST(SUM(n) AS BIGINT) AS raw_rows, CAST(SUM(days) AS BIG
        COUNT(*) AS compact_rows, CAST(SUM(days) AS DOUBLE) / COUNT(*) AS daily_per_compact
 FROM e GROUP BY activity_month
 """
+
+# Device days more than two deviations from the device-month's mean count (silent days as 0),
+# decided exactly in integers as for trips.
+TELEMETRY_ANOMALIES_SQL = f"""
+WITH d AS (
+  SELECT device_id, {_UTC_DATE.format(c='reading_ts')} AS reading_date, COUNT(*) AS n
+  FROM device_readings WHERE reading_ts IS NOT NULL GROUP BY ALL
+), months AS (
+  SELECT DISTINCT device_id, CAST(date_trunc('month', reading_date) AS DATE) AS activity_month FROM d
+), cal AS (
+  SELECT m.device_id, m.activity_month, CAST(g.x AS DATE) AS reading_date, COALESCE(d.n, 0) AS reading_count
+  FROM months m, generate_series(m.activity_month, last_day(m.activity_month), INTERVAL 1 DAY) AS g(x)
+  LEFT JOIN d ON d.device_id = m.device_id AND d.reading_date = CAST(g.x AS DATE)
+), scored AS (
+  SELECT *, AVG(reading_count) OVER w AS month_mean, STDDEV_POP(reading_count) OVER w AS month_std,
+         CAST(COUNT(*) OVER w AS HUGEINT) AS n, CAST(SUM(reading_count) OVER w AS HUGEINT) AS s1,
+         CAST(SUM(reading_count * reading_count) OVER w AS HUGEINT) AS s2
+  FROM cal WINDOW w AS (PARTITION BY device_id, activity_month)
+)
+SELECT device_id, activity_month, reading_date, CAST(reading_count AS BIGINT) AS reading_count,
+       month_mean, month_std, (reading_count - month_mean) / month_std AS z_score
+FROM scored
+WHERE n * s2 - s1 * s1 > 0 AND (n * reading_count - s1) * (n * reading_count - s1) > 4 * (n * s2 - s1 * s1)
+"""
+
+# Device daily totals counting readings that arrive within 48 hours of their day's end.
+STREAMING_DEVICE_DAILY_SQL = f"""
+SELECT device_id, {_UTC_DATE.format(c='reading_ts')} AS reading_date, COUNT(*) AS reading_count,
+       SUM(reading) AS total_reading
+FROM device_readings
+WHERE reading_ts IS NOT NULL
+  AND epoch_us(received_ts) <= (date_diff('day', DATE '1970-01-01', {_UTC_DATE.format(c='reading_ts')}) + 1)
+                               * 86400000000 + 48 * 3600000000
+GROUP BY ALL
+"""

@@ -314,14 +314,18 @@ SELECT vendorID, CAST(date_trunc('week', trip_date) AS DATE) AS week_start,
 FROM expanded WHERE trip_count > 0 GROUP BY ALL
 """
 
-# Days more than two population deviations from their vendor-month mean.
+# Days more than two population deviations from their vendor-month mean, decided exactly
+# in integers: (n*x - S)^2 > 4 * (n*Q - S^2) with S and Q the month's sum and sum of squares.
 DAILY_ANOMALIES_SQL = f"""WITH {_EXPANDED},
 cal AS (SELECT * FROM expanded WHERE trip_date >= activity_month),
 scored AS (SELECT vendorID, activity_month, trip_date, trip_count,
-                  AVG(trip_count) OVER w AS month_mean, STDDEV_POP(trip_count) OVER w AS month_std
+                  AVG(trip_count) OVER w AS month_mean, STDDEV_POP(trip_count) OVER w AS month_std,
+                  CAST(COUNT(*) OVER w AS HUGEINT) AS n, CAST(SUM(trip_count) OVER w AS HUGEINT) AS s1,
+                  CAST(SUM(trip_count * trip_count) OVER w AS HUGEINT) AS s2
            FROM cal WINDOW w AS (PARTITION BY vendorID, activity_month))
-SELECT *, (trip_count - month_mean) / month_std AS z_score FROM scored
-WHERE month_std > 0 AND abs(trip_count - month_mean) > 2.0 * month_std
+SELECT vendorID, activity_month, trip_date, trip_count, month_mean, month_std,
+       (trip_count - month_mean) / month_std AS z_score FROM scored
+WHERE n * s2 - s1 * s1 > 0 AND (n * trip_count - s1) * (n * trip_count - s1) > 4 * (n * s2 - s1 * s1)
 """
 
 # Trips whose stated total differs from the sum of their components.
@@ -479,3 +483,58 @@ LATE_BATCH_MERGE_DAILY_SQL = DAILY_VENDOR_FACT_SQL.replace(
 LATE_BATCH_MERGE_COMPACT_SQL = COMPACT_VENDOR_FACT_SQL.replace(
     "FROM taxi_trips GROUP BY ALL",
     "FROM (SELECT * FROM taxi_trips UNION ALL SELECT * FROM late_trips) GROUP BY ALL")
+
+# Row counts of the three tables a full refresh publishes.
+FULL_REFRESH_SQL = """
+SELECT 'raw_trips' AS table_name, COUNT(*) AS row_count FROM taxi_trips
+UNION ALL
+SELECT 'fact_vendor_daily_activity', COUNT(*) FROM (
+  SELECT DISTINCT vendorID, CAST(tpepPickupDateTime AS DATE) FROM taxi_trips)
+UNION ALL
+SELECT 'fact_vendor_activity', COUNT(*) FROM (
+  SELECT DISTINCT vendorID, date_trunc('month', CAST(tpepPickupDateTime AS DATE)) FROM taxi_trips
+  WHERE tpepPickupDateTime IS NOT NULL)
+"""
+
+# A correct packed table breaks no structural rule.
+COMPACT_INVARIANT_CHECK_SQL = """
+SELECT CAST(NULL AS INTEGER) AS vendorID, CAST(NULL AS DATE) AS activity_month,
+       CAST(NULL AS VARCHAR) AS rule
+WHERE FALSE
+"""
+
+# Vendor 2's daily rows of September 2019.
+LOOKUP_DAILY_MONTH_SQL = f"""
+SELECT * FROM ({DAILY_VENDOR_FACT_SQL}) d
+WHERE vendorID = 2 AND activity_month = DATE '2019-09-01' ORDER BY trip_date
+"""
+
+# Vendor 2's packed row of September 2019.
+LOOKUP_COMPACT_MONTH_SQL = f"""
+SELECT * FROM ({COMPACT_VENDOR_FACT_SQL}) c
+WHERE vendorID = 2 AND activity_month = DATE '2019-09-01'
+"""
+
+# Packed rows with the vendor dimension's name and code.
+VENDOR_DIMENSION_JOIN_SQL = f"""
+SELECT c.*, v.vendor_name, v.vendor_code
+FROM ({COMPACT_VENDOR_FACT_SQL}) c LEFT JOIN dim_vendor v ON c.vendorID = v.vendorID
+"""
+
+# The packed fact with every double rounded to two decimals.
+SERIES_STRINGS_ROUNDTRIP_SQL = f"""
+SELECT vendorID, activity_month, activity_flags_array, daily_trip_counts_array,
+       daily_passenger_counts_array,
+       list_transform(daily_trip_distances_array, lambda x: round(x, 2)) AS daily_trip_distances_array,
+       list_transform(daily_fare_amounts_array, lambda x: round(x, 2)) AS daily_fare_amounts_array,
+       list_transform(daily_extra_amounts_array, lambda x: round(x, 2)) AS daily_extra_amounts_array,
+       list_transform(daily_mta_taxes_array, lambda x: round(x, 2)) AS daily_mta_taxes_array,
+       list_transform(daily_tip_amounts_array, lambda x: round(x, 2)) AS daily_tip_amounts_array,
+       list_transform(daily_tolls_amounts_array, lambda x: round(x, 2)) AS daily_tolls_amounts_array,
+       list_transform(daily_total_amounts_array, lambda x: round(x, 2)) AS daily_total_amounts_array
+FROM ({COMPACT_VENDOR_FACT_SQL}) c
+"""
+
+# What the trip streams hold after the whole table has arrived.
+STREAMING_DAILY_FACT_SQL = DAILY_VENDOR_FACT_SQL
+STREAMING_COMPACT_FACT_SQL = COMPACT_VENDOR_FACT_SQL
