@@ -20,14 +20,6 @@ from slotpack.operators.pack import pack_summary, unpack_slots
 from slotpack.spec import CompactSpec
 
 
-def null_safe_join_cond(left: DataFrame, right: DataFrame, cols) -> Column:
-    conds = [left[c].eqNullSafe(right[c]) for c in cols]
-    out = conds[0]
-    for c in conds[1:]:
-        out = out & c
-    return out
-
-
 def total_name(m) -> str:
     """Column name of a measure's monthly total."""
     return m.expanded if m.dtype == "bigint" else f"total_{m.expanded}"

@@ -67,11 +67,6 @@ def slot_calendar(spark, root):
     return grid.slot_calendar(t)
 
 
-def daily_fact_rows(spark, root):
-    """The daily vendor fact computed from the trip files (not stored)."""
-    return daily_fact(trips(spark, root), TAXI)
-
-
 # -- expansion ----------------------------------------------------------------
 
 def expand_active_days(spark, root):
