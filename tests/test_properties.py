@@ -90,3 +90,8 @@ def test_month_lookups_prune_partitions(spark, sf001):
     text = df._jdf.queryExecution().explainString(mode)
     assert "PartitionFilters: [isnotnull(activity_month" in text
     assert df.count() == 1
+
+
+def test_job_list_names_every_job():
+    from slotpack.jobs import JOBS
+    assert len(JOBS) == 74 and all(callable(f) for f in JOBS.values())
