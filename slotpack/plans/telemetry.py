@@ -9,12 +9,12 @@ from slotpack.operators import quality, reconcile, series
 from slotpack.operators.daily import daily_fact
 from slotpack.operators.expand import expand
 from slotpack.operators.pack import pack
-from slotpack.sources.files import read_parquet, table_path
+from slotpack.sources.files import read_parquet, read_readings, table_path
 from slotpack.spec import TELEMETRY
 
 
 def readings(spark: SparkSession, root: str) -> DataFrame:
-    return read_parquet(spark, table_path(root, "device_readings"))
+    return read_readings(spark, table_path(root, "device_readings"))
 
 
 def telemetry_redelivery_dedup(spark, root):

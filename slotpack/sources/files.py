@@ -67,3 +67,37 @@ def read_trips(spark: SparkSession, path: str) -> DataFrame:
 def table_path(root: str, name: str) -> str:
     """Path of a named Parquet table inside a data folder."""
     return os.path.join(root, f"{name}.parquet") if "://" not in root else f"{root.rstrip('/')}/{name}.parquet"
+
+
+# Device telemetry messages as delivered.
+DEVICE_READING_SCHEMA = T.StructType([
+    T.StructField("device_id", T.LongType()),
+    T.StructField("reading_ts", T.TimestampType()),
+    T.StructField("received_ts", T.TimestampType()),
+    T.StructField("reading", T.DoubleType()),
+    T.StructField("battery_pct", T.IntegerType()),
+    T.StructField("status", T.StringType()),
+])
+
+# Web-analytics hits as delivered.
+SITE_HIT_SCHEMA = T.StructType([
+    T.StructField("hit_id", T.LongType()),
+    T.StructField("site", T.StringType()),
+    T.StructField("session_id", T.StringType()),
+    T.StructField("visitor_id", T.LongType()),
+    T.StructField("hit_ts", T.TimestampType()),
+    T.StructField("event_type", T.StringType()),
+    T.StructField("page_url", T.StringType()),
+    T.StructField("referrer", T.StringType()),
+    T.StructField("load_ms", T.IntegerType()),
+])
+
+
+def read_readings(spark: SparkSession, path: str) -> DataFrame:
+    """Telemetry message files, checked against their declared schema."""
+    return check_schema(spark.read.parquet(path), DEVICE_READING_SCHEMA, f"telemetry files {path}")
+
+
+def read_hits(spark: SparkSession, path: str) -> DataFrame:
+    """Web-hit files, checked against their declared schema."""
+    return check_schema(spark.read.parquet(path), SITE_HIT_SCHEMA, f"web-hit files {path}")

@@ -24,7 +24,7 @@ from slotpack.functions.calendar import event_date, month_start
 from slotpack.operators.daily import daily_fact, daily_summary
 from slotpack.operators.pack import compact_columns, pack_summary, unpack_slots
 from slotpack.sources import catalog
-from slotpack.sources.files import RAW_TRIP_SCHEMA
+from slotpack.sources.files import DEVICE_READING_SCHEMA, RAW_TRIP_SCHEMA
 from slotpack.spec import TAXI
 
 
@@ -167,10 +167,7 @@ def stream_device_daily(spark: SparkSession, source: str, name: str = "device_da
     import pandas as pd
     from pyspark.sql.streaming.state import GroupStateTimeout
 
-    schema = T.StructType([
-        T.StructField("device_id", T.LongType()), T.StructField("reading_ts", T.TimestampType()),
-        T.StructField("received_ts", T.TimestampType()), T.StructField("reading", T.DoubleType()),
-        T.StructField("battery_pct", T.IntegerType()), T.StructField("status", T.StringType())])
+    schema = DEVICE_READING_SCHEMA
     day = event_date("reading_ts", utc=True)
     deadline_us = ((F.unix_date(day).cast("bigint") + 1) * F.lit(86_400_000_000)
                    + F.lit(grace_hours * 3_600_000_000))
