@@ -52,7 +52,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     spark = edges.sparkSession
     checkpoint_root(spark)
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    edges = _materialise(edges)
+    edges = edges.cache()
     nodes = _materialise(edges.select(F.col("src").alias("node"))
                               .union(edges.select(F.col("dst").alias("node"))).distinct())
     n = nodes.count()
@@ -67,6 +67,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
                  .unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"),
                                            F.lit(0.0).alias("p"), F.lit(True).alias("self"))))
     flow = _materialise(flow)
+    edges.unpersist()
     y = nodes.select("node", F.lit(0.0).alias("y")).cache()
     c = 1.0 / n
     for step in range(1, max_iter + 1):
