@@ -39,6 +39,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or root).rstrip("/")
 
 
+def stream_checkpoint_root(spark: SparkSession) -> str:
+    """A checkpoint folder that stays the same across sessions, for stream progress.
+
+    Spark places RDD checkpoints in a per-session subfolder of
+    ``spark.checkpoint.dir``; a stream must find its progress again after a
+    restart, so it uses the configured folder itself (or, when only the
+    context was given a folder, that folder's parent).
+    """
+    sc = spark.sparkContext
+    conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if conf:
+        return conf.rstrip("/")
+    return checkpoint_root(spark).rstrip("/").rsplit("/", 1)[0]
+
+
 def new_version(root: str, name: str) -> str:
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{root}/{name}/v{stamp}-{uuid.uuid4().hex[:12]}"

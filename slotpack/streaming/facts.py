@@ -46,7 +46,7 @@ def _stream_home(spark: SparkSession, name: str, source: str, schema: T.StructTy
     generation = catalog.read_text(spark, marker).strip()
     catalog.register(spark, name, table, partitioned=True, schema=schema,
                      partition_by=[partition_col])
-    return f"{catalog.checkpoint_root(spark)}/streams/{name}-{tag}-{generation}"
+    return f"{catalog.stream_checkpoint_root(spark)}/streams/{name}-{tag}-{generation}"
 
 
 def _read_stream(spark: SparkSession, source: str, schema: T.StructType) -> DataFrame:

@@ -42,3 +42,38 @@ def test_stream_device_daily_drops_late_arrivals(spark, request, scale):
         n, s = got[(dev, d)]
         assert n == row.n
         assert (s is None and row.c == 0) or abs(s - row.s) < 1e-6
+
+
+def test_stream_resumes_in_a_new_session(spark, sf001, tmp_path):
+    # A second process with the same warehouse and checkpoint folder finds the stream's
+    # progress and adds nothing.
+    import subprocess
+    import sys
+    import textwrap
+
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    first = facts.streaming_daily_fact(spark, sf001).count()
+    from slotpack.sources.catalog import stream_checkpoint_root
+    root = stream_checkpoint_root(spark)
+    script = textwrap.dedent(f"""
+        import sys
+        sys.path.insert(0, {str(__import__('os').getcwd())!r})
+        from pyspark.sql import SparkSession
+        s = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+             .config("spark.sql.warehouse.dir", {warehouse!r})
+             .config("spark.checkpoint.dir", {root!r}).getOrCreate())
+        from slotpack.streaming import facts
+        n = facts.streaming_daily_fact(s, {sf001!r}).count()
+        print("ROWS", n)
+    """)
+    import glob
+    local = root.replace("file:", "")
+
+    def commits():
+        return sorted(glob.glob(f"{local}/streams/fact_vendor_daily_activity-*/commits/*"))
+
+    before = commits()
+    assert before
+    out = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, timeout=600)
+    assert f"ROWS {first}" in out.stdout, out.stderr[-2000:]
+    assert commits() == before
