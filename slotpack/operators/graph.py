@@ -27,15 +27,6 @@ def weighted_edges(df: DataFrame, src: str, dst: str) -> DataFrame:
               .agg(F.count(F.lit(1)).cast("double").alias("w")))
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the checkpoint folder, computing it once."""
-    df = df.cache()
-    df.count()
-    out = df.checkpoint(eager=True)
-    df.unpersist()
-    return out
-
-
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
              max_iter: int = 1000, checkpoint_every: int = 10,
              node_col: str = "node") -> DataFrame:
@@ -53,8 +44,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     checkpoint_root(spark)
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     edges = edges.cache()
-    nodes = _materialise(edges.select(F.col("src").alias("node"))
-                              .union(edges.select(F.col("dst").alias("node"))).distinct())
+    nodes = (edges.select(F.col("src").alias("node"))
+                  .union(edges.select(F.col("dst").alias("node"))).distinct().checkpoint())
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias(node_col), F.lit(0.0).alias("rank"))
@@ -66,7 +57,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
                          F.lit(False).alias("self"))
                  .unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"),
                                            F.lit(0.0).alias("p"), F.lit(True).alias("self"))))
-    flow = _materialise(flow)
+    flow = flow.checkpoint()
     edges.unpersist()
     y = nodes.select("node", F.lit(0.0).alias("y")).cache()
     c = 1.0 / n
