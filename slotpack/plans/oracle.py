@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs whose results are exact, keyed by job name.
+"""Independent SQL statements of the jobs whose results are exact, keyed by job name.
 
 Jobs whose results are sums of doubles are checked in the test suite with
 a tolerance instead, since the last digits of a floating-point sum depend

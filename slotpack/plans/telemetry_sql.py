@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for telemetry jobs.
+"""Independent SQL statements (DuckDB dialect) of telemetry jobs.
 
 UTC dates are derived from microseconds since the epoch, so no session
 time zone is involved.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for trip jobs, over views named like the input tables.
+"""Independent SQL statements (DuckDB dialect) of trip jobs, over views named like the input tables.
 
 Each constant states, independently of the DataFrame code, what one job
 returns.  The statements avoid Spark-only functions; slots are computed

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for web analytics jobs."""
+"""Independent SQL statements (DuckDB dialect) of web analytics jobs."""
 
 _UTC_DATE = "CAST(DATE '1970-01-01' + CAST(floor(epoch_us(hit_ts) / 86400000000) AS INTEGER) AS DATE)"
 

@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB reference SQL."""
+"""Comparing Spark results with independent DuckDB statements."""
 
 import math
 import os
