@@ -59,9 +59,10 @@ def pack(raw: DataFrame, spec: CompactSpec) -> DataFrame:
 def pack_daily(daily: DataFrame, spec: CompactSpec) -> DataFrame:
     """Pack a daily fact (one row per entity and date) into arrays.
 
-    Lets a job that needs both the daily and the packed fact aggregate the
-    raw events once: both derive from the same daily aggregation, whose
-    exchange Spark reuses.
+    Used on a daily fact that is already materialised (the stored table,
+    or a checkpoint), so a job that needs both the daily and the packed
+    fact aggregates the raw events once.  Day rows without a date are left
+    out.
     """
     dated = daily.where(F.col(spec.date_col).isNotNull()).withColumn(
         spec.slot_col, reverse_day_index(spec.date_col))
