@@ -29,23 +29,24 @@ from slotpack.spec import TAXI
 
 
 def _stream_home(spark: SparkSession, name: str, source: str, schema: T.StructType,
-                 partition_col: str) -> str:
+                 partition_col) -> str:
     """Create (once) and register the table for one (table, source) pair; return its checkpoint.
 
     The table folder holds a generation id and the checkpoint folder is
     named after it, so a table rebuilt from nothing never resumes from an
     earlier table's progress.
     """
-    tag = hashlib.sha256(f"{catalog.warehouse_root(spark)}|{name}|{source}".encode()).hexdigest()[:16]
+    parts = [partition_col] if isinstance(partition_col, str) else list(partition_col)
+    tag = hashlib.sha256(
+        f"{catalog.warehouse_root(spark)}|{name}|{source}|{','.join(parts)}".encode()).hexdigest()[:16]
     table = f"{catalog.warehouse_root(spark)}/{name}/stream-{tag}"
     marker = f"{table}/_generation"
     if not catalog.exists(spark, marker):
         (spark.createDataFrame([], schema).write.mode("overwrite")
-              .partitionBy(partition_col).parquet(table))
+              .partitionBy(*parts).parquet(table))
         catalog.write_text(spark, marker, uuid.uuid4().hex)
     generation = catalog.read_text(spark, marker).strip()
-    catalog.register(spark, name, table, partitioned=True, schema=schema,
-                     partition_by=[partition_col])
+    catalog.register(spark, name, table, partitioned=True, schema=schema, partition_by=parts)
     return f"{catalog.stream_checkpoint_root(spark)}/streams/{name}-{tag}-{generation}"
 
 
@@ -59,7 +60,7 @@ def _read_stream(spark: SparkSession, source: str, schema: T.StructType) -> Data
 
 
 def _upsert(spark: SparkSession, name: str, updates: DataFrame, keys: list[str],
-            columns: list[str], partition_col: str) -> None:
+            columns: list[str], partition_col) -> None:
     """Replace rows by key in the touched partitions of a stored table."""
     staged = updates.select(*columns).checkpoint(eager=True)
 
@@ -82,17 +83,25 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def stream_daily_fact(spark: SparkSession, source: str, name: str = "fact_vendor_daily_activity") -> DataFrame:
-    """Keep the daily vendor fact current from a stream of trip files."""
-    from slotpack.plans.batch import DAILY_COLUMNS
+def stream_daily_fact(spark: SparkSession, source: str, name: str = "fact_vendor_daily_activity",
+                      key_buckets: int | None = None) -> DataFrame:
+    """Keep the daily vendor fact current from a stream of trip files.
 
-    agg = daily_fact(_read_stream(spark, source, RAW_TRIP_SCHEMA), TAXI)
-    schema = T.StructType([agg.schema[c] for c in DAILY_COLUMNS])
-    ckpt = _stream_home(spark, name, source, schema, "activity_month")
+    With ``key_buckets`` the table is also partitioned by a hash bucket of
+    the vendor, so each micro-batch rewrites only the touched (month,
+    bucket) partitions.
+    """
+    from slotpack.plans.batch import DAILY_COLUMNS, layout, with_key_bucket
+
+    agg = with_key_bucket(daily_fact(_read_stream(spark, source, RAW_TRIP_SCHEMA), TAXI), key_buckets)
+    parts = layout(key_buckets)
+    cols = [*DAILY_COLUMNS, *parts[1:]]
+    schema = T.StructType([agg.schema[c] for c in cols])
+    ckpt = _stream_home(spark, name, source, schema, parts)
 
     def sink(batch: DataFrame, epoch: int) -> None:
         if not batch.isEmpty():
-            _upsert(spark, name, batch, ["vendorID", "trip_date"], DAILY_COLUMNS, "activity_month")
+            _upsert(spark, name, batch, ["vendorID", "trip_date"], cols, parts)
 
     _run(agg.writeStream.outputMode("update").foreachBatch(sink)
             .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
@@ -100,20 +109,25 @@ def stream_daily_fact(spark: SparkSession, source: str, name: str = "fact_vendor
     return spark.table(name).select(*DAILY_COLUMNS)
 
 
-def stream_compact_fact(spark: SparkSession, source: str, name: str = "fact_vendor_activity") -> DataFrame:
+def stream_compact_fact(spark: SparkSession, source: str, name: str = "fact_vendor_activity",
+                        key_buckets: int | None = None) -> DataFrame:
     """Keep the packed vendor-month fact current from a stream of trip files.
 
     State is kept per (vendor, month, slot); each micro-batch's changed
     slots overwrite the stored slots of their vendor-months, which are then
-    re-packed.
+    re-packed.  With ``key_buckets`` only touched (month, bucket)
+    partitions are rewritten.
     """
+    from slotpack.plans.batch import layout, with_key_bucket
+
     keys = ["vendorID", "activity_month"]
-    cols = compact_columns(TAXI)
+    parts = layout(key_buckets)
+    cols = [*compact_columns(TAXI), *parts[1:]]
     stream = _read_stream(spark, source, RAW_TRIP_SCHEMA).where(F.col(TAXI.time_col).isNotNull())
     agg = daily_summary(stream, TAXI)
-    empty = pack_summary(spark.createDataFrame([], T.StructType(
-        [agg.schema[c] for c in agg.columns])), TAXI)
-    ckpt = _stream_home(spark, name, source, empty.schema, "activity_month")
+    empty = with_key_bucket(pack_summary(spark.createDataFrame([], T.StructType(
+        [agg.schema[c] for c in agg.columns])), TAXI), key_buckets)
+    ckpt = _stream_home(spark, name, source, empty.schema, parts)
 
     def sink(batch: DataFrame, epoch: int) -> None:
         if batch.isEmpty():
@@ -122,7 +136,8 @@ def stream_compact_fact(spark: SparkSession, source: str, name: str = "fact_vend
 
         def build():
             current = (spark.table(name).select(*cols)
-                            .where(catalog.touched_partitions(changed, "activity_month")))
+                            .where(catalog.touched_partitions(with_key_bucket(changed, key_buckets),
+                                                              parts)))
             touched = changed.select(*keys).distinct()
             cond = (current["vendorID"].eqNullSafe(touched["vendorID"]) &
                     (current["activity_month"] == touched["activity_month"]))
@@ -135,15 +150,16 @@ def stream_compact_fact(spark: SparkSession, source: str, name: str = "fact_vend
                          (stored[TAXI.slot_col] == changed[TAXI.slot_col]))
             kept = stored.join(changed, slot_cond, "left_anti")
             merged = kept.unionByName(changed.select(*kept.columns))
-            return untouched.unionByName(pack_summary(merged, TAXI).select(*cols))
+            repacked = with_key_bucket(pack_summary(merged, TAXI), key_buckets)
+            return untouched.unionByName(repacked.select(*cols))
 
-        catalog.replace_partitions(spark, name, build, "activity_month",
+        catalog.replace_partitions(spark, name, build, parts,
                                    f"stream-{uuid.uuid4().hex}", record=False)
 
     _run(agg.writeStream.outputMode("update").foreachBatch(sink)
             .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
     catalog.refresh(spark, name)
-    return spark.table(name).select(*cols)
+    return spark.table(name).select(*compact_columns(TAXI))
 
 
 # The device table's columns; it is stored partitioned by the reading's month.

@@ -77,3 +77,14 @@ def test_stream_resumes_in_a_new_session(spark, sf001, tmp_path):
     out = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, timeout=600)
     assert f"ROWS {first}" in out.stdout, out.stderr[-2000:]
     assert commits() == before
+
+
+def test_bucketed_streams_equal_batch(spark, odd):
+    raw = read_trips(spark, table_path(odd, "taxi_trips"))
+    daily = facts.stream_daily_fact(spark, table_path(odd, "taxi_trips"), "bucketed_stream_daily",
+                                    key_buckets=4)
+    assert "key_bucket" in spark.table("bucketed_stream_daily").columns
+    rows_equal([tuple(r) for r in daily.collect()], [tuple(r) for r in daily_fact(raw, TAXI).collect()])
+    packed = facts.stream_compact_fact(spark, table_path(odd, "taxi_trips"), "bucketed_stream_compact",
+                                       key_buckets=4)
+    rows_equal([tuple(r) for r in packed.collect()], [tuple(r) for r in pack(raw, TAXI).collect()])
