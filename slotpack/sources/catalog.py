@@ -205,10 +205,9 @@ def append_batch(df: DataFrame, name: str, partition_by: list[str], batch_id: st
     done = f"{root}/_batches/{batch_id}.appended"
     if exists(spark, done):
         return False
-    staging = f"{root}/_staging/{batch_id}"
-    made_here = not exists(spark, f"{staging}/_SUCCESS")
-    if made_here:
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
+    staging, made_here = _stage(spark, root, batch_id,
+                                lambda path: df.write.mode("errorifexists")
+                                               .partitionBy(*partition_by).parquet(path))
     fs, sp = _fs(spark, staging)
     jvm = spark.sparkContext._jvm
     files = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(fs.globStatus(
@@ -228,6 +227,22 @@ def append_batch(df: DataFrame, name: str, partition_by: list[str], batch_id: st
     return True
 
 
+def _stage(spark: SparkSession, root: str, batch_id: str, write) -> tuple[str, bool]:
+    """The staging folder of a batch: the recorded one, or a new one written now.
+
+    Each attempt writes a fresh folder and records its path in the batch's
+    ``.staged`` marker only once the write is complete; a rerun reuses the
+    recorded folder.  Returns the folder and whether this call made it.
+    """
+    marker = f"{root}/_batches/{batch_id}.staged"
+    if exists(spark, marker):
+        return read_text(spark, marker).strip(), False
+    staging = f"{root}/_staging/{batch_id}-{uuid.uuid4().hex[:12]}"
+    write(staging)
+    write_text(spark, marker, staging)
+    return staging, True
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
@@ -287,16 +302,17 @@ def replace_partitions(spark: SparkSession, name: str, build, partition_col,
     parts = [partition_col] if isinstance(partition_col, str) else list(partition_col)
     root = location(spark, name).rstrip("/")
     applied = f"{root}/_batches/{batch_id}.applied"
-    staged = f"{root}/_batches/{batch_id}.staged"
-    staging = f"{root}/_staging/{batch_id}"
     if record and exists(spark, applied):
         return False
-    made_here = False
-    if not (record and exists(spark, staged)):
-        build().write.mode("overwrite").partitionBy(*parts).parquet(staging)
-        made_here = True
-        if record:
-            _touch(spark, staged)
+
+    def write(path):
+        build().write.mode("errorifexists").partitionBy(*parts).parquet(path)
+
+    if record:
+        staging, made_here = _stage(spark, root, batch_id, write)
+    else:
+        staging, made_here = f"{root}/_staging/{batch_id}-{uuid.uuid4().hex[:12]}", True
+        write(staging)
     (spark.read.parquet(staging).write.mode("overwrite")
           .option("partitionOverwriteMode", "dynamic")
           .partitionBy(*parts).parquet(root))

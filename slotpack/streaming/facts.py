@@ -32,20 +32,23 @@ def _stream_home(spark: SparkSession, name: str, source: str, schema: T.StructTy
                  partition_col) -> str:
     """Create (once) and register the table for one (table, source) pair; return its checkpoint.
 
-    The table folder holds a generation id and the checkpoint folder is
-    named after it, so a table rebuilt from nothing never resumes from an
-    earlier table's progress.
+    The table lives in a generation folder named by the ``_current``
+    pointer, and the checkpoint folder is named after that generation, so
+    a table rebuilt from nothing never resumes from an earlier table's
+    progress.
     """
     parts = [partition_col] if isinstance(partition_col, str) else list(partition_col)
     tag = hashlib.sha256(
         f"{catalog.warehouse_root(spark)}|{name}|{source}|{','.join(parts)}".encode()).hexdigest()[:16]
-    table = f"{catalog.warehouse_root(spark)}/{name}/stream-{tag}"
-    marker = f"{table}/_generation"
-    if not catalog.exists(spark, marker):
-        (spark.createDataFrame([], schema).write.mode("overwrite")
-              .partitionBy(*parts).parquet(table))
-        catalog.write_text(spark, marker, uuid.uuid4().hex)
-    generation = catalog.read_text(spark, marker).strip()
+    base = f"{catalog.warehouse_root(spark)}/{name}/stream-{tag}"
+    pointer = f"{base}/_current"
+    if not catalog.exists(spark, pointer):
+        fresh = f"{base}/g-{uuid.uuid4().hex}"
+        (spark.createDataFrame([], schema).write.mode("errorifexists")
+              .partitionBy(*parts).parquet(fresh))
+        catalog.write_text(spark, pointer, fresh)
+    table = catalog.read_text(spark, pointer).strip()
+    generation = table.rsplit("/g-", 1)[1]
     catalog.register(spark, name, table, partitioned=True, schema=schema, partition_by=parts)
     return f"{catalog.stream_checkpoint_root(spark)}/streams/{name}-{tag}-{generation}"
 
