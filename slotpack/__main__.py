@@ -16,6 +16,7 @@ from slotpack.jobs import JOBS
 
 
 def main(argv=None) -> int:
+    """Parse the command line and run one job (or list them)."""
     p = argparse.ArgumentParser(prog="python -m slotpack", description=__doc__.splitlines()[0])
     p.add_argument("job", nargs="?")
     p.add_argument("folder", nargs="?")

@@ -20,6 +20,7 @@ from slotpack.spec import CompactSpec
 
 
 def compact_columns(spec: CompactSpec) -> list[str]:
+    """Column order of a packed table: keys, month, flags, then one array per measure."""
     return [*spec.keys, spec.month_col, spec.flags_array, *[m.array for m in spec.measures]]
 
 

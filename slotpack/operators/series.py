@@ -70,6 +70,7 @@ def shifted_compare(totals: DataFrame, spec: CompactSpec, months: int,
 
 
 def month_over_month(totals: DataFrame, spec: CompactSpec) -> DataFrame:
+    """Trips and takings against the same entity's previous calendar month."""
     j = shifted_compare(totals, spec, 1, {"trip_count": "prev_trip_count",
                                           "total_total_amount": "prev_total_amount"})
     change = F.col("trip_count") - F.col("prev_trip_count")
@@ -81,6 +82,7 @@ def month_over_month(totals: DataFrame, spec: CompactSpec) -> DataFrame:
 
 
 def year_over_year(totals: DataFrame, spec: CompactSpec) -> DataFrame:
+    """Trips against the same entity's month twelve months earlier."""
     j = shifted_compare(totals, spec, 12, {"trip_count": "prior_year_trip_count"})
     change = F.col("trip_count") - F.col("prior_year_trip_count")
     pct = F.when(F.col("prior_year_trip_count") != 0,
@@ -101,6 +103,7 @@ def week_start(date: Column | str) -> Column:
 
 
 def weekday_profile(active: DataFrame, spec: CompactSpec) -> DataFrame:
+    """Active days, trips and trips per active day per entity and ISO weekday."""
     n = spec.count.expanded
     return (active.groupBy(*spec.keys, iso_weekday(spec.date_col).alias("weekday"))
                   .agg(F.count(F.lit(1)).alias("active_days"), F.sum(n).cast("bigint").alias(n))
@@ -109,6 +112,7 @@ def weekday_profile(active: DataFrame, spec: CompactSpec) -> DataFrame:
 
 
 def weekly_totals(active: DataFrame, spec: CompactSpec, amounts=("fare_amount", "total_amount")) -> DataFrame:
+    """Active days, trips and the named amounts per entity and Monday-starting week."""
     n = spec.count.expanded
     return (active.groupBy(*spec.keys, week_start(spec.date_col).alias("week_start"))
                   .agg(F.count(F.lit(1)).cast("int").alias("active_days"),
@@ -170,6 +174,7 @@ def silent_days(compact: DataFrame, spec: CompactSpec, out: str = "silent_date")
 
 
 def active_days_distribution(compact: DataFrame, spec: CompactSpec) -> DataFrame:
+    """Number of packed rows per count of active days."""
     return (compact.groupBy(count_positive(spec.count.array).alias("active_days"))
                    .agg(F.count(F.lit(1)).alias("entity_months")))
 

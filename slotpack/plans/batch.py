@@ -34,6 +34,7 @@ class ReconciliationFailed(RuntimeError):
 
 
 def with_year(df: DataFrame) -> DataFrame:
+    """Add the pickup year, the raw table's partition column (NULL when the time is)."""
     return df.withColumn("year", F.year(TAXI.time_col))
 
 
@@ -46,14 +47,17 @@ def ingest(spark: SparkSession, source: str, name: str = RAW) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, name: str = RAW) -> DataFrame:
+    """The stored raw table with its 17 columns and the year."""
     return spark.table(name).select(*RAW_TRIP_COLUMNS, "year")
 
 
 def read_daily(spark: SparkSession, name: str = DAILY) -> DataFrame:
+    """The stored daily fact in its published column order."""
     return spark.table(name).select(*DAILY_COLUMNS)
 
 
 def read_compact(spark: SparkSession, name: str = COMPACT) -> DataFrame:
+    """The stored packed fact in its published column order."""
     return spark.table(name).select(*compact_columns(TAXI))
 
 
@@ -64,12 +68,14 @@ KEY_BUCKET = "key_bucket"
 
 
 def with_key_bucket(df: DataFrame, buckets: int | None) -> DataFrame:
+    """Add the key-bucket partition column when ``buckets`` is set."""
     if not buckets:
         return df
     return df.withColumn(KEY_BUCKET, F.pmod(F.xxhash64(*TAXI.keys), F.lit(buckets)).cast("int"))
 
 
 def layout(buckets: int | None) -> list[str]:
+    """Partition columns of a daily or packed table."""
     return ["activity_month", KEY_BUCKET] if buckets else ["activity_month"]
 
 

@@ -14,6 +14,7 @@ from slotpack.spec import TELEMETRY
 
 
 def readings(spark: SparkSession, root: str) -> DataFrame:
+    """The device_readings table of a data folder, schema-checked."""
     return read_readings(spark, table_path(root, "device_readings"))
 
 

@@ -23,6 +23,7 @@ from slotpack.spec import TAXI, TAXI_ZONE
 
 
 def trips(spark: SparkSession, root: str, name: str = "taxi_trips") -> DataFrame:
+    """A trip table of a data folder, checked against the raw schema."""
     return read_trips(spark, table_path(root, name))
 
 
@@ -32,10 +33,12 @@ def compact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def active_days(spark: SparkSession, root: str) -> DataFrame:
+    """The packed fact expanded to days with trips."""
     return expand(compact(spark, root), TAXI, "active")
 
 
 def calendar_days(spark: SparkSession, root: str) -> DataFrame:
+    """The packed fact expanded to every real day of its months."""
     return expand(compact(spark, root), TAXI, "calendar")
 
 

@@ -55,6 +55,7 @@ def stream_checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_version(root: str, name: str) -> str:
+    """A new, unique version folder for table ``name`` under ``root``."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{root}/{name}/v{stamp}-{uuid.uuid4().hex[:12]}"
 
@@ -151,6 +152,7 @@ def _path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists (any Hadoop file system)."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
@@ -161,6 +163,7 @@ def _touch(spark: SparkSession, path: str) -> None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, replacing it."""
     fs, p = _fs(spark, path)
     out = fs.create(p, True)
     out.write(bytearray(text.encode()))
@@ -168,6 +171,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small text file."""
     fs, p = _fs(spark, path)
     stream = fs.open(p)
     try:
@@ -244,6 +248,7 @@ def _stage(spark: SparkSession, root: str, batch_id: str, write) -> tuple[str, b
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a file (not a folder)."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
 

@@ -56,6 +56,7 @@ def check_schema(df: DataFrame, declared: T.StructType, what: str = "input") ->
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table as stored, for inputs without a declared schema."""
     return spark.read.parquet(path)
 
 
