@@ -15,14 +15,17 @@ REMEMBERED = 1_000_000
 
 
 class WordNumbers(dict):
-    """Hash of each word, remembered while a task runs."""
+    """The number of each word, remembered while a task runs."""
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= REMEMBERED:
             self.clear()
-        value = self[word] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
+        value = self[word] = self.number(word)
         return value
 
+    def number(self, word: bytes) -> int:
+        return int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
+
 
 def words_of(text: str | None) -> list[bytes]:
     """The words of a text in lower case; none for NULL."""

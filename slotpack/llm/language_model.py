@@ -46,10 +46,8 @@ SIDE = 8192
 class ClassedWords(WordNumbers):
     """Word numbers whose low 8 bits are the word's ending class."""
 
-    def __missing__(self, word: bytes) -> int:
-        value = super().__missing__(word) & ~0xFF | crc32(word[-3:]) & 0xFF
-        self[word] = value
-        return value
+    def number(self, word: bytes) -> int:
+        return super().number(word) & ~0xFF | crc32(word[-3:]) & 0xFF
 
 
 #: The mark that ends each text; it is no word, since it contains a space.
