@@ -23,7 +23,7 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotpack.llm.common import crc_remainder, read_documents, stored
@@ -77,15 +77,29 @@ def _symbols(numbers: np.ndarray, head: np.ndarray) -> np.ndarray:
     return np.where(head[at] == numbers, at, len(head) + (numbers & 0xFF))
 
 
-def encode(docs: DataFrame, head: Broadcast) -> DataFrame:
-    """Each text as packed 16-bit symbols."""
+def encode(docs: DataFrame, id_col: str, head: Broadcast, counts: np.ndarray) -> DataFrame:
+    """Each text as packed 16-bit symbols, with its rare words and what its frequent words add up to.
+
+    ``docs`` has the id, ``text`` and ``learn``; ``row`` numbers the rows.
+    """
     def run(batches):
-        known = ClassedWords()
+        known, logs = ClassedWords(), np.append(np.log10(counts + 1.0), np.zeros(CLASSES))
         for rows in batches:
-            yield pd.DataFrame({"symbols": [
-                _symbols(_numbers(t, known), head.value).astype(np.uint16).tobytes() for t in rows["text"]]})
-
-    return docs.select("text").mapInPandas(run, "symbols binary")
+            out = []
+            for text in rows["text"]:
+                numbers = _numbers(text, known)
+                symbols = _symbols(numbers, head.value)
+                rare, times = np.unique(numbers[symbols >= len(head.value)], return_counts=True)
+                out.append((len(numbers), logs[symbols].sum(), len(numbers) - times.sum(),
+                            symbols.astype(np.uint16).tobytes(), rare, times))
+            yield pd.DataFrame(out, columns=["n_tokens", "head_base", "head_known", "symbols", "rare", "times"]).assign(
+                **{c: rows[c] for c in (id_col, "learn", "row")})[
+                    [id_col, "learn", "row", "n_tokens", "head_base", "head_known", "symbols", "rare", "times"]]
+
+    rows = docs.select(id_col, "learn", F.monotonically_increasing_id().alias("row"), "text")
+    return rows.mapInPandas(run, (
+        f"`{id_col}` {rows.schema[id_col].dataType.simpleString()}, learn boolean, row long, n_tokens long, "
+        "head_base double, head_known long, symbols binary, rare array<long>, times array<long>"))
 
 
 def expected_counts(symbols: np.ndarray, start, move, emit):
@@ -205,8 +219,8 @@ def forward_log10(texts: list[np.ndarray], start, move, emit) -> np.ndarray:
     return out
 
 
-def score_texts(docs: DataFrame, learn_from: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Exact log10 probabilities of texts under a model trained on ``learn_from``.
+def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id") -> DataFrame:
+    """Exact log10 probabilities of all texts under a model trained on the rows where ``learn`` holds.
 
     Returns per document its id, ``n_tokens``, ``n_known``, ``train_tokens``,
     ``base_score`` (single words with add-one counts) and ``score``.  Texts are
@@ -216,7 +230,8 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, id_col: str = "doc_id")
     unknown.  An empty table gives an empty result.
     """
     spark = docs.sparkSession
-    vocabulary = stored(count_tokens(learn_from), "word-counts")
+    docs = docs.select(id_col, "text", F.coalesce(learn, F.lit(False)).alias("learn"))
+    vocabulary = stored(count_tokens(docs.where("learn")), "word-counts")
     tokens, types = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     top = vocabulary.orderBy(F.desc("n"), "word").limit(HEAD).toPandas().sort_values("word")
     head_words, head_counts = top["word"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
@@ -228,46 +243,28 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, id_col: str = "doc_id")
         classes[:, c] = n, k
     np.subtract.at(classes[0], head_words & 0xFF, head_counts)
     np.subtract.at(classes[1], head_words & 0xFF, 1)
-    encoded = stored(encode(learn_from, head), "encoded-texts")
-    start, move, emit = baum_welch(encoded, np.concatenate([head_counts, classes[0]]))
-    model = spark.sparkContext.broadcast((head_words, head_counts, start, move, emit))
+    encoded = stored(encode(docs, id_col, head, head_counts), "encoded-texts")
+    model = spark.sparkContext.broadcast(baum_welch(
+        encoded.where("learn").select("symbols"), np.concatenate([head_counts, classes[0]])))
 
     def sequence_part(batches):
-        known = ClassedWords()
         for rows in batches:
-            words, counts, start, move, emit = model.value
-            numbers = [_numbers(t, known) for t in rows["text"]]
-            symbols = [_symbols(n, words) for n in numbers]
-            size, base, common, rare, times = [], [], [], [], []
-            logs = np.append(np.log10(counts + 1.0), np.zeros(CLASSES))
-            for n, s in zip(numbers, symbols):
-                others, often = np.unique(n[s >= len(words)], return_counts=True)
-                size.append(len(n))
-                base.append(logs[s].sum())
-                common.append(int((s < len(words)).sum()))
-                rare.append(others)
-                times.append(often)
-            yield pd.DataFrame({id_col: rows[id_col], "part": rows["part"], "n_tokens": size, "head_base": base,
-                                "head_known": common, "sequence": forward_log10(symbols, start, move, emit),
-                                "rare": rare, "times": times})
-
-    kind = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(id_col, "text", F.monotonically_increasing_id().alias("part"))
-    scored = stored(rows.mapInPandas(
-        sequence_part, f"`{id_col}` {kind}, part long, n_tokens long, head_base double, head_known long, "
-        "sequence double, rare array<long>, times array<long>"), "sequence-scores")
+            texts = [np.frombuffer(x, np.uint16) for x in rows["symbols"]]
+            yield pd.DataFrame({"row": rows["row"], "sequence": forward_log10(texts, *model.value)})
+
+    sequences = encoded.select("row", "symbols").mapInPandas(sequence_part, "row long, sequence double")
     # The denominator of a class: its tokens, its types and one unknown type.
     weight = F.array(*[F.lit(float(math.log10(x))) for x in classes.sum(0) + 1])
-    rare = (scored.select("part", F.explode(F.arrays_zip("rare", "times")).alias("x"))
-            .select("part", F.col("x.rare").alias("word"), F.col("x.times").alias("times"))
+    rare = (encoded.select("row", F.explode(F.arrays_zip("rare", "times")).alias("x"))
+            .select("row", F.col("x.rare").alias("word"), F.col("x.times").alias("times"))
             .join(vocabulary, "word", "left")
-            .select("part", F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0).alias("known"),
+            .select("row", F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0).alias("known"),
                     (F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 1.0)).alias("log"),
                     (F.col("times") * F.get(weight, code.cast("int"))).alias("shared"))
-            .groupBy("part").agg(F.sum("known").alias("known"), F.sum("log").alias("log"),
+            .groupBy("row").agg(F.sum("known").alias("known"), F.sum("log").alias("log"),
                                  F.sum("shared").alias("shared")))
     zero = lambda c: F.coalesce(F.col(c), F.lit(0))
-    return scored.join(rare, "part", "left").select(
+    return encoded.drop("symbols").join(sequences, "row").join(rare, "row", "left").select(
         id_col, "n_tokens", (F.col("head_known") + zero("known")).cast("long").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("head_base") + zero("log") - F.col("n_tokens") * math.log10(tokens + types + 1)).alias("base_score"),
@@ -278,5 +275,5 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document; every seventh one, by CRC-32 of the id, is held out."""
     docs = read_documents(spark, folder).select("doc_id", "text")
     held_out = crc_remainder("doc_id", 7) == 2
-    return score_texts(docs, docs.where(~held_out)).select(
+    return score_texts(docs, ~held_out).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

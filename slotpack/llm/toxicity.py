@@ -21,8 +21,8 @@ from slotpack.llm.hashing import WordNumbers, mixed, numbers_of, words_of
 BITS = 20
 #: Bytes of a word that make its stem.
 STEM = 5
-ALPHA, BETA, L1, L2 = 0.1, 1.0, 1.5, 1.0
-EPOCHS = 3
+ALPHA, BETA, L1, L2 = 0.3, 1.0, 6.0, 1.0
+EPOCHS = 6
 
 
 def coordinates(text: str | None, known: WordNumbers) -> np.ndarray:
