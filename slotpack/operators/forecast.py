@@ -10,49 +10,26 @@ from slotpack.operators.series import iso_weekday
 from slotpack.spec import CompactSpec
 
 
-def base_months(calendar: DataFrame, spec: CompactSpec, measure: str,
-                min_share: float = 0.1) -> DataFrame:
-    """Each entity's latest month that looks like regular activity.
-
-    A month qualifies when its total of ``measure`` is at least
-    ``min_share`` of the entity's median monthly total, so a stray month
-    holding a few events with a bad clock (a year far in the future, say)
-    does not become the base of a forecast.
-    """
-    keys = list(spec.keys)
-    monthly = calendar.groupBy(*keys, spec.month_col).agg(
-        F.sum(F.col(measure).cast("double")).alias("_total"))
-    median = monthly.groupBy(*keys).agg(F.percentile_approx("_total", 0.5, 10_000).alias("_median"))
-    ok = join_nullsafe(monthly, median, keys).where(F.col("_total") >= F.lit(min_share) * F.col("_median"))
-    return ok.groupBy(*keys).agg(F.max(spec.month_col).alias("_last"))
-
-
-def weekday_forecast(calendar: DataFrame, spec: CompactSpec, measure: str,
-                     weeks: int = 8, min_share: float = 0.1) -> DataFrame:
-    """Seasonal-naive forecast of every day of each entity's next month.
-
-    The base is the entity's latest regular month (``base_months``); the
-    forecast month is the month after it.  A day's forecast is the mean of
-    ``measure`` over the entity's same-weekday days in the last ``weeks``
-    weeks up to the base month's end (idle days count as 0);
-    ``basis_days`` says how many days the mean rests on.
+def weekday_forecast(calendar: DataFrame, spec: CompactSpec, measure: str, first_day: str,
+                     since: str, weeks: int = 8) -> DataFrame:
+    """Expected value of ``measure`` on every day of the month that starts on ``first_day``.
+
+    History runs from ``since`` to the day before ``first_day``; days outside come
+    from bad clocks and take no part.  A day's forecast is the mean over the
+    entity's same weekdays in the last ``weeks`` weeks of its own history, idle
+    days counting as 0, so an entity that stopped is forecast at its last level.
     """
-    keys = list(spec.keys)
-    last = base_months(calendar, spec, measure, min_share)
-    hist = join_nullsafe(calendar.select(*keys, spec.date_col, measure), last, keys)
-    recent = hist.where((F.col(spec.date_col) > F.date_sub(F.last_day("_last"), 7 * weeks)) &
-                        (F.col(spec.date_col) <= F.last_day("_last")))
-    profile = (recent.groupBy(*keys, iso_weekday(spec.date_col).alias("weekday"))
-                     .agg(F.avg(F.col(measure).cast("double")).alias("forecast"),
-                          F.count(F.lit(1)).cast("int").alias("basis_days")))
-    target = F.add_months("_last", 1)
-    days = last.select(*keys, target.alias("forecast_month"),
-                       F.explode(F.sequence(target, F.last_day(target))).alias("forecast_date"))
-    days = days.withColumn("weekday", iso_weekday("forecast_date"))
-    j = join_nullsafe(days, profile, [*keys, "weekday"], "left")
-    return j.select(*keys, "forecast_month", "forecast_date", "weekday",
-                    F.coalesce("forecast", F.lit(0.0)).alias(f"forecast_{measure}"),
-                    F.coalesce("basis_days", F.lit(0)).alias("basis_days"))
+    keys, start = list(spec.keys), F.lit(first_day).cast("date")
+    known = calendar.select(*keys, spec.date_col, measure).where(
+        (F.col(spec.date_col) >= F.lit(since).cast("date")) & (F.col(spec.date_col) < start))
+    last = known.groupBy(*keys).agg(F.max(spec.date_col).alias("_last"))
+    recent = join_nullsafe(known, last, keys).where(F.col(spec.date_col) > F.date_sub("_last", 7 * weeks))
+    profile = recent.groupBy(*keys, iso_weekday(spec.date_col).alias("weekday")).agg(
+        F.avg(F.col(measure).cast("double")).alias("_mean"))
+    days = last.select(*keys, F.explode(F.sequence(start, F.last_day(start))).alias(spec.date_col))
+    days = days.withColumn("weekday", iso_weekday(spec.date_col))
+    return join_nullsafe(days, profile, [*keys, "weekday"], "left").select(
+        *keys, spec.date_col, F.coalesce("_mean", F.lit(0.0)).alias("forecast"))
 
 
 def robust_day_scores(calendar: DataFrame, spec: CompactSpec, measure: str,

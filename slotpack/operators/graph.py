@@ -1,15 +1,10 @@
 """PageRank over a weighted edge list, iterated as DataFrame joins.
 
-With dangling mass spread uniformly, PageRank r solves
-r = d M r + c 1 for a scalar c, so r is proportional to the solution x of
-x = d M x + 1, where M is the column-normalised weight matrix (zero
-columns for nodes without out-edges).  Iterating x needs no global
-scalar per step, so several steps are chained into one Spark job; the
-ranks are x / sum(x).  Each step is one join of the current vector to
-the edge table and one aggregation by target node.  Edges are aggregated
-once (one row per node pair, so a hot pair is one row), and the vector is
-checkpointed to the session's checkpoint folder after every block of
-steps, which keeps lineage short and lets a lost executor cost one block.
+Each step is one join of the current ranks to the edge table and one
+aggregation by target node.  Edges are aggregated once (one row per node pair,
+so a hot pair is one row), and the ranks are checkpointed to the session's
+checkpoint folder every few steps, which keeps lineage short and lets a lost
+executor cost only those steps.
 """
 
 from __future__ import annotations
@@ -82,4 +77,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         c = c_next
         if bound < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank did not converge within {max_iter} steps")
     return y.select(F.col("node").alias(node_col), (F.col("y") + F.lit(c)).alias("rank"))

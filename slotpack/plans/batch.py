@@ -134,21 +134,23 @@ def full_refresh(spark, root):
     """
     raw_df = with_year(read_trips(spark, table_path(root, "taxi_trips")))
     raw_path = catalog.write_version(raw_df, RAW, partition_by=["year"])
-    raw = spark.read.parquet(raw_path).select(*RAW_TRIP_COLUMNS, "year")
-    daily_path = catalog.write_version(daily_fact(raw, TAXI), DAILY, partition_by=["activity_month"],
+    raw = spark.read.schema(raw_df.schema).parquet(raw_path).select(*RAW_TRIP_COLUMNS, "year")
+    daily_df = daily_fact(raw, TAXI)
+    daily_path = catalog.write_version(daily_df, DAILY, partition_by=["activity_month"],
                                        rebalance=True)
-    daily = spark.read.parquet(daily_path).select(*DAILY_COLUMNS)
+    daily = spark.read.schema(daily_df.schema).parquet(daily_path).select(*DAILY_COLUMNS)
     # The packed fact is built from the stored daily table, not from the raw rows again.
-    compact_path = catalog.write_version(pack_daily(daily, TAXI), COMPACT,
+    packed_df = pack_daily(daily, TAXI)
+    compact_path = catalog.write_version(packed_df, COMPACT,
                                          partition_by=["activity_month"], rebalance=True)
-    packed = spark.read.parquet(compact_path).select(*compact_columns(TAXI))
+    packed = spark.read.schema(packed_df.schema).parquet(compact_path).select(*compact_columns(TAXI))
     bad = (reconcile.reconcile_daily(expand(packed, TAXI, "active"), daily, TAXI)
            .where(F.col("status").isin("extra", "different")).count())
     if bad:
         raise ReconciliationFailed("packed fact disagrees with the daily fact")
-    catalog.register(spark, RAW, raw_path, partitioned=True)
-    catalog.register(spark, DAILY, daily_path, partitioned=True)
-    catalog.register(spark, COMPACT, compact_path, partitioned=True)
+    catalog.register(spark, RAW, raw_path, partitioned=True, schema=raw_df.schema, partition_by=["year"])
+    catalog.register(spark, DAILY, daily_path, partitioned=True, schema=daily_df.schema, partition_by=["activity_month"])
+    catalog.register(spark, COMPACT, compact_path, partitioned=True, schema=packed_df.schema, partition_by=["activity_month"])
     return footprint(spark, [RAW, DAILY, COMPACT]).select("table_name", "row_count")
 
 

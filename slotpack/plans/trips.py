@@ -16,8 +16,7 @@ from slotpack.operators import approx, forecast, graph, grid, quality, reconcile
 from slotpack.operators.daily import daily_fact, daily_summary, with_calendar
 from slotpack.operators.expand import expand
 from slotpack.operators.joins import join_nullsafe
-from slotpack.operators.pack import compact_columns, pack, pack_daily
-from slotpack.sources.catalog import checkpoint_root
+from slotpack.operators.pack import compact_columns, pack
 from slotpack.sources.files import read_parquet, read_trips, table_path
 from slotpack.spec import TAXI, TAXI_ZONE
 
@@ -102,27 +101,20 @@ def date_range_drilldown(spark, root, start: str = "2019-12-15", end: str = "202
 
 # -- reconciliation -----------------------------------------------------------
 
-def shared_daily(spark, root) -> DataFrame:
-    """The daily fact of the trip files, checkpointed to the session's checkpoint folder.
+def reconcile_compact_daily(spark, root):
+    """Vendor-dates where the packed fact's active days disagree with the daily fact.
 
-    Jobs that need the daily fact twice (as itself and packed) read the raw
-    trips once this way: the optimizer pushes each branch's own filters
-    into the scan, so the two aggregations would not share an exchange.
+    The two sides are built separately from the raw trips, which reads them
+    twice; a shared step could hide its own errors.
     """
-    checkpoint_root(spark)
-    return daily_fact(trips(spark, root), TAXI).checkpoint()
-
-
-def reconcile_compact_daily(spark, root):
-    """Vendor-dates where the active-day expansion disagrees with the daily fact."""
-    daily = shared_daily(spark, root)
-    return reconcile.reconcile_daily(expand(pack_daily(daily, TAXI), TAXI, "active"), daily, TAXI)
+    return reconcile.reconcile_daily(expand(compact(spark, root), TAXI, "active"),
+                                     daily_fact(trips(spark, root), TAXI), TAXI)
 
 
 def reconcile_compact_raw(spark, root):
-    """A status per vendor-month comparing raw trips with the calendar expansion."""
-    daily = shared_daily(spark, root)
-    return reconcile.reconcile_raw_daily(daily, expand(pack_daily(daily, TAXI), TAXI, "calendar"), TAXI)
+    """A status per vendor-month comparing raw trips with the packed fact's calendar days."""
+    return reconcile.reconcile_raw_daily(daily_fact(trips(spark, root), TAXI),
+                                         expand(compact(spark, root), TAXI, "calendar"), TAXI)
 
 
 def reconcile_monthly_totals(spark, root):
@@ -272,9 +264,10 @@ def ewma_daily_trips(spark, root, alpha: float = 0.3):
     return series.ewma(calendar_days(spark, root), TAXI, "trip_count", alpha)
 
 
-def daily_trip_forecast(spark, root):
-    """Weekday-seasonal forecast of each vendor's daily trips for its next month."""
-    return forecast.weekday_forecast(calendar_days(spark, root), TAXI, "trip_count")
+def daily_trip_forecast(spark, root, first_day: str = "2021-01-01", since: str = "2019-01-01"):
+    """Each vendor's expected trips on every day of the month that starts on ``first_day``."""
+    return forecast.weekday_forecast(calendar_days(spark, root), TAXI, "trip_count", first_day, since).select(
+        "vendorID", "trip_date", F.col("forecast").alias("forecast_trips"))
 
 
 def learned_day_anomalies(spark, root):

@@ -1,9 +1,10 @@
 """Publishing tables: versioned writes swapped in through the catalog.
 
 Every overwrite writes a complete new version folder under the table's
-folder and only then points the catalog name at it.  Readers see either
-the old or the new version, never a mix; a job stopped half way leaves an
-unreferenced folder and the previous version stays current.  Earlier
+folder and only then points the catalog name at it, by dropping and creating
+the name: readers never see a mix, but a query that starts in that moment may
+find no table.  A job stopped before it leaves an unreferenced folder and the
+previous version stays current.  Earlier
 versions are kept (old-version cleanup is a retention job, not done here).
 """
 
@@ -111,7 +112,8 @@ def publish(df: DataFrame, name: str, root: str | None = None,
     name moves, so a rerun after a failure leaves exactly one current copy.
     """
     path = write_version(df, name, root, partition_by, fmt, rebalance)
-    register(df.sparkSession, name, path, partitioned=bool(partition_by), fmt=fmt)
+    register(df.sparkSession, name, path, partitioned=bool(partition_by), fmt=fmt,
+             schema=df.schema, partition_by=partition_by)
     return path
 
 
@@ -182,7 +184,11 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def batch_id_of(df: DataFrame) -> str:
-    """A stable id for a delivery: hash of its input files' paths, sizes and times."""
+    """A stable id for a delivery: hash of its input files' paths, sizes and times.
+
+    The same rows copied to other files are another delivery; pass an id of
+    your own where deliveries may be copied again.
+    """
     import hashlib
 
     spark = df.sparkSession
@@ -223,7 +229,8 @@ def append_batch(df: DataFrame, name: str, partition_by: list[str], batch_id: st
         dest = _path(spark, f"{root}/{folder}/{batch_id}-{fname}")
         if not fs.exists(dest):
             fs.mkdirs(dest.getParent())
-            fs.rename(src, dest)
+            if not fs.rename(src, dest):
+                raise OSError(f"could not move {src} to {dest}; run the append again")
     _touch(spark, done)
     if made_here:
         remove_own(spark, staging)
@@ -231,14 +238,14 @@ def append_batch(df: DataFrame, name: str, partition_by: list[str], batch_id: st
     return True
 
 
-def _stage(spark: SparkSession, root: str, batch_id: str, write) -> tuple[str, bool]:
+def _stage(spark: SparkSession, root: str, batch_id: str, write, mark: str = "staged") -> tuple[str, bool]:
     """The staging folder of a batch: the recorded one, or a new one written now.
 
     Each attempt writes a fresh folder and records its path in the batch's
-    ``.staged`` marker only once the write is complete; a rerun reuses the
+    marker only once the write is complete; a rerun reuses the
     recorded folder.  Returns the folder and whether this call made it.
     """
-    marker = f"{root}/_batches/{batch_id}.staged"
+    marker = f"{root}/_batches/{batch_id}.{mark}"
     if exists(spark, marker):
         return read_text(spark, marker).strip(), False
     staging = f"{root}/_staging/{batch_id}-{uuid.uuid4().hex[:12]}"
@@ -290,39 +297,54 @@ def remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def replace_partitions(spark: SparkSession, name: str, build, partition_col,
-                       batch_id: str, record: bool = True) -> bool:
+def _overwrite(spark: SparkSession, name: str, staging: str, parts: list[str]) -> None:
+    """Copy a staged result over the partitions it holds; repeating this changes nothing."""
+    (spark.read.schema(spark.table(name).schema).parquet(staging).write.mode("overwrite")
+          .option("partitionOverwriteMode", "dynamic")
+          .partitionBy(*parts).parquet(location(spark, name).rstrip("/")))
+
+
+def finish_replacements(spark: SparkSession, name: str, parts: list[str]) -> None:
+    """Complete replacements that stopped after their result was staged.
+
+    Every replacement does this before it reads the table, so at most one is
+    ever pending and its staged result still fits the table.
+    """
+    root = location(spark, name).rstrip("/")
+    fs, folder = _fs(spark, f"{root}/_batches")
+    if not fs.exists(folder):
+        return
+    for marker in fs.globStatus(_path(spark, f"{root}/_batches/*.replacing")):
+        batch = marker.getPath().getName().removesuffix(".replacing")
+        applied = f"{root}/_batches/{batch}.applied"
+        if not exists(spark, applied):
+            _overwrite(spark, name, read_text(spark, marker.getPath().toString()).strip(), parts)
+            _touch(spark, applied)
+    refresh(spark, name)
+
+
+def replace_partitions(spark: SparkSession, name: str, build, partition_col, batch_id: str) -> bool:
     """Replace only the partitions a delivery touches, once.
 
-    ``build()`` returns the new content of every touched partition,
-    computed from the table's current state.  It is written in full to a
-    staging folder (marker ``.staged``), then copied over the touched
-    partitions with dynamic partition overwrite (marker ``.applied``).  A
-    rerun after a stop repeats only what is missing: the overwrite from an
-    already staged result is idempotent, and untouched partitions are never
-    rewritten.  With ``record=False`` no markers are kept; use it only when
-    ``build()`` replaces rows by key with complete values, so repeating it
-    is harmless.  Returns False when the batch had already been applied.
+    ``build()`` returns the new content of every touched partition, computed
+    from the table's current state.  It is written in full to a staging
+    folder (marker ``.replacing``), then copied over the touched partitions
+    (marker ``.applied``).  A replacement that stopped in between is completed
+    by the next one on the table, whichever delivery that is, before it reads
+    the table.  Returns False when the batch had already been applied.  One
+    writer at a time may change a table.
     """
     parts = [partition_col] if isinstance(partition_col, str) else list(partition_col)
     root = location(spark, name).rstrip("/")
+    finish_replacements(spark, name, parts)
     applied = f"{root}/_batches/{batch_id}.applied"
-    if record and exists(spark, applied):
+    if exists(spark, applied):
         return False
-
-    def write(path):
-        build().write.mode("errorifexists").partitionBy(*parts).parquet(path)
-
-    if record:
-        staging, made_here = _stage(spark, root, batch_id, write)
-    else:
-        staging, made_here = f"{root}/_staging/{batch_id}-{uuid.uuid4().hex[:12]}", True
-        write(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
-          .option("partitionOverwriteMode", "dynamic")
-          .partitionBy(*parts).parquet(root))
-    if record:
-        _touch(spark, applied)
+    staging, made_here = _stage(
+        spark, root, batch_id,
+        lambda path: build().write.mode("errorifexists").partitionBy(*parts).parquet(path), "replacing")
+    _overwrite(spark, name, staging, parts)
+    _touch(spark, applied)
     if made_here:
         remove_own(spark, staging)
     refresh(spark, name)

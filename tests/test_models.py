@@ -10,35 +10,40 @@ from slotpack.plans import trips
 from slotpack.spec import TAXI
 
 
-def test_forecast_beats_naive_on_a_held_out_month(spark, sf001):
-    cal = trips.calendar_days(spark, sf001).cache()
-    last = forecast.base_months(cal, TAXI, "trip_count")
-    held = cal.join(last, "vendorID").where(F.col("activity_month") == F.col("_last")).drop("_last")
-    history = cal.join(last, "vendorID").where(F.col("activity_month") < F.col("_last")).drop("_last")
-    pred = forecast.weekday_forecast(history, TAXI, "trip_count").select(
-        F.col("vendorID").alias("v"), F.col("forecast_date").alias("d"), "forecast_trip_count")
-    j = (pred.join(held, (F.col("v") == F.col("vendorID")) & (F.col("d") == F.col("trip_date")))
-             .select("vendorID", "trip_count", "forecast_trip_count").toPandas())
-    assert len(j) > 0
-    # Every forecast day of the held-out month is present and on the right weekday.
-    mae_model = (j.forecast_trip_count - j.trip_count).abs().mean()
-    means = history.groupBy("vendorID").agg(F.avg("trip_count").alias("m")).toPandas()
-    j = j.merge(means, on="vendorID")
-    mae_mean = (j.m - j.trip_count).abs().mean()
-    mae_zero = j.trip_count.abs().mean()
-    assert mae_model < mae_zero
-    assert mae_model <= 1.25 * mae_mean
-    cal.unpersist()
-
-
-def test_forecast_covers_every_day_of_the_next_month(spark, sf001):
+def test_forecast_beats_simpler_guesses_on_a_held_out_month(spark, sf001):
+    days = trips.calendar_days(spark, sf001).select("vendorID", "trip_date", "trip_count").toPandas()
+    days["trip_date"] = days.trip_date.astype("datetime64[s]")
+    got = trips.daily_trip_forecast(spark, sf001, first_day="2020-12-01").toPandas()
+    got["trip_date"] = got.trip_date.astype("datetime64[s]")
+    j = got.merge(days, on=["vendorID", "trip_date"])
+    assert len(j) >= 31
+    past = days[(days.trip_date >= "2019-01-01") & (days.trip_date < "2020-12-01")]
+    mean = j.vendorID.map(past.groupby("vendorID").trip_count.mean())
+    error = (j.forecast_trips - j.trip_count).abs().mean()
+    assert error < j.trip_count.mean()
+    assert error <= 1.25 * (mean - j.trip_count).abs().mean()
+
+
+def test_forecast_has_every_day_for_every_vendor_with_history(spark, sf001):
     rows = trips.daily_trip_forecast(spark, sf001).toPandas()
-    for _, g in rows.groupby(rows.vendorID.fillna(-1)):
-        month = g.forecast_month.iloc[0]
-        assert (g.forecast_month == month).all()
-        assert len(g) == len(set(g.forecast_date))
-        assert all(d.month == month.month for d in g.forecast_date)
-        assert len(g) in (28, 29, 30, 31)
+    vendors = trips.calendar_days(spark, sf001).where(
+        "trip_date BETWEEN '2019-01-01' AND '2020-12-31'").select("vendorID").distinct().count()
+    assert len(rows) == 31 * vendors and (rows.forecast_trips >= 0).all()
+
+
+def test_constant_history_is_forecast_at_that_level(spark):
+    days = spark.sql("SELECT 1 vendorID, d trip_date, 7L trip_count FROM "
+                     "(SELECT explode(sequence(date'2020-03-01', date'2020-04-30')) d) "
+                     "UNION ALL SELECT 1, date'2088-01-01', 900L")
+    got = forecast.weekday_forecast(days, TAXI, "trip_count", "2021-01-01", "2019-01-01")
+    assert {r["forecast"] for r in got.collect()} == {7.0} and got.count() == 31
+
+
+def test_sampled_estimates_keep_every_group(spark, sf001):
+    sampled = trips.sampled_monthly_trip_estimate(spark, sf001, fraction=0.001)
+    packed = trips.monthly_totals(spark, sf001)
+    assert sampled.count() == packed.count()
+    assert sampled.where("est_trips_stderr <= 0").count() == 0
 
 
 def test_robust_scores_match_brute_force(spark, odd):
