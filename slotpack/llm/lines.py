@@ -24,11 +24,15 @@ def normalised(text: Column) -> Column:
     return F.lower(F.regexp_replace(text, r"[0-9]+", "0"))
 
 
-def _lines(text: Column) -> Column:
-    """One ``(hash, words)`` entry for each line; the hash is NULL for a line without words."""
-    return F.transform(F.split(normalised(text), "\n"), lambda x: F.struct(
-        F.when(F.btrim(x, F.lit(SPACES)) != "", F.xxhash64(F.btrim(x, F.lit(SPACES)))).alias("hash"),
-        F.regexp_count(x, F.lit(WORD)).alias("words")))
+def _line_hashes(text: Column) -> Column:
+    """A hash of each normalised line; NULL for a line without words."""
+    trimmed = F.transform(F.split(normalised(text), "\n"), lambda x: F.btrim(x, F.lit(SPACES)))
+    return F.transform(trimmed, lambda x: F.when(x != "", F.xxhash64(x)))
+
+
+def _line_words(text: Column) -> Column:
+    """The number of words in each line."""
+    return F.transform(F.split(text, "\n"), lambda x: F.regexp_count(x, F.lit(WORD)))
 
 
 def _keyed(docs: DataFrame, host: Column, id_col: str, text: str) -> DataFrame:
@@ -41,13 +45,13 @@ def _keyed(docs: DataFrame, host: Column, id_col: str, text: str) -> DataFrame:
 def shared_lines(rows: DataFrame, is_frequent: Column) -> DataFrame:
     """``(_key, _shared)``: the hashes of a document's lines that are frequent on its host.
 
-    ``rows`` has ``_host``, ``_text``, ``_key`` and ``_lines``.  ``is_frequent`` is
+    ``rows`` has ``_host``, ``_text``, ``_key`` and ``_hashes``.  ``is_frequent`` is
     a condition on ``_carriers`` (distinct texts of the host with the line) and
     ``_texts`` (distinct texts of the host).  A document counts once however
     often it is copied.  Documents without frequent lines have no row.
     """
-    hashes = F.filter(F.transform("_lines", lambda x: x["hash"]), lambda h: h.isNotNull())
-    lines = rows.select("_host", "_text", "_key", F.explode(F.array_distinct(hashes)).alias("_line"))
+    lines = rows.select("_host", "_text", "_key",
+                        F.explode(F.array_distinct(F.array_compact("_hashes"))).alias("_line"))
     hosts = rows.groupBy("_host").agg(F.count_distinct("_text").alias("_texts"))
     frequent = (lines.groupBy("_host", "_line").agg(F.count_distinct("_text").alias("_carriers"))
                 .where("_carriers > 1").join(hosts, "_host").where(is_frequent)
@@ -57,14 +61,13 @@ def shared_lines(rows: DataFrame, is_frequent: Column) -> DataFrame:
             .groupBy("_key").agg(F.collect_set("_line").alias("_shared")))
 
 
-def _is_shared(line: Column) -> Column:
-    return F.coalesce(F.array_contains("_shared", line["hash"]), F.lit(False))
+def _is_shared(line_hash: Column) -> Column:
+    return F.coalesce(F.array_contains("_shared", line_hash), F.lit(False))
 
 
-def _without_shared(text: Column) -> Column:
+def _without_shared(text: Column, hashes: Column) -> Column:
     """The text without the lines whose hash is in ``_shared``."""
-    pairs = F.arrays_zip(F.split(text, "\n").alias("line"), _lines(text).alias("info"))
-    left = F.transform(F.filter(pairs, lambda x: ~_is_shared(x["info"])), lambda x: x["line"])
+    left = F.array_compact(F.zip_with(F.split(text, "\n"), hashes, lambda x, h: F.when(~_is_shared(h), x)))
     return F.when(F.col("_shared").isNull(), text).otherwise(F.array_join(left, "\n"))
 
 
@@ -122,11 +125,12 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", host: str = "source",
     rewrite the texts.
     """
     rows = stored(_keyed(docs, F.col(host), id_col, text).select(
-        id_col, "_host", "_text", "_key", _lines(text_of(text)).alias("_lines"),
-        text_quality(text_of(text)).alias("_quality")), "line-hashes")
+        id_col, "_host", "_text", "_key", _line_hashes(text_of(text)).alias("_hashes"),
+        _line_words(text_of(text)).alias("_words"), text_quality(text_of(text)).alias("_quality")), "line-hashes")
     shared = shared_lines(rows, F.col("_carriers") > F.greatest(
         F.lit(min_documents), F.col("_texts") * max_share))
-    left = F.aggregate("_lines", F.lit(0), lambda n, x: n + F.when(_is_shared(x), 0).otherwise(x["words"]))
+    left = F.aggregate(F.zip_with("_hashes", "_words", lambda h, n: F.when(_is_shared(h), 0).otherwise(n)),
+                       F.lit(0), lambda total, n: total + n)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (rows.join(shared, "_key", "left")
             .select(id_col, "_key", "_shared", "_quality.*", left.cast("long").alias("words_left"))
@@ -143,7 +147,7 @@ def remove_frequent_lines(docs: DataFrame, verdicts: DataFrame, id_col: str = "d
     """
     kept = verdicts.where("kept").select("_key", "_shared").dropDuplicates(["_key"])
     return (_keyed(docs, F.col(host), id_col, text).join(kept, "_key")
-            .withColumn(text, _without_shared(F.col(text))).select(*docs.columns))
+            .withColumn(text, _without_shared(F.col(text), _line_hashes(F.col(text)))).select(*docs.columns))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,7 +164,8 @@ BLOCK_TAGS = "address|article|aside|br|dd|div|dt|footer|h[1-6]|header|hr|li|main
 def page_lines(html: Column) -> Column:
     """The visible text of a page, one line for each block element."""
     shown = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->", "")
-    broken = F.regexp_replace(F.regexp_replace(shown, r"\s+", " "), rf"(?i)</?(?:{BLOCK_TAGS})\b[^>]*>", "\n")
+    spaced = F.regexp_replace(shown, r"\s+", " ")
+    broken = F.regexp_replace(spaced, rf"(?i)</?(?:{BLOCK_TAGS})\b[^>]*>", "\n")
     plain = F.regexp_replace(broken, r"<[^>]*>", "")
     return F.btrim(F.regexp_replace(plain, r" *\n[ \n]*", "\n"), F.lit(SPACES))
 
@@ -181,15 +186,15 @@ def drop_site_boilerplate(pages: DataFrame, host: Column, id_col: str = "page_id
     have no lines.  Pages without a host form one site.  Input columns named
     like the new ones are replaced.  An empty table gives an empty result.
     """
-    keyed = _keyed(pages, host, id_col, text)
-    rows = stored(keyed.select("_host", "_text", "_key", _lines(text_of(text)).alias("_lines")), "line-hashes")
+    whole = pages.withColumn("_row", F.struct(*pages.columns))
+    rows = stored(_keyed(whole, host, id_col, text).select(
+        "_row", "_host", "_text", "_key", _line_hashes(text_of(text)).alias("_hashes")), "page-lines")
     shared = shared_lines(rows, (F.col("_carriers") >= min_pages) & (
         F.col("_carriers") > F.col("_texts") * max_ratio))
-    worded = F.filter("_info", lambda x: x["hash"].isNotNull())
-    kept = [c for c in pages.columns if c.lower() not in ("clean_text", "n_lines", "n_dropped")]
-    return (keyed.withColumn("_info", _lines(text_of(text))).join(shared, "_key", "left")
-            .select(*kept, _without_shared(F.col(text)).alias("clean_text"), F.size(worded).alias("n_lines"),
-                    F.size(F.filter("_info", _is_shared)).alias("n_dropped")))
+    kept = [F.col("_row")[c].alias(c) for c in pages.columns if c.lower() not in ("clean_text", "n_lines", "n_dropped")]
+    return rows.join(shared, "_key", "left").select(
+        *kept, _without_shared(F.col("_row")[text], F.col("_hashes")).alias("clean_text"),
+        F.size(F.array_compact("_hashes")).alias("n_lines"), F.size(F.filter("_hashes", _is_shared)).alias("n_dropped"))
 
 
 def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
