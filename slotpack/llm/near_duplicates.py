@@ -187,7 +187,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
                   "component", F.least("own", "other"), F.greatest("own", "other")).alias("group"),
                   (F.col("own") > F.col("other")).cast("int").alias("side")))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
-    members = placed.join(texts, "id").select("group", "side", "id", "text")
+    # The member list grows with the documents, so it is never broadcast.
+    members = placed.hint("merge").join(texts, "id").select("group", "side", "id", "text")
     links = _confirmed(members.repartition("group").sortWithinPartitions("group"), percent)
     found = connected_components(links.union(copies))
     return (sketches.join(found, sketches["id"] == found["node"], "left")
