@@ -10,6 +10,9 @@ moves to it; appends and merges are idempotent per delivery.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,7 +91,8 @@ def table_layout(spark: SparkSession, name: str) -> tuple[list[str], int | None]
     return ["activity_month", KEY_BUCKET], int(rows[0]["value"])
 
 
-def _set_buckets(spark: SparkSession, name: str, buckets: int | None) -> None:
+def set_buckets(spark: SparkSession, name: str, buckets: int | None) -> None:
+    """Record a table's number of key buckets, which merges read back."""
     if buckets:
         spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('slotpack.key_buckets' = '{int(buckets)}')")
 
@@ -97,7 +101,7 @@ def publish_daily(raw: DataFrame, name: str = DAILY, key_buckets: int | None = N
     """Store the daily fact partitioned by month (and key bucket when ``key_buckets`` is set)."""
     df = with_key_bucket(daily_fact(raw, TAXI), key_buckets)
     catalog.publish(df, name, partition_by=layout(key_buckets), rebalance=True)
-    _set_buckets(raw.sparkSession, name, key_buckets)
+    set_buckets(raw.sparkSession, name, key_buckets)
     return read_daily(raw.sparkSession, name)
 
 
@@ -105,7 +109,7 @@ def publish_compact(raw: DataFrame, name: str = COMPACT, key_buckets: int | None
     """Store the packed fact partitioned by month (and key bucket when ``key_buckets`` is set)."""
     df = with_key_bucket(pack(raw, TAXI), key_buckets)
     catalog.publish(df, name, partition_by=layout(key_buckets), rebalance=True)
-    _set_buckets(raw.sparkSession, name, key_buckets)
+    set_buckets(raw.sparkSession, name, key_buckets)
     return read_compact(raw.sparkSession, name)
 
 
@@ -292,29 +296,40 @@ def append_late_trips_raw(spark, root):
     return read_raw(spark)
 
 
-def _combine_daily(old: DataFrame, new: DataFrame, extra: list[str]) -> DataFrame:
-    """Add two daily facts row by row; a sum is NULL only when both sides are."""
-    keys = ["vendorID", "activity_month", "trip_date", *extra]
-    both = old.unionByName(new)
-    return both.groupBy(*keys).agg(*[F.sum(m.daily).cast(m.dtype).alias(m.daily)
-                                     for m in TAXI.measures])
+def add_totals(delta: DataFrame, name: str, sums: list[str], parts: list[str], batch_id: str) -> bool:
+    """Add counts and sums to a stored table, once per batch id.
+
+    Rows that agree in all other columns become one row; a sum is NULL only
+    when both sides are.  Only the partitions that ``delta`` touches are
+    rewritten.
+    """
+    spark = delta.sparkSession
+    keys = [c for c in delta.columns if c not in sums]
+    delta = delta.persist()
+
+    def build():
+        touched = spark.table(name).select(*delta.columns).where(catalog.touched_partitions(delta, parts))
+        return touched.unionByName(delta).groupBy(*keys).agg(
+            *[F.sum(c).cast(delta.schema[c].dataType).alias(c) for c in sums])
+
+    try:
+        return catalog.replace_partitions(spark, name, build, parts, batch_id)
+    finally:
+        delta.unpersist()
+
+
+def add_trips_daily(trips: DataFrame, name: str, batch_id: str) -> bool:
+    """Add trips to the stored daily fact, once per batch id."""
+    parts, buckets = table_layout(trips.sparkSession, name)
+    delta = with_key_bucket(daily_fact(trips, TAXI), buckets)
+    return add_totals(delta, name, [m.daily for m in TAXI.measures], parts, batch_id)
 
 
 def merge_daily(spark: SparkSession, source: str, name: str = DAILY,
                 batch_id: str | None = None) -> bool:
     """Merge a late delivery into the stored daily fact, rewriting touched partitions only."""
     batch = read_trips(spark, source)
-    bid = batch_id or catalog.batch_id_of(batch)
-    parts, buckets = table_layout(spark, name)
-    extra = parts[1:]
-
-    def build():
-        delta = with_key_bucket(daily_fact(batch, TAXI), buckets)
-        touched = (spark.table(name).select(*DAILY_COLUMNS, *extra)
-                        .where(catalog.touched_partitions(delta, parts)))
-        return _combine_daily(touched, delta, extra)
-
-    return catalog.replace_partitions(spark, name, build, parts, bid)
+    return add_trips_daily(batch, name, batch_id or catalog.batch_id_of(batch))
 
 
 def late_batch_merge_daily(spark, root):
@@ -325,37 +340,43 @@ def late_batch_merge_daily(spark, root):
     return read_daily(spark)
 
 
-def merge_compact(spark: SparkSession, source: str, name: str = COMPACT,
-                  batch_id: str | None = None) -> bool:
-    """Merge a late delivery into the stored packed fact.
+def add_trips_compact(trips: DataFrame, name: str, batch_id: str) -> bool:
+    """Add trips to the stored packed fact, once per batch id.
 
     Only touched partitions (months, or months and key buckets) are
     rewritten; in them, the touched entity-months are re-packed from the
-    stored slots plus the delivery's slots, and the other rows are carried
+    stored slots plus the new trips' slots, and the other rows are carried
     over as stored.
     """
-    batch = read_trips(spark, source)
-    bid = batch_id or catalog.batch_id_of(batch)
-    keys = ["vendorID", "activity_month"]
+    spark = trips.sparkSession
+    keys = [*TAXI.keys, TAXI.month_col]
     parts, buckets = table_layout(spark, name)
     extra = parts[1:]
+    delta = with_key_bucket(pack(trips, TAXI), buckets).persist()
 
     def build():
-        delta_rows = with_key_bucket(pack(batch, TAXI), buckets)
         current = (spark.table(name).select(*compact_columns(TAXI), *extra)
-                        .where(catalog.touched_partitions(delta_rows, parts)))
-        touched_keys = delta_rows.select(*keys)
-        cond = (current["vendorID"].eqNullSafe(touched_keys["vendorID"]) &
-                (current["activity_month"] == touched_keys["activity_month"]))
-        untouched = current.join(touched_keys, cond, "left_anti")
-        hit = current.join(touched_keys, cond, "left_semi")
-        slots = (unpack_slots(hit, TAXI)
-                 .unionByName(unpack_slots(delta_rows.drop(*extra), TAXI)))
+                        .where(catalog.touched_partitions(delta, parts)))
+        changed = delta.select(*keys)
+        same = reduce(and_, [current[k].eqNullSafe(changed[k]) for k in keys])
+        slots = (unpack_slots(current.join(changed, same, "left_semi"), TAXI)
+                 .unionByName(unpack_slots(delta, TAXI)))
         summary = (slots.groupBy(*keys, TAXI.slot_col)
                         .agg(*[F.sum(m.array).cast(m.dtype).alias(m.daily) for m in TAXI.measures]))
-        return untouched.unionByName(with_key_bucket(pack_summary(summary, TAXI), buckets))
+        return (current.join(changed, same, "left_anti")
+                .unionByName(with_key_bucket(pack_summary(summary, TAXI), buckets)))
+
+    try:
+        return catalog.replace_partitions(spark, name, build, parts, batch_id)
+    finally:
+        delta.unpersist()
+
 
-    return catalog.replace_partitions(spark, name, build, parts, bid)
+def merge_compact(spark: SparkSession, source: str, name: str = COMPACT,
+                  batch_id: str | None = None) -> bool:
+    """Merge a late delivery into the stored packed fact, rewriting touched partitions only."""
+    batch = read_trips(spark, source)
+    return add_trips_compact(batch, name, batch_id or catalog.batch_id_of(batch))
 
 
 def late_batch_merge_compact(spark, root):

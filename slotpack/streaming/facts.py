@@ -1,43 +1,44 @@
 """Continuously maintained daily and packed facts.
 
-Design: a Structured Streaming aggregation keyed at the finest grain the
-table needs (entity and day) runs in ``update`` mode, so its state store
-holds every key's running totals and each micro-batch emits the keys it
-changed with their full current values.  ``foreachBatch`` upserts those
-into the stored table, rewriting only the month partitions they touch.
-Because the emitted values are totals, not increments, replaying a
-micro-batch after a failure writes the same result again; progress and
-state live in a checkpoint folder, so a restart resumes where it stopped.
-No watermark drops late rows: a row for a closed day or month updates it.
+Each micro-batch is aggregated like any other delivery, and its counts and
+sums are added to the stored table in ``foreachBatch``.  The stream itself
+keeps no state, so its memory does not grow with the table, and no row is
+dropped as late.  A micro-batch is known by its table's generation and its
+number: replaying one after a failure changes nothing, and one that stopped
+while its partitions were being written is completed before the next.
+Progress lives in a checkpoint folder, so a restart resumes where it stopped.
 """
 
 from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slotpack.functions.calendar import event_date, month_start
-from slotpack.operators.daily import daily_fact, daily_summary
-from slotpack.operators.pack import compact_columns, pack_summary, unpack_slots
+from slotpack.operators.daily import daily_fact
+from slotpack.operators.pack import pack
+from slotpack.plans import batch
 from slotpack.sources import catalog
-from slotpack.sources.files import DEVICE_READING_SCHEMA, RAW_TRIP_SCHEMA
+from slotpack.sources.files import DEVICE_READING_SCHEMA, RAW_TRIP_SCHEMA, table_path
 from slotpack.spec import TAXI
 
 
 def _stream_home(spark: SparkSession, name: str, source: str, schema: T.StructType,
-                 partition_col) -> str:
+                 parts: list[str]) -> str:
     """Create (once) and register the table for one (table, source) pair; return its checkpoint.
 
     The table lives in a generation folder named by the ``_current``
     pointer, and the checkpoint folder is named after that generation, so
     a table rebuilt from nothing never resumes from an earlier table's
-    progress.
+    progress.  A table that no stream made is never displaced.
     """
-    parts = [partition_col] if isinstance(partition_col, str) else list(partition_col)
+    if spark.catalog.tableExists(name) and "/stream-" not in catalog.location(spark, name):
+        raise ValueError(f"table {name} was not made by a stream; give the stream's table another name")
     tag = hashlib.sha256(
         f"{catalog.warehouse_root(spark)}|{name}|{source}|{','.join(parts)}".encode()).hexdigest()[:16]
     base = f"{catalog.warehouse_root(spark)}/{name}/stream-{tag}"
@@ -53,201 +54,97 @@ def _stream_home(spark: SparkSession, name: str, source: str, schema: T.StructTy
     return f"{catalog.stream_checkpoint_root(spark)}/streams/{name}-{tag}-{generation}"
 
 
-def _read_stream(spark: SparkSession, source: str, schema: T.StructType) -> DataFrame:
+def _read_stream(spark: SparkSession, source: str, schema: T.StructType,
+                 files_per_batch: int | None) -> DataFrame:
     """A file stream over one file or a folder of files."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if catalog.is_file(spark, source):
         folder, _, leaf = source.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", leaf).parquet(folder)
     return reader.parquet(source)
 
 
-def _upsert(spark: SparkSession, name: str, updates: DataFrame, keys: list[str],
-            columns: list[str], partition_col) -> None:
-    """Replace rows by key in the touched partitions of a stored table."""
-    staged = updates.select(*columns).checkpoint(eager=True)
+def _run(stream: DataFrame, name: str, checkpoint: str, add: Callable[[DataFrame, str, str], bool]) -> None:
+    """Add every new micro-batch to table ``name`` by ``add(rows, name, batch_id)``."""
+    generation = checkpoint.rsplit("-", 1)[1]
 
-    def build():
-        current = (spark.table(name).select(*columns)
-                        .where(catalog.touched_partitions(staged, partition_col)))
-        cond = None
-        for k in keys:
-            c = current[k].eqNullSafe(staged[k])
-            cond = c if cond is None else cond & c
-        return current.join(staged, cond, "left_anti").unionByName(staged)
+    def sink(rows: DataFrame, number: int) -> None:
+        add(rows, name, f"{generation}-{number}")
 
-    catalog.replace_partitions(spark, name, build, partition_col, f"stream-{uuid.uuid4().hex}")
-
-
-def _run(query) -> None:
+    query = (stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+                   .trigger(availableNow=True).start())
     query.awaitTermination()
-    if query.exception():
-        raise query.exception()
+    catalog.refresh(stream.sparkSession, name)
 
 
-def stream_daily_fact(spark: SparkSession, source: str, name: str = "fact_vendor_daily_activity",
-                      key_buckets: int | None = None) -> DataFrame:
-    """Keep the daily vendor fact current from a stream of trip files.
+def stream_daily_fact(spark: SparkSession, source: str, name: str = "streamed_vendor_daily_activity",
+                      key_buckets: int | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Keep a daily vendor fact current from a stream of trip files.
 
     With ``key_buckets`` the table is also partitioned by a hash bucket of
     the vendor, so each micro-batch rewrites only the touched (month,
-    bucket) partitions.
+    bucket) partitions.  ``files_per_batch`` limits a micro-batch; by default
+    it takes all files that are there.
     """
-    from slotpack.plans.batch import DAILY_COLUMNS, layout, with_key_bucket
+    empty = batch.with_key_bucket(daily_fact(spark.createDataFrame([], RAW_TRIP_SCHEMA), TAXI), key_buckets)
+    checkpoint = _stream_home(spark, name, source, empty.schema, batch.layout(key_buckets))
+    batch.set_buckets(spark, name, key_buckets)
+    _run(_read_stream(spark, source, RAW_TRIP_SCHEMA, files_per_batch), name, checkpoint, batch.add_trips_daily)
+    return batch.read_daily(spark, name)
 
-    agg = with_key_bucket(daily_fact(_read_stream(spark, source, RAW_TRIP_SCHEMA), TAXI), key_buckets)
-    parts = layout(key_buckets)
-    cols = [*DAILY_COLUMNS, *parts[1:]]
-    schema = T.StructType([agg.schema[c] for c in cols])
-    ckpt = _stream_home(spark, name, source, schema, parts)
 
-    def sink(batch: DataFrame, epoch: int) -> None:
-        if not batch.isEmpty():
-            _upsert(spark, name, batch, ["vendorID", "trip_date"], cols, parts)
+def stream_compact_fact(spark: SparkSession, source: str, name: str = "streamed_vendor_activity",
+                        key_buckets: int | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Keep a packed vendor-month fact current from a stream of trip files.
 
-    _run(agg.writeStream.outputMode("update").foreachBatch(sink)
-            .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
-    catalog.refresh(spark, name)
-    return spark.table(name).select(*DAILY_COLUMNS)
+    The parameters are those of ``stream_daily_fact``.
+    """
+    empty = batch.with_key_bucket(pack(spark.createDataFrame([], RAW_TRIP_SCHEMA), TAXI), key_buckets)
+    checkpoint = _stream_home(spark, name, source, empty.schema, batch.layout(key_buckets))
+    batch.set_buckets(spark, name, key_buckets)
+    _run(_read_stream(spark, source, RAW_TRIP_SCHEMA, files_per_batch), name, checkpoint, batch.add_trips_compact)
+    return batch.read_compact(spark, name)
 
 
-def stream_compact_fact(spark: SparkSession, source: str, name: str = "fact_vendor_activity",
-                        key_buckets: int | None = None) -> DataFrame:
-    """Keep the packed vendor-month fact current from a stream of trip files.
+def device_daily(readings: DataFrame, grace_hours: int = 48) -> DataFrame:
+    """Count and total of the readings per device and UTC day, without late arrivals.
 
-    State is kept per (vendor, month, slot); each micro-batch's changed
-    slots overwrite the stored slots of their vendor-months, which are then
-    re-packed.  With ``key_buckets`` only touched (month, bucket)
-    partitions are rewritten.
+    A reading counts only when its time is known and it arrives at most
+    ``grace_hours`` after the end (next UTC midnight) of its reading day.  The
+    rule looks at the row alone, so it holds whatever the batching.
     """
-    from slotpack.plans.batch import layout, with_key_bucket
-
-    keys = ["vendorID", "activity_month"]
-    parts = layout(key_buckets)
-    cols = [*compact_columns(TAXI), *parts[1:]]
-    stream = _read_stream(spark, source, RAW_TRIP_SCHEMA).where(F.col(TAXI.time_col).isNotNull())
-    agg = daily_summary(stream, TAXI)
-    empty = with_key_bucket(pack_summary(spark.createDataFrame([], T.StructType(
-        [agg.schema[c] for c in agg.columns])), TAXI), key_buckets)
-    ckpt = _stream_home(spark, name, source, empty.schema, parts)
-
-    def sink(batch: DataFrame, epoch: int) -> None:
-        if batch.isEmpty():
-            return
-        changed = batch.checkpoint(eager=True)
-
-        def build():
-            current = (spark.table(name).select(*cols)
-                            .where(catalog.touched_partitions(with_key_bucket(changed, key_buckets),
-                                                              parts)))
-            touched = changed.select(*keys).distinct()
-            cond = (current["vendorID"].eqNullSafe(touched["vendorID"]) &
-                    (current["activity_month"] == touched["activity_month"]))
-            untouched = current.join(touched, cond, "left_anti")
-            stored = unpack_slots(current.join(touched, cond, "left_semi"), TAXI).select(
-                *keys, TAXI.slot_col,
-                *[F.col(m.array).alias(m.daily) for m in TAXI.measures])
-            slot_cond = (stored["vendorID"].eqNullSafe(changed["vendorID"]) &
-                         (stored["activity_month"] == changed["activity_month"]) &
-                         (stored[TAXI.slot_col] == changed[TAXI.slot_col]))
-            kept = stored.join(changed, slot_cond, "left_anti")
-            merged = kept.unionByName(changed.select(*kept.columns))
-            repacked = with_key_bucket(pack_summary(merged, TAXI), key_buckets)
-            return untouched.unionByName(repacked.select(*cols))
-
-        catalog.replace_partitions(spark, name, build, parts,
-                                   f"stream-{uuid.uuid4().hex}")
-
-    _run(agg.writeStream.outputMode("update").foreachBatch(sink)
-            .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
-    catalog.refresh(spark, name)
-    return spark.table(name).select(*compact_columns(TAXI))
-
-
-# The device table's columns; it is stored partitioned by the reading's month.
-DEVICE_DAILY_COLUMNS = ["device_id", "reading_date", "reading_count", "total_reading"]
+    day = event_date("reading_ts", utc=True)
+    deadline = (F.unix_date(day).cast("bigint") + 1) * 86_400_000_000 + grace_hours * 3_600_000_000
+    return (readings.where(F.col("reading_ts").isNotNull() & (F.unix_micros("received_ts") <= deadline))
+            .groupBy("device_id", day.alias("reading_date"), month_start(day).alias("activity_month"))
+            .agg(F.count(F.lit(1)).alias("reading_count"), F.sum("reading").alias("total_reading")))
 
 
 def stream_device_daily(spark: SparkSession, source: str, name: str = "device_daily",
-                        grace_hours: int = 48, disorder: str = "1 hour") -> DataFrame:
-    """Per-device UTC daily totals from the message stream, with bounded state.
+                        grace_hours: int = 48, files_per_batch: int | None = None) -> DataFrame:
+    """Keep ``device_daily`` totals current from the message stream; files may arrive in any order."""
+    def add(rows: DataFrame, table: str, batch_id: str) -> bool:
+        return batch.add_totals(device_daily(rows, grace_hours), table, ["reading_count", "total_reading"],
+                                ["activity_month"], batch_id)
 
-    A reading counts only when its time is known and it arrives at most
-    ``grace_hours`` after the end (next UTC midnight) of its reading day;
-    the rule depends on the row alone, so it holds whatever the batching.
-    Once arrival times pass a day's deadline no reading can change that
-    device-day any more, so its state is dropped: running totals live in
-    ``applyInPandasWithState`` keyed by (device, day) with an event-time
-    timeout at the deadline, and a watermark on the arrival time (which
-    allows ``disorder`` of out-of-order arrival) drives the timeouts.  Each
-    update emits the key's complete totals, which are upserted.
-    """
-    import pandas as pd
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    schema = DEVICE_READING_SCHEMA
-    day = event_date("reading_ts", utc=True)
-    deadline_us = ((F.unix_date(day).cast("bigint") + 1) * F.lit(86_400_000_000)
-                   + F.lit(grace_hours * 3_600_000_000))
-    s = (_read_stream(spark, source, schema)
-         .where(F.col("reading_ts").isNotNull() & (F.unix_micros("received_ts") <= deadline_us))
-         .select("device_id", day.alias("reading_date"), "received_ts", "reading",
-                 (deadline_us / F.lit(1000)).cast("bigint").alias("deadline_ms"))
-         .withWatermark("received_ts", disorder))
-    out_schema = T.StructType([
-        T.StructField("device_id", T.LongType()), T.StructField("reading_date", T.DateType()),
-        T.StructField("reading_count", T.LongType()), T.StructField("total_reading", T.DoubleType())])
-    state_schema = T.StructType([
-        T.StructField("n", T.LongType()), T.StructField("total", T.DoubleType()),
-        T.StructField("seen", T.BooleanType()), T.StructField("deadline_ms", T.LongType())])
-
-    def accumulate(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        n, total, seen, deadline = state.get if state.exists else (0, 0.0, False, None)
-        for pdf in batches:
-            n += len(pdf)
-            values = pdf["reading"].dropna()
-            total += float(values.sum())
-            seen = seen or len(values) > 0
-            deadline = int(pdf["deadline_ms"].iloc[0])
-        state.update((n, total, seen, deadline))
-        state.setTimeoutTimestamp(deadline)
-        yield pd.DataFrame({"device_id": [key[0]], "reading_date": [key[1]],
-                            "reading_count": [n], "total_reading": [total if seen else None]})
-
-    agg = (s.groupBy("device_id", "reading_date")
-            .applyInPandasWithState(accumulate, out_schema, state_schema, "update",
-                                    GroupStateTimeout.EventTimeTimeout)
-            .withColumn("activity_month", month_start("reading_date")))
-    cols = [*DEVICE_DAILY_COLUMNS, "activity_month"]
-    ckpt = _stream_home(spark, name, source, T.StructType([agg.schema[c] for c in cols]),
-                        "activity_month")
-
-    def sink(batch: DataFrame, epoch: int) -> None:
-        if not batch.isEmpty():
-            _upsert(spark, name, batch, ["device_id", "reading_date"], cols, "activity_month")
-
-    _run(agg.writeStream.outputMode("update").foreachBatch(sink)
-            .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
-    catalog.refresh(spark, name)
-    return spark.table(name).select(*DEVICE_DAILY_COLUMNS)
+    empty = device_daily(spark.createDataFrame([], DEVICE_READING_SCHEMA))
+    checkpoint = _stream_home(spark, name, source, empty.schema, ["activity_month"])
+    _run(_read_stream(spark, source, DEVICE_READING_SCHEMA, files_per_batch), name, checkpoint, add)
+    return spark.table(name).select("device_id", "reading_date", "reading_count", "total_reading")
 
 
 def streaming_daily_fact(spark, root):
     """The daily vendor fact maintained from a stream of the trip file."""
-    from slotpack.sources.files import table_path
     return stream_daily_fact(spark, table_path(root, "taxi_trips"))
 
 
 def streaming_compact_fact(spark, root):
     """The packed vendor-month fact maintained from a stream of the trip file."""
-    from slotpack.sources.files import table_path
     return stream_compact_fact(spark, table_path(root, "taxi_trips"))
 
 
 def streaming_device_daily(spark, root):
     """Device daily totals from the message stream, late arrivals dropped."""
-    from slotpack.sources.files import table_path
     return stream_device_daily(spark, table_path(root, "device_readings"))

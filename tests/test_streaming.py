@@ -2,6 +2,7 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import rows_equal
 from slotpack.operators.daily import daily_fact
@@ -70,7 +71,7 @@ def test_stream_resumes_in_a_new_session(spark, sf001, tmp_path):
     local = root.replace("file:", "")
 
     def commits():
-        return sorted(glob.glob(f"{local}/streams/fact_vendor_daily_activity-*/commits/*"))
+        return sorted(glob.glob(f"{local}/streams/streamed_vendor_daily_activity-*/commits/*"))
 
     before = commits()
     assert before
@@ -88,3 +89,31 @@ def test_bucketed_streams_equal_batch(spark, odd):
     packed = facts.stream_compact_fact(spark, table_path(odd, "taxi_trips"), "bucketed_stream_compact",
                                        key_buckets=4)
     rows_equal([tuple(r) for r in packed.collect()], [tuple(r) for r in pack(raw, TAXI).collect()])
+
+
+def test_several_files_in_any_order_with_a_restart_equal_batch(spark, sf001, tmp_path):
+    trips = read_trips(spark, table_path(sf001, "taxi_trips"))
+    readings = spark.read.parquet(table_path(sf001, "device_readings"))
+
+    def deliver(part):
+        # Both halves cover all days, so arrival times overlap between the files.
+        trips.where(F.pmod(F.xxhash64(*trips.columns), F.lit(2)) == part).repartition(2).write.mode(
+            "append").parquet(f"{tmp_path}/trips")
+        readings.where(F.pmod(F.xxhash64(*readings.columns), F.lit(2)) == part).repartition(2).write.mode(
+            "append").parquet(f"{tmp_path}/readings")
+
+    for part in (1, 0):
+        deliver(part)
+        daily = facts.stream_daily_fact(spark, f"{tmp_path}/trips", "several_daily", files_per_batch=1)
+        packed = facts.stream_compact_fact(spark, f"{tmp_path}/trips", "several_packed")
+        devices = facts.stream_device_daily(spark, f"{tmp_path}/readings", "several_devices", files_per_batch=1)
+    rows_equal([tuple(r) for r in daily.collect()], [tuple(r) for r in daily_fact(trips, TAXI).collect()])
+    rows_equal([tuple(r) for r in packed.collect()], [tuple(r) for r in pack(trips, TAXI).collect()])
+    rows_equal([tuple(r) for r in devices.collect()],
+               [tuple(r) for r in facts.device_daily(readings).drop("activity_month").collect()])
+
+
+def test_a_stream_does_not_displace_another_table(spark, sf001):
+    spark.range(1).write.mode("overwrite").saveAsTable("someones_table")
+    with pytest.raises(ValueError, match="someones_table"):
+        facts.stream_daily_fact(spark, table_path(sf001, "taxi_trips"), "someones_table")
