@@ -8,23 +8,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotpack.functions.calendar import event_date, month_start
+from slotpack.operators.joins import join_nullsafe
 from slotpack.sources.files import RAW_TRIP_SCHEMA, check_schema
 
 
 def repeated_rows(raw: DataFrame, columns: list[str], keys: list[str], month_of: str) -> DataFrame:
     """Per entity-month: total rows, distinct rows and the repeats among them.
 
-    Rows are equal when all ``columns`` are (NULL equals NULL).  Identical
-    rows are counted with partial aggregation first, so a heavily repeated
-    row costs one shuffle record per task.
+    Rows are equal when all ``columns`` are (NULL equals NULL).  All rows are
+    counted by a hash of their columns; whole rows are compared only where a
+    hash occurs more than once.
     """
-    copies = raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    month = month_start(F.to_date(month_of)).alias("activity_month")
-    return (copies.groupBy(*keys, month)
-                  .agg(F.sum("_copies").cast("bigint").alias("total_rows"),
-                       F.count(F.lit(1)).alias("distinct_rows"))
-                  .withColumn("repeated_rows", F.col("total_rows") - F.col("distinct_rows"))
-                  .where(F.col("repeated_rows") > 0))
+    groups = [*keys, "activity_month"]
+    rows = raw.select(*columns, month_start(F.to_date(month_of)).alias("activity_month"),
+                      F.xxhash64(*columns).alias("_hash"))
+    hashes = rows.groupBy(*groups, "_hash").agg(F.count(F.lit(1)).alias("_rows"))
+    totals = hashes.groupBy(*groups).agg(F.sum("_rows").alias("total_rows"))
+    repeats = (rows.join(hashes.where("_rows > 1").select("_hash"), "_hash", "left_semi")
+               .groupBy(*columns, "activity_month").agg((F.count(F.lit(1)) - 1).alias("_repeats"))
+               .groupBy(*groups).agg(F.sum("_repeats").alias("repeated_rows")).where("repeated_rows > 0"))
+    return join_nullsafe(totals, repeats, groups).select(
+        *groups, "total_rows", (F.col("total_rows") - F.col("repeated_rows")).alias("distinct_rows"), "repeated_rows")
 
 
 def message_copies(df: DataFrame) -> DataFrame:

@@ -56,17 +56,13 @@ def shifted_compare(totals: DataFrame, spec: CompactSpec, months: int,
                     cols: dict[str, str]) -> DataFrame:
     """Attach, per entity-month, the named columns of the month ``months`` earlier.
 
-    ``cols`` maps a column to the name of its earlier-month copy.  An
-    equi-join on entity and month (NULL entity matches NULL), so the
-    earlier month must exist exactly; a gap gives NULL.
+    ``cols`` maps a column to the name of its earlier-month copy.  The
+    earlier month must exist exactly; a gap gives NULL.  ``totals`` has one
+    row per entity-month, so a window holds one entity's months.
     """
-    prev = totals.select(*[F.col(k).alias(f"_p_{k}") for k in spec.keys],
-                         F.add_months(spec.month_col, months).alias("_p_month"),
-                         *[F.col(c).alias(n) for c, n in cols.items()])
-    cond = F.col(spec.month_col) == F.col("_p_month")
-    for k in spec.keys:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_p_{k}"))
-    return totals.join(prev, cond, "left")
+    number = F.year(spec.month_col) * 12 + F.month(spec.month_col)
+    earlier = Window.partitionBy(*spec.keys).orderBy(number).rangeBetween(-months, -months)
+    return totals.select("*", *[F.first(c).over(earlier).alias(n) for c, n in cols.items()])
 
 
 def month_over_month(totals: DataFrame, spec: CompactSpec) -> DataFrame:
