@@ -1,10 +1,11 @@
 """Finding benchmark questions in documents, re-parameterised ones included.
 
-Numbers, names and units become typed placeholders.  Windows of five such
-template words are joined by hash between documents and benchmark items.  A
-document holds an item when, at one alignment, enough of the item's windows
-match and the placeholders are filled consistently: equal values in the item
-stand for equal values in the document.
+Numbers, names and units become typed placeholders; several of one kind in a
+row are one.  Windows of five such template words are joined by hash between
+documents and benchmark items.  A document holds an item when matching windows
+at neighbouring offsets cover enough of the item's words, and the placeholders
+are filled consistently: equal values in the item stand for equal values in the
+document.  Words may so be added, left out or exchanged within an item.
 
 A bitmap of fixed size with one bit for each benchmark window spares the join
 nearly all document windows.  It only ever lets too many pass.
@@ -13,18 +14,21 @@ nearly all document windows.  It only ever lets too many pass.
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotpack.llm.common import read_documents, stored
+from slotpack.llm.common import bind, read_documents, stored
 from slotpack.llm.hashing import WordNumbers, mixed, numbers_of, windows
 
 WINDOW = 5
 #: Words of a window that must be literal, so that placeholders alone never match.
 LITERAL = 2
+#: Words that may be added to or left out of an item in all: matches whose offsets differ by no more count together.
+DRIFT = 8
 #: Size of the bitmap, as a power of two: 4 M bits, whatever the benchmark's size.
 BITMAP_BITS = 22
 
@@ -46,17 +50,34 @@ class TemplateWords(WordNumbers):
         return super().number(core.lower()) & ~3 | kind
 
 
-def template_windows(text: str | None, known: TemplateWords) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, place and first placeholder value (0 for a literal word) of every usable window."""
+NO_WINDOWS = (np.zeros(0, np.int64),) * 3
+
+
+def template_windows(text: str | None, known: TemplateWords,
+                     bitmap: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, place and first placeholder value (0 for a literal word) of every usable window.
+
+    With a bitmap, only of those whose bit is set.
+    """
     words = numbers_of((text or "").encode("utf-8", "surrogatepass").split(), known)
     if len(words) < WINDOW:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return NO_WINDOWS
     kind = words & np.uint64(3)
-    plain = kind == PLAIN
+    start = np.flatnonzero(np.append(True, (kind[1:] == PLAIN) | (kind[1:] != kind[:-1])))
+    if len(start) < WINDOW:
+        return NO_WINDOWS
+    plain = kind[start] == PLAIN
     before = np.append(0, np.cumsum(plain))
     place = np.flatnonzero(before[WINDOW:] - before[:-WINDOW] >= LITERAL)
-    found = windows(np.where(plain, words, kind), WINDOW)[place]
-    return found.view(np.int64), place, np.where(plain, np.uint64(0), mixed(words))[place].view(np.int64)
+    found = windows(np.where(plain, words[start], kind[start]), WINDOW)[place]
+    if bitmap is not None:
+        likely = bitmap[_bit(found)]
+        found, place = found[likely], place[likely]
+    if not len(found):
+        return NO_WINDOWS
+    within = np.arange(len(words)) - np.repeat(start, np.diff(np.append(start, len(words))))
+    values = np.add.reduceat(mixed(words + within.astype(np.uint64)), start)
+    return found.view(np.int64), place, np.where(plain, np.uint64(0), values)[place].view(np.int64)
 
 
 def _bit(hashes: np.ndarray) -> np.ndarray:
@@ -67,12 +88,9 @@ def _windows_of(docs: DataFrame, id_col: str, text: str, bitmap=None) -> DataFra
     def run(batches):
         known = TemplateWords()
         for rows in batches:
-            parts, counts = [(np.zeros(0, np.int64),) * 3], []
+            parts, counts = [NO_WINDOWS], []
             for body in rows[text]:
-                found = template_windows(body, known)
-                if bitmap is not None:
-                    likely = bitmap.value[_bit(found[0])]
-                    found = tuple(x[likely] for x in found)
+                found = template_windows(body, known, bitmap and bitmap.value)
                 parts.append(found)
                 counts.append(len(found[0]))
             hashes, places, values = (np.concatenate(x) for x in zip(*parts))
@@ -84,11 +102,45 @@ def _windows_of(docs: DataFrame, id_col: str, text: str, bitmap=None) -> DataFra
     return rows.mapInPandas(run, f"hash long, place int, value long, key {kind}")
 
 
+def _covered(places: Column) -> Column:
+    """One for any window, and one for each further word that the windows at the places cover."""
+    return bind(F.array_sort(F.array_distinct(places)), lambda p: F.aggregate(
+        F.transform(p, lambda x, i: F.least(F.lit(WINDOW), F.coalesce(F.get(p, i + 1) - x, F.lit(WINDOW)))),
+        F.lit(1 - WINDOW), lambda total, n: total + n))
+
+
+def _fillings(matches: list) -> list[tuple[int, int]]:
+    """The placeholder values of an item with those that stand for them in the document.
+
+    A window of the item that matches at several offsets counts at the one
+    where most windows match.
+    """
+    support = Counter(m["place"] - m["item_place"] for m in matches)
+    best = {}
+    for m in matches:
+        shift = m["place"] - m["item_place"]
+        rank = support[shift], m["item_value"] == m["value"], shift, m["item_value"], m["value"]
+        best[m["item_place"]] = max(rank, best.get(m["item_place"], rank))
+    return [rank[3:] for rank in best.values() if rank[3]]
+
+
+def _consistent(min_consistent: float):
+    def run(batches):
+        for rows in batches:
+            fillings = [_fillings(m) for m in rows.pop("matches")]
+            rows["verbatim"] = [all(a == b for a, b in f) for f in fillings]
+            yield rows[[len({a for a, _ in f}) >= len(set(f)) * min_consistent for f in fillings]]
+
+    return run
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", item_col: str = "item_id",
                text: str = "text", min_coverage: float = 0.75, min_consistent: float = 0.75) -> DataFrame:
     """``(doc_id, item_id, coverage, verbatim)`` for every item that a document holds.
 
-    ``coverage`` is the share of the item's windows found at the best alignment;
+    ``coverage`` is the share of the item that matching windows cover: the share
+    of its windows, where those broken by a change between matches count too,
+    less the changed words;
     ``verbatim`` tells whether all placeholders kept their values.  Rows with a
     NULL id, NULL texts and items of under five words match nothing.  Rows
     that repeat an id count together as one document or item.  Other columns
@@ -100,20 +152,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", it
     bitmap = np.zeros(1 << BITMAP_BITS, bool)
     bitmap[bits["bit"].to_numpy(np.int64)] = True
     found = _windows_of(docs, id_col, text, spark.sparkContext.broadcast(bitmap))
-    lengths = items.groupBy("key").agg(F.count_distinct("place").alias("windows"))
+    lengths = items.groupBy(F.col("key").alias("item")).agg(_covered(F.collect_set("place")).alias("length"))
     other = items.select("hash", F.col("key").alias("item"), F.col("place").alias("item_place"),
                          F.col("value").alias("item_value"))
-    slots = (found.join(other, "hash")
-             .groupBy("key", "item", (F.col("place") - F.col("item_place")).alias("shift"), "item_value", "value")
-             .agg(F.count_distinct("item_place").alias("matched")))
-    filled = F.when(F.col("item_value") != 0, F.struct("item_value", "value"))
-    return (slots.groupBy("key", "item", "shift")
-            .agg(F.sum("matched").alias("matched"), F.count_distinct(filled).alias("pairs"),
-                 F.count_distinct(F.when(F.col("item_value") != 0, F.col("item_value"))).alias("values"),
-                 F.min(F.col("item_value") == F.col("value")).alias("verbatim"))
-            .join(lengths.withColumnRenamed("key", "item"), "item")
-            .withColumn("coverage", F.least(F.lit(1.0), F.col("matched") / F.col("windows")))
-            .where((F.col("coverage") >= min_coverage) & (F.col("values") >= F.col("pairs") * min_consistent))
+    band = F.floor((F.col("place") - F.col("item_place")) / DRIFT)
+    near = (found.join(other, "hash").withColumn("band", F.explode(F.array(band, band + 1)))
+            .groupBy("key", "item", "band")
+            .agg(F.collect_set(F.struct("item_place", "place", "item_value", "value")).alias("matches"))
+            .join(lengths, "item")
+            .select("key", "item", (_covered(F.col("matches.item_place")) / F.col("length")).alias("coverage"), "matches")
+            .where(F.col("coverage") >= min_coverage))
+    kinds = {c: near.schema[c].dataType.simpleString() for c in ("key", "item")}
+    return (near.mapInPandas(_consistent(min_consistent),
+                             f"key {kinds['key']}, item {kinds['item']}, coverage double, verbatim boolean")
             .groupBy(F.col("key").alias(id_col), F.col("item").alias(item_col))
             .agg(F.max("coverage").alias("coverage"), F.max("verbatim").alias("verbatim")))
 

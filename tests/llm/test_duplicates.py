@@ -64,3 +64,14 @@ def test_leaks_include_varied_questions_and_spare_clean_documents(spark):
     got = {(r["doc_id"], r["item_id"]): r["verbatim"] for r in decontamination.find_leaks(docs, items).collect()}
     assert got == {(0, 5): True, (1, 5): False}
     assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
+
+
+def test_leaks_include_questions_with_more_or_fewer_words(spark):
+    question = "a farmer called Tom has 12 sheep and buys 30 more sheep from Anna before the market closes at noon"
+    texts = [question.replace("Tom", "Jean Luc").replace("Anna", "Mary Ann Lee"), question.replace("buys", "then buys"),
+             question.replace("more sheep", "sheep"), question.replace("12", "1 200").replace("market", "big market"),
+             " ".join(question.split()[:13])]
+    docs = table(spark, [f"{prose(i)} {t} {prose(i + 9)}" for i, t in enumerate(texts)])
+    items = spark.createDataFrame([(5, question)], "item_id long, text string")
+    got = {r["doc_id"]: r["verbatim"] for r in decontamination.find_leaks(docs, items).collect()}
+    assert got == {0: False, 1: True, 2: True, 3: False}
