@@ -7,6 +7,10 @@ at neighbouring offsets cover enough of the item's words, and the placeholders
 are filled consistently: equal values in the item stand for equal values in the
 document.  Words may so be added, left out or exchanged within an item.
 
+Names are told by their capital letter.  So that letter case never hides an
+item, windows of its plain words in lower case are joined the same way, and
+either kind of window suffices.
+
 A bitmap of fixed size with one bit for each benchmark window spares the join
 nearly all document windows.  It only ever lets too many pass.
 """
@@ -45,23 +49,36 @@ class TemplateWords(WordNumbers):
 
     def number(self, word: bytes) -> int:
         core = word.strip(b".,;:!?\"'()[]")
-        kind = (NUMBER if NUMERIC.match(core) else UNIT if core.lower() in UNITS
-                else NAME if core[:1].isupper() and core[1:].islower() else PLAIN)
-        return super().number(core.lower()) & ~3 | kind
+        letters = core.decode("utf-8", "surrogatepass")
+        lower = letters.lower().encode("utf-8", "surrogatepass")
+        kind = (NUMBER if NUMERIC.match(core) else UNIT if lower in UNITS
+                else NAME if letters[:1].isupper() and letters[1:].islower() else PLAIN)
+        return super().number(lower) & ~3 | kind
 
 
 NO_WINDOWS = (np.zeros(0, np.int64),) * 3
 
 
-def template_windows(text: str | None, known: TemplateWords,
-                     bitmap: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def text_windows(text: str | None, known: TemplateWords,
+                 bitmap: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, place and first placeholder value (0 for a literal word) of every usable window.
 
-    With a bitmap, only of those whose bit is set.
+    First those of template words, then those of plain words, whose places are
+    negative: -1 for the first word, -2 for the second.  With a bitmap, only
+    windows whose bit is set.
     """
     words = numbers_of((text or "").encode("utf-8", "surrogatepass").split(), known)
     if len(words) < WINDOW:
         return NO_WINDOWS
+    found = windows(words | np.uint64(3), WINDOW)
+    place = np.arange(len(found))
+    if bitmap is not None:
+        place = np.flatnonzero(bitmap[_bit(found)])
+    literal = found[place].view(np.int64), -1 - place, np.zeros(len(place), np.int64)
+    return tuple(np.concatenate(x) for x in zip(_template_windows(words, bitmap), literal))
+
+
+def _template_windows(words: np.ndarray, bitmap: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     kind = words & np.uint64(3)
     start = np.flatnonzero(np.append(True, (kind[1:] == PLAIN) | (kind[1:] != kind[:-1])))
     if len(start) < WINDOW:
@@ -90,7 +107,7 @@ def _windows_of(docs: DataFrame, id_col: str, text: str, bitmap=None) -> DataFra
         for rows in batches:
             parts, counts = [NO_WINDOWS], []
             for body in rows[text]:
-                found = template_windows(body, known, bitmap and bitmap.value)
+                found = text_windows(body, known, bitmap and bitmap.value)
                 parts.append(found)
                 counts.append(len(found[0]))
             hashes, places, values = (np.concatenate(x) for x in zip(*parts))
@@ -128,7 +145,8 @@ def _consistent(min_consistent: float):
     def run(batches):
         for rows in batches:
             fillings = [_fillings(m) for m in rows.pop("matches")]
-            rows["verbatim"] = [all(a == b for a, b in f) for f in fillings]
+            rows["verbatim"] = [all(a == b for a, b in f) if template else coverage == 1
+                                for f, template, coverage in zip(fillings, rows.pop("template"), rows["coverage"])]
             yield rows[[len({a for a, _ in f}) >= len(set(f)) * min_consistent for f in fillings]]
 
     return run
@@ -141,7 +159,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", it
     ``coverage`` is the share of the item that matching windows cover: the share
     of its windows, where those broken by a change between matches count too,
     less the changed words;
-    ``verbatim`` tells whether all placeholders kept their values.  Rows with a
+    ``verbatim`` tells whether all placeholders kept their values, in any letter case.  Rows with a
     NULL id, NULL texts and items of under five words match nothing.  Rows
     that repeat an id count together as one document or item.  Other columns
     are not used.  Empty tables give an empty result.
@@ -152,15 +170,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", it
     bitmap = np.zeros(1 << BITMAP_BITS, bool)
     bitmap[bits["bit"].to_numpy(np.int64)] = True
     found = _windows_of(docs, id_col, text, spark.sparkContext.broadcast(bitmap))
-    lengths = items.groupBy(F.col("key").alias("item")).agg(_covered(F.collect_set("place")).alias("length"))
+    template = F.col("place") >= 0
+    lengths = (items.groupBy(F.col("key").alias("item"), template.alias("template"))
+               .agg(_covered(F.collect_set("place")).alias("length")))
     other = items.select("hash", F.col("key").alias("item"), F.col("place").alias("item_place"),
                          F.col("value").alias("item_value"))
     band = F.floor((F.col("place") - F.col("item_place")) / DRIFT)
-    near = (found.join(other, "hash").withColumn("band", F.explode(F.array(band, band + 1)))
-            .groupBy("key", "item", "band")
+    near = (found.join(other, "hash").where(template == (F.col("item_place") >= 0))
+            .withColumn("band", F.explode(F.array(band, band + 1)))
+            .groupBy("key", "item", template.alias("template"), "band")
             .agg(F.collect_set(F.struct("item_place", "place", "item_value", "value")).alias("matches"))
-            .join(lengths, "item")
-            .select("key", "item", (_covered(F.col("matches.item_place")) / F.col("length")).alias("coverage"), "matches")
+            .join(lengths, ["item", "template"])
+            .select("key", "item", "template", "matches",
+                    (_covered(F.col("matches.item_place")) / F.col("length")).alias("coverage"))
             .where(F.col("coverage") >= min_coverage))
     kinds = {c: near.schema[c].dataType.simpleString() for c in ("key", "item")}
     return (near.mapInPandas(_consistent(min_consistent),

@@ -75,3 +75,14 @@ def test_leaks_include_questions_with_more_or_fewer_words(spark):
     items = spark.createDataFrame([(5, question)], "item_id long, text string")
     got = {r["doc_id"]: r["verbatim"] for r in decontamination.find_leaks(docs, items).collect()}
     assert got == {0: False, 1: True, 2: True, 3: False}
+
+
+def test_leaks_are_found_in_any_letter_case(spark):
+    question = "In May Tom and Anna of Green Hill Farm sold 12 sheep to Old Joe for the Spring Fair"
+    heading = "The Seven Lakes Of Northern Österbotten And Their Many Old Names"
+    texts = [question.lower(), question.upper(), heading, heading.lower(), question.replace("Tom", "Leo"),
+             "In May Tom and Anna"]
+    docs = table(spark, [f"{prose(i)} {t} {prose(i + 9)}" for i, t in enumerate(texts)])
+    items = spark.createDataFrame([(5, question), (6, heading)], "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]): r["verbatim"] for r in decontamination.find_leaks(docs, items).collect()}
+    assert got == {(0, 5): True, (1, 5): True, (2, 6): True, (3, 6): True, (4, 5): False}
