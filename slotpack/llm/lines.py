@@ -110,11 +110,13 @@ def _repeated_words(words: Column) -> Column:
 
 
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", host: str = "source", text: str = "text",
-                  min_documents: int = 50, max_share: float = 0.02, min_left: float = 0.3) -> DataFrame:
+                  min_documents: int = 50, max_share: float = 0.02, min_left: float = 0.3,
+                  min_sharing: int = 5) -> DataFrame:
     """One row per document: its id, text counts, ``words_left``, ``depleted``, ``base_failed``, ``kept``.
 
-    A line is removed where more than ``min_documents`` documents of its host,
-    and more than ``max_share`` of them, carry it.  A document is depleted when
+    A line is removed where more than ``min_documents`` documents of its host
+    carry it, however large the host is.  On small hosts fewer suffice: more than
+    ``max_share`` of the documents, and at least ``min_sharing``.  A document is depleted when
     under ``min_left`` of its words remain.  It fails the base rule with under 50
     words, or with over half of its words in repeated three-word windows.  It is
     kept when it passes and is not depleted.
@@ -127,8 +129,8 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", host: str = "source",
     rows = stored(_keyed(docs, F.col(host), id_col, text).select(
         id_col, "_host", "_text", "_key", _line_hashes(text_of(text)).alias("_hashes"),
         _line_words(text_of(text)).alias("_words"), text_quality(text_of(text)).alias("_quality")), "line-hashes")
-    shared = shared_lines(rows, F.col("_carriers") > F.greatest(
-        F.lit(min_documents), F.col("_texts") * max_share))
+    shared = shared_lines(rows, (F.col("_carriers") > min_documents) | (
+        (F.col("_carriers") >= min_sharing) & (F.col("_carriers") > F.col("_texts") * max_share)))
     left = F.aggregate(F.zip_with("_hashes", "_words", lambda h, n: F.when(_is_shared(h), 0).otherwise(n)),
                        F.lit(0), lambda total, n: total + n)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))

@@ -36,6 +36,15 @@ def test_frequent_lines_go_and_depleted_documents_are_rejected(spark):
     assert [r["text"] for r in clean.collect()] == [prose(i) for i in range(1, 12)]
 
 
+def test_frequent_lines_go_from_sources_of_any_size(spark):
+    line = "Read more on our site"
+    texts = [prose(i, 60) + (f"\n{line}" if i < 60 or 4000 <= i < 4006 or i >= 4036 else "") for i in range(4040)]
+    docs = table(spark, texts, ["large"] * 4000 + ["small"] * 36 + ["few"] * 4)
+    left = lines.remove_frequent_lines(docs, lines.judge_quality(docs))
+    assert left.count() == 4040
+    assert {r["source"] for r in left.where(F.col("text").contains(line)).collect()} == {"few"}
+
+
 def test_copies_of_one_text_do_not_make_its_lines_frequent(spark):
     docs = table(spark, [f"{prose(1)}\n{prose(2)}"] * 30 + [prose(3)], ["s"] * 31)
     assert lines.judge_quality(docs, min_documents=5).where("kept").count() == 31
