@@ -13,10 +13,16 @@ the column-wise construction of a Burrows-Wheeler transform with its common
 prefixes, over segments that Spark's shuffle delivers as sorted files.  A
 string that starts at a column is repeated where a neighbour shares at least
 ``LENGTH`` bytes.
+
+Equal segments of different texts are repeated as a whole, so only one of each
+is compared, however many copies there are.  An anchor with very many different
+segments would still fill one task.  Their strings are counted by hash instead.
 """
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +38,7 @@ GRAM = 40
 REACH = LENGTH - GRAM + 1
 #: Texts are hashed in stretches of this many strings; the position takes 20 bits.
 STRETCH = 1 << 18
-#: Segments that one construction handles; a single anchor's segments stay together.
+#: Segments that one construction handles; an anchor with more different ones has its strings counted.
 SEGMENTS = 20_000
 
 _BASE = 0x9E3779B97F4A7C15
@@ -147,11 +153,11 @@ def _segment_rows(batches):
 
 
 def _compared(batches):
-    """Spans of repeated strings, from segments that are sorted by anchor."""
+    """Spans of repeated strings in segments of a single carrier, from segments sorted by anchor."""
     def spans(rows):
         low, high = repeated_starts(rows["hash"].to_numpy(np.int64), rows["ahead"].to_numpy(np.int64),
                                     list(rows["segment"]))
-        hit, start = low >= 0, rows["start"].to_numpy()
+        hit, start = (low >= 0) & (rows["carriers"].to_numpy() == 1), rows["start"].to_numpy()
         return pd.DataFrame({"key": rows["key"].to_numpy()[hit], "start": (start + low)[hit],
                              "end": (start + high + LENGTH)[hit]})
 
@@ -169,6 +175,39 @@ def _compared(batches):
         yield spans(held)
 
 
+def _string_rows(batches):
+    """A hash of each string in the segments, with its place where the segment has a single carrier."""
+    for rows in batches:
+        out = [(blake2b(segment[i:i + LENGTH], digest_size=16).digest(), key if carriers == 1 else None, start + i)
+               for segment, carriers, key, start in zip(rows["segment"], rows["carriers"], rows["key"], rows["start"])
+               for i in range(len(segment) - LENGTH + 1)]
+        yield pd.DataFrame(out, columns=["string", "key", "start"]).astype({"key": "Int64"})
+
+
+def different_segments(segments: DataFrame) -> DataFrame:
+    """Each segment once, with its number of carriers; ``key`` and ``start`` tell the place of a single one."""
+    return segments.where("segment IS NOT NULL").groupBy("hash", "ahead", "segment").agg(
+        F.count("*").alias("carriers"), F.max("key").alias("key"), F.max("start").alias("start"))
+
+
+def _copied(segments: DataFrame, different: DataFrame) -> DataFrame:
+    """The spans of all segments that have several carriers."""
+    place = ["hash", "ahead", F.sha2("segment", 256).alias("digest")]
+    copied = different.where("carriers > 1").select(*place).hint("merge")
+    return (segments.where("segment IS NOT NULL")
+            .select(*place, "key", "start", (F.col("start") + F.length("segment")).alias("end"))
+            .join(copied, ["hash", "ahead", "digest"], "left_semi").select("key", "start", "end"))
+
+
+def _counted(crowded: DataFrame) -> DataFrame:
+    """The spans of repeated strings in segments of a single carrier, found by counting."""
+    strings = stored(crowded.select("segment", "carriers", "key", "start").mapInPandas(
+        _string_rows, "string binary, key long, start long"), "strings")
+    repeated = strings.groupBy("string").count().where("count > 1").hint("merge")
+    return (strings.where("key IS NOT NULL").join(repeated, "string", "left_semi")
+            .select("key", "start", (F.col("start") + LENGTH).alias("end")))
+
+
 def merged(spans: list) -> list[tuple[int, int]]:
     """Overlapping and touching spans joined, in order."""
     out: list[tuple[int, int]] = []
@@ -180,11 +219,14 @@ def merged(spans: list) -> list[tuple[int, int]]:
     return out
 
 
-def find_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+def find_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
+                 max_segments: int = SEGMENTS) -> DataFrame:
     """``(key, spans)``: byte ranges to remove, for texts that have any.
 
     ``key`` is ``xxhash64(id, text)``; rows equal in both share it, and each makes
-    the other's strings repeated.  NULL texts are empty.
+    the other's strings repeated.  NULL texts are empty.  ``max_segments`` is the
+    number of different segments of one anchor that a task compares; it does not
+    change the result.
     """
     rows = docs.select(F.xxhash64(F.col(id_col), text_of(text)).alias("key"), text_of(text).alias("text"))
     found = rows.mapInPandas(_anchor_rows, "hash long, key long, n long")
@@ -192,13 +234,18 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text") ->
               .groupBy("key").agg(F.collect_set("hash").alias("hashes"), F.max("n").alias("n")))
     segments = stored(rows.join(wanted.drop("n"), "key").mapInPandas(
         _segment_rows, "hash long, key long, start long, ahead long, segment binary"), "segments")
-    compared = (segments.where("segment IS NOT NULL").repartition("hash").sortWithinPartitions("hash")
+    different = stored(different_segments(segments), "different-segments")
+    crowds = F.broadcast(different.groupBy("hash").count().where(F.col("count") > max_segments).select("hash"))
+    compared = (different.join(crowds, "hash", "left_anti").repartition("hash").sortWithinPartitions("hash")
                 .mapInPandas(_compared, "key long, start long, end long"))
     inside = segments.where("segment IS NULL").select("key", "start", F.col("ahead").alias("end"))
-    return compared.union(inside).groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    return (compared.union(_counted(different.join(crowds, "hash", "left_semi")))
+            .union(_copied(segments, different)).union(inside)
+            .groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
 
 
-def without_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
+                    max_segments: int = SEGMENTS) -> DataFrame:
     """``(id, n_bytes, n_removed, n_spans, kept)`` for every row; ``kept`` holds the bytes that stay.
 
     Matches never cross texts.  NULL texts are empty.  Texts under ``LENGTH``
@@ -217,7 +264,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text")
             yield pd.DataFrame(out, columns=[id_col, "n_bytes", "n_removed", "n_spans", "kept"])
 
     rows = docs.select(id_col, text_of(text).alias("text"), F.xxhash64(F.col(id_col), text_of(text)).alias("key"))
-    return rows.join(find_repeats(docs, id_col, text), "key", "left").select(id_col, "text", "spans").mapInPandas(
+    return rows.join(find_repeats(docs, id_col, text, max_segments), "key", "left").select(id_col, "text", "spans").mapInPandas(
         run, f"`{id_col}` {rows.schema[id_col].dataType.simpleString()}, "
              "n_bytes long, n_removed long, n_spans long, kept binary")
 

@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 from helpers_llm import ODD, lower, prose, table, words
 from slotpack.llm import decontamination, near_duplicates, repeated_passages
 
@@ -40,13 +42,15 @@ def test_components_equal_brute_force(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
-def test_repeated_strings_equal_brute_force(spark):
+@pytest.mark.parametrize("max_segments", [repeated_passages.SEGMENTS, 1])
+def test_repeated_strings_equal_brute_force(spark, max_segments):
     shared = prose(77, 80)
     texts = [*ODD, f"{prose(1)} {shared} {prose(2)}", f"{prose(3)}{shared}", "be " * 150, "x" * 450, "x" * 199,
              prose(5), prose(5), f"{prose(6)[:260]}{prose(7)}{prose(6)[30:300]}", "é" * 130]
     data = [(t or "").encode() for t in texts]
     starts = Counter(b[i:i + 200] for b in data for i in range(len(b) - 199))
-    got = {r["doc_id"]: r for r in repeated_passages.without_repeats(table(spark, texts)).collect()}
+    got = {r["doc_id"]: r for r in repeated_passages.without_repeats(
+        table(spark, texts), max_segments=max_segments).collect()}
     for k, b in enumerate(data):
         gone = {i + j for i in range(len(b) - 199) if starts[b[i:i + 200]] > 1 for j in range(200)}
         assert bytes(got[k]["kept"]) == bytes(x for i, x in enumerate(b) if i not in gone), k
@@ -54,6 +58,13 @@ def test_repeated_strings_equal_brute_force(spark):
         assert got[k]["n_spans"] == sum(i - 1 not in gone for i in gone)
 
 
+def test_equal_segments_of_many_texts_are_compared_once(spark):
+    rows = [(7, key, 5 * key, 3, segment) for key in range(40) for segment in (b"same", b"own %d" % (key % 39))]
+    segments = spark.createDataFrame(rows, "hash long, key long, start long, ahead long, segment binary")
+    got = {bytes(r["segment"]): r["carriers"] for r in repeated_passages.different_segments(segments).collect()}
+    assert got == {b"same": 40, b"own 0": 2} | {b"own %d" % i: 1 for i in range(1, 39)}
+
+
 def test_leaks_include_varied_questions_and_spare_clean_documents(spark):
     question = "a farmer called Tom has 12 sheep and buys 30 more sheep from Anna before the market closes at noon"
     varied = question.replace("Tom", "Leo").replace("Anna", "Mia").replace("12", "45").replace("30", "7")
