@@ -7,157 +7,51 @@ the edges that leave it, plus a correction for the runs that a piece's end cuts
 short.  A node whose flow goes (nearly) all through one edge lies on an unary
 path; it is compacted into that edge and is no phrase of its own.
 
-A run that occurs ``min_count`` times has only words that do.  Pieces are
-therefore also cut at rarer words, which changes no count that matters.  The
-frequent words are known by a bitmap of fixed size; where two words share a
-bit, a rare one may stay, which costs time and changes nothing.
+Counting uses built-in expressions and partial sums only, so a run that stands in
+a third of all texts is added up before it moves.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
-from slotpack.llm.common import read_documents, stored
+from slotpack.llm.common import UPPER, read_documents, stored
 
 LONGEST = 4
-#: Marks that end a piece, beside the line breaks 0x0A to 0x0D.
-MARKS = b".,;:!?"
-TO_BREAKS = bytes.maketrans(MARKS, b"\n" * len(MARKS))
-#: Size of the bitmap of frequent words: 2**27 bits, 16 MB.
-BITS_LOG2 = 27
-#: Texts are handled in chunks of about this many bytes.
-CHUNK = 4 << 20
-
-
-def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
-    """``(language, texts)``: texts in lower case, joined by line breaks, marks turned into line breaks."""
-    for rows in batches:
-        held: dict[str, list[bytes]] = {}
-        size: Counter = Counter()
-        for lang, text in zip(rows.column(0).to_pylist(), rows.column(1).cast(pa.binary())):
-            part = text.as_py().lower().translate(TO_BREAKS)
-            held.setdefault(lang, []).append(part)
-            size[lang] += len(part)
-            if size[lang] >= CHUNK:
-                yield lang, b"\n".join(held.pop(lang))
-                del size[lang]
-        for lang, parts in held.items():
-            yield lang, b"\n".join(parts)
-
-
-def word_bit(word: bytes) -> int:
-    """The word's place in the bitmap."""
-    return xxh64_intdigest(word) & ((1 << BITS_LOG2) - 1)
-
-
-class Frequent(dict):
-    """Whether the bitmap holds a word, remembered for up to a million words."""
-
-    def __init__(self, bits: np.ndarray):
-        super().__init__()
-        self.bits = bits
-
-    def __missing__(self, word: bytes) -> bool:
-        if len(self) >= 1_000_000:
-            self.clear()
-        at = word_bit(word)
-        found = self[word] = bool(self.bits[at >> 3] >> (at & 7) & 1)
-        return found
-
-
-def frequent_words(texts: DataFrame, min_count: int) -> np.ndarray:
-    """A bitmap that holds every word occurring ``min_count`` times or more."""
-    def run(batches):
-        for _, text in chunks(batches):
-            found: Counter = Counter()
-            for word, n in Counter(text.split()).items():
-                found[word_bit(word)] += n
-            yield pa.RecordBatch.from_pydict({"bit": pa.array(list(found), pa.int64()),
-                                              "n": pa.array(list(found.values()), pa.int64())})
-
-    place = F.col("bit") + 1  # the bitmap functions number bits from 1
-    kept = texts.mapInArrow(run, "bit long, n long").groupBy("bit").agg(F.sum("n").alias("n")).where(
-        F.col("n") >= min_count)
-    maps = kept.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
-    out = np.zeros(1 << (BITS_LOG2 - 3), np.uint8)
-    for row in maps:
-        part = np.frombuffer(row["bits"], np.uint8)
-        out[(row["part"] - 1) * len(part):row["part"] * len(part)] = part
-    return out
-
-
-def runs_of(text: bytes, frequent: Frequent) -> tuple[list[bytes], int]:
-    """The run of up to four words that starts at each frequent word, and the number of all words.
-
-    A run ends early at the piece's end or before a rare word.
-    """
-    words = text.split()
-    if not words:
-        return [], 0
-    known = np.fromiter(map(frequent.__getitem__, words), bool, len(words))
-    letters = np.frombuffer(text, np.uint8)
-    breaks = (letters >= 10) & (letters <= 13)
-    inside = ~(breaks | (letters == 32) | (letters == 9))
-    starts = np.flatnonzero(inside & ~np.append(False, inside[:-1]))
-    piece = np.cumsum(breaks, dtype=np.int64)[starts]
-    # joined[i]: word i + 1 goes on with the run of word i.
-    joined = np.append((piece[1:] == piece[:-1]) & known[1:] & known[:-1], [False] * LONGEST)
-    last = np.arange(len(words))
-    more = np.ones(len(words), bool)
-    for i in range(LONGEST - 1):
-        more &= joined[i:i + len(words)]
-        last += more
-    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
-    begins = np.append(0, ends[:-1] + 1)
-    line = b" ".join(words)
-    return [line[a:b] for a, b in zip(begins[known].tolist(), ends[last[known]].tolist())], len(words)
-
-
-def count_runs(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """``(lang, run, n)`` partial counts of the longest runs; the empty run counts all words."""
-    shared = texts.sparkSession.sparkContext.broadcast(frequent)
-
-    def run(batches):
-        known = Frequent(shared.value)
-        for lang, text in chunks(batches):
-            runs, n_words = runs_of(text, known)
-            found = pc.value_counts(pa.array([*runs, b""], pa.binary()))
-            counts = found.field("counts").to_numpy().copy()
-            counts[-1] = n_words  # the empty run comes last and only once
-            yield pa.RecordBatch.from_pydict({
-                "lang": pa.array([lang] * len(counts), pa.string()),
-                "run": found.field("values").cast(pa.string()), "n": pa.array(counts, pa.int64())})
-
-    return texts.mapInArrow(run, "lang string, run string, n long")
-
-
-def count_phrases(texts: DataFrame, min_count: int) -> DataFrame:
+
+
+def longest_runs(docs: DataFrame, lang: str, text: str) -> DataFrame:
+    """``(lang, run)``: the run of up to four words that starts at each word, cut at the piece's end."""
+    lowered = F.translate(text, UPPER, UPPER.lower())
+    pieces = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"),
+                         F.explode(F.split(lowered, r"[.,;:!?\x0A-\x0D]+")).alias("piece"))
+    words = pieces.select("lang", F.regexp_extract_all("piece", F.lit(r"[^\x20\x09]+"), F.lit(0)).alias("words"))
+    following = [F.get("words", F.col("at") + i) for i in range(1, LONGEST)]
+    return (words.select("lang", "words", F.posexplode("words").alias("at", "word"))
+            .select("lang", F.concat_ws(" ", "word", *following).alias("run")))
+
+
+def count_phrases(docs: DataFrame, lang: str, text: str, min_count: int) -> DataFrame:
     """``(lang, phrase, words, f)`` of every run of one to four words found ``min_count`` times or more.
 
     The row of no words counts all words of its language.
     """
-    level = count_runs(texts, frequent_words(texts, min_count))
-    found = None
-    for width in range(LONGEST, 0, -1):
-        run = F.col("run") if width == LONGEST else F.substring_index("run", " ", width)
-        level = level.groupBy("lang", run.alias("run")).agg(F.sum("n").alias("n"))
-        length = F.when(F.col("run") == "", 0).otherwise(F.regexp_count("run", F.lit(" ")) + 1)
-        here = level.where(F.col("n") >= min_count).withColumn("words", length).where(
-            (F.col("words") == width) | ((F.col("words") == 0) & F.lit(width == 1)))
-        found = here if found is None else found.union(here)
-    return stored(found.select("lang", F.col("run").alias("phrase"), "words", F.col("n").alias("f")), "phrases")
-
-
-def _big(value) -> F.Column:
+    level = stored(longest_runs(docs, lang, text).groupBy("lang", "run").agg(F.count(F.lit(1)).alias("n")), "runs-4")
+    words = F.when(F.col("run") == "", 0).otherwise(F.regexp_count("run", F.lit(" ")) + 1)
+    found = []
+    for width in range(LONGEST, -1, -1):
+        if width < LONGEST:
+            run = F.substring_index("run", " ", width)
+            level = stored(level.groupBy("lang", run.alias("run")).agg(F.sum("n").alias("n")), f"runs-{width}")
+        found.append(level.where(F.col("n") >= min_count).select(
+            "lang", F.col("run").alias("phrase"), words.alias("words"), F.col("n").alias("f")).where(f"words = {width}"))
+    return stored(reduce(DataFrame.union, found), "phrases")
+
+
+def _big(value: Column) -> Column:
     """A count for products that may pass 64 bits."""
     return value.cast("decimal(19,0)")
 
@@ -194,9 +88,7 @@ def collocations(docs: DataFrame, min_count: int = 30, percent: int = 80, top: i
     count each time.  Other columns are not used.  An empty table gives an empty
     result.
     """
-    texts = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text")).where(
-        "text is not null")
-    phrases = count_phrases(texts, min_count)
+    phrases = count_phrases(docs, lang, text, min_count)
     own = uncompacted(phrases, percent)
     cuts = own.select("lang", "phrase", F.col("f").alias("a"),
                       F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("k"))
