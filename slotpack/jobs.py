@@ -6,6 +6,7 @@ from slotpack.streaming import facts
 JOBS = {
     # building the three tables
     "ingest_trips_by_year": batch.ingest_trips_by_year,
+    "ingest_any_layout_by_year": batch.ingest_any_layout_by_year,
     "daily_vendor_fact": batch.daily_vendor_fact,
     "compact_vendor_fact": batch.compact_vendor_fact,
     "full_refresh": batch.full_refresh,
@@ -31,6 +32,7 @@ JOBS = {
     "lookup_compact_month": batch.lookup_compact_month,
     "lookup_daily_month": batch.lookup_daily_month,
     "lookup_raw_month": batch.lookup_raw_month,
+    "publish_packed_fact_formats": batch.publish_packed_fact_formats,
     "series_strings": trips.series_strings,
     "series_strings_roundtrip": trips.series_strings_roundtrip,
     # analyses on the arrays
@@ -55,6 +57,7 @@ JOBS = {
     "ewma_daily_trips": trips.ewma_daily_trips,
     "daily_trip_forecast": trips.daily_trip_forecast,
     "learned_day_anomalies": trips.learned_day_anomalies,
+    "weekday_seasonal_forecast_accuracy": trips.weekday_seasonal_forecast_accuracy,
     # two-column key
     "vendor_zone_compact": trips.vendor_zone_compact,
     "borough_daily_rollup": trips.borough_daily_rollup,
@@ -67,6 +70,7 @@ JOBS = {
     "append_late_trips_raw": batch.append_late_trips_raw,
     "late_batch_merge_daily": batch.late_batch_merge_daily,
     "late_batch_merge_compact": batch.late_batch_merge_compact,
+    "restate_trip_quarter": batch.restate_trip_quarter,
     # estimates and graph
     "approx_daily_fare_quantiles": trips.approx_daily_fare_quantiles,
     "approx_top_pickup_zones": trips.approx_top_pickup_zones,
@@ -76,7 +80,10 @@ JOBS = {
     "streaming_daily_fact": facts.streaming_daily_fact,
     "streaming_compact_fact": facts.streaming_compact_fact,
     "streaming_device_daily": facts.streaming_device_daily,
+    "streaming_web_compact": facts.streaming_web_compact,
     # telemetry
+    "telemetry_merge_deliveries": telemetry.telemetry_merge_deliveries,
+    "lookup_device_month": telemetry.lookup_device_month,
     "telemetry_daily_fact": telemetry.telemetry_daily_fact,
     "telemetry_compact": telemetry.telemetry_compact,
     "telemetry_registry_join": telemetry.telemetry_registry_join,

@@ -11,17 +11,20 @@ moves to it; appends and merges are idempotent per delivery.
 from __future__ import annotations
 
 from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from slotpack.functions.calendar import event_date
 from slotpack.operators import quality, reconcile
 from slotpack.operators.daily import daily_fact
 from slotpack.operators.expand import expand
-from slotpack.operators.pack import compact_columns, pack, pack_daily, pack_summary, unpack_slots
+from slotpack.operators.pack import compact_columns, pack, pack_daily
+from slotpack.plans import stored
 from slotpack.sources import catalog
-from slotpack.sources.files import RAW_TRIP_COLUMNS, read_trips, table_path
+from slotpack.sources.files import (DEVICE_READING_SCHEMA, DEVICE_SCHEMA, RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA,
+                                    SITE_HIT_SCHEMA, read_declared, read_trips, table_path)
 from slotpack.spec import TAXI
 
 RAW = "raw_trips"
@@ -29,26 +32,53 @@ DAILY = "fact_vendor_daily_activity"
 COMPACT = "fact_vendor_activity"
 QUARANTINE = "quarantined_trips"
 
-DAILY_COLUMNS = ["vendorID", "activity_month", "trip_date", *[m.daily for m in TAXI.measures]]
+DAILY_COLUMNS = stored.daily_columns(TAXI)
 
 
 class ReconciliationFailed(RuntimeError):
     """The packed fact disagrees with the daily fact; nothing was published."""
 
 
-def with_year(df: DataFrame) -> DataFrame:
-    """Add the pickup year, the raw table's partition column (NULL when the time is)."""
-    return df.withColumn("year", F.year(TAXI.time_col))
+def with_year(df: DataFrame, time_col: str = TAXI.time_col) -> DataFrame:
+    """Add the calendar year of a time column, NULL when the time is.
+
+    The year of an instant is that of its UTC date; dates and timestamps without
+    a zone give the year as written.
+    """
+    instant = df.schema[time_col].dataType.typeName() == "timestamp"
+    return df.withColumn("year", F.year(event_date(time_col, utc=instant)))
 
 
 # -- building the three tables --------------------------------------------------------
 
+def ingest_layout(spark: SparkSession, source: str, name: str, schema: StructType, time_col: str) -> DataFrame:
+    """Store Parquet files of a declared layout as a table partitioned by the year of ``time_col``.
+
+    Every file is checked against ``schema`` first; one that lacks a column or holds
+    it with another type fails the load and is named, and the earlier table stays.
+    All rows and columns are stored as delivered, together with ``year``.
+    """
+    rows = with_year(read_declared(spark, source, schema), time_col)
+    catalog.publish(rows, name, partition_by=["year"])
+    return spark.table(name).select(*rows.columns)
+
+
 def ingest(spark: SparkSession, source: str, name: str = RAW) -> DataFrame:
     """Store every row and column of the trip files, partitioned by pickup year."""
-    catalog.publish(with_year(read_trips(spark, source)), name, partition_by=["year"])
+    ingest_layout(spark, source, name, RAW_TRIP_SCHEMA, TAXI.time_col)
     return read_raw(spark, name)
 
 
+def ingest_any_layout_by_year(spark, root):
+    """Rows per year of four differently laid out inputs, each stored as a table of its own."""
+    layouts = {"device_readings": (DEVICE_READING_SCHEMA, "reading_ts"), "site_hits": (SITE_HIT_SCHEMA, "hit_ts"),
+               "device_registry": (DEVICE_SCHEMA, "installed_on"), "late_trips": (RAW_TRIP_SCHEMA, TAXI.time_col)}
+    counts = [ingest_layout(spark, table_path(root, source), f"stored_{source}", schema, time_col)
+              .groupBy(F.lit(source).alias("table_name"), "year").agg(F.count(F.lit(1)).alias("row_count"))
+              for source, (schema, time_col) in layouts.items()]
+    return reduce(DataFrame.union, counts)
+
+
 def read_raw(spark: SparkSession, name: str = RAW) -> DataFrame:
     """The stored raw table with its 17 columns and the year."""
     return spark.table(name).select(*RAW_TRIP_COLUMNS, "year")
@@ -56,61 +86,23 @@ def read_raw(spark: SparkSession, name: str = RAW) -> DataFrame:
 
 def read_daily(spark: SparkSession, name: str = DAILY) -> DataFrame:
     """The stored daily fact in its published column order."""
-    return spark.table(name).select(*DAILY_COLUMNS)
+    return stored.read_daily(spark, TAXI, name)
 
 
 def read_compact(spark: SparkSession, name: str = COMPACT) -> DataFrame:
     """The stored packed fact in its published column order."""
-    return spark.table(name).select(*compact_columns(TAXI))
-
-
-# Optional second partition column: a hash bucket of the entity key.  With
-# it, merges and stream upserts rewrite only the touched (month, bucket)
-# partitions, which matters when a month holds millions of entities.
-KEY_BUCKET = "key_bucket"
-
-
-def with_key_bucket(df: DataFrame, buckets: int | None) -> DataFrame:
-    """Add the key-bucket partition column when ``buckets`` is set."""
-    if not buckets:
-        return df
-    return df.withColumn(KEY_BUCKET, F.pmod(F.xxhash64(*TAXI.keys), F.lit(buckets)).cast("int"))
-
-
-def layout(buckets: int | None) -> list[str]:
-    """Partition columns of a daily or packed table."""
-    return ["activity_month", KEY_BUCKET] if buckets else ["activity_month"]
-
-
-def table_layout(spark: SparkSession, name: str) -> tuple[list[str], int | None]:
-    """Partition columns of a stored daily or packed table, and its bucket count."""
-    cols = spark.table(name).columns
-    if KEY_BUCKET not in cols:
-        return ["activity_month"], None
-    rows = spark.sql(f"SHOW TBLPROPERTIES {name} ('slotpack.key_buckets')").collect()
-    return ["activity_month", KEY_BUCKET], int(rows[0]["value"])
-
-
-def set_buckets(spark: SparkSession, name: str, buckets: int | None) -> None:
-    """Record a table's number of key buckets, which merges read back."""
-    if buckets:
-        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('slotpack.key_buckets' = '{int(buckets)}')")
+    return stored.read_packed(spark, TAXI, name)
 
 
 def publish_daily(raw: DataFrame, name: str = DAILY, key_buckets: int | None = None) -> DataFrame:
-    """Store the daily fact partitioned by month (and key bucket when ``key_buckets`` is set)."""
-    df = with_key_bucket(daily_fact(raw, TAXI), key_buckets)
-    catalog.publish(df, name, partition_by=layout(key_buckets), rebalance=True)
-    set_buckets(raw.sparkSession, name, key_buckets)
-    return read_daily(raw.sparkSession, name)
+    """Store the daily fact of trips partitioned by month (and key bucket when ``key_buckets`` is set)."""
+    return stored.publish_daily(raw, TAXI, name, key_buckets)
 
 
-def publish_compact(raw: DataFrame, name: str = COMPACT, key_buckets: int | None = None) -> DataFrame:
-    """Store the packed fact partitioned by month (and key bucket when ``key_buckets`` is set)."""
-    df = with_key_bucket(pack(raw, TAXI), key_buckets)
-    catalog.publish(df, name, partition_by=layout(key_buckets), rebalance=True)
-    set_buckets(raw.sparkSession, name, key_buckets)
-    return read_compact(raw.sparkSession, name)
+def publish_compact(raw: DataFrame, name: str = COMPACT, key_buckets: int | None = None,
+                    fmt: str = "parquet") -> DataFrame:
+    """Store the packed fact of trips partitioned by month (and key bucket when ``key_buckets`` is set)."""
+    return stored.publish_packed(raw, TAXI, name, key_buckets, fmt)
 
 
 def ingest_trips_by_year(spark, root):
@@ -191,17 +183,8 @@ def table_footprint(spark, root):
 
 
 def lookup_compact(spark: SparkSession, vendor, month: str, name: str = COMPACT) -> DataFrame:
-    """One entity's packed row for one month, by SQL over the stored table.
-
-    The vendor is bound as a parameter cast to the key's own type and the
-    month as a date, so the month predicate prunes partitions.
-    """
-    key_type = spark.table(name).schema["vendorID"].dataType.simpleString()
-    cols = ", ".join(compact_columns(TAXI))
-    return spark.sql(
-        f"SELECT {cols} FROM {name} "
-        f"WHERE vendorID = CAST(:vendor AS {key_type}) AND activity_month = CAST(:month AS DATE)",
-        args={"vendor": vendor, "month": month})
+    """One vendor's packed row for one month from the stored table."""
+    return stored.lookup_packed(spark, TAXI, (vendor,), month, name)
 
 
 def lookup_daily(spark: SparkSession, vendor, month: str, name: str = DAILY) -> DataFrame:
@@ -269,7 +252,7 @@ def validate_load(spark: SparkSession, source: str, start: str, end: str,
     their reason, are stored as table ``quarantine``; returns the passed
     rows and the stored quarantine table.
     """
-    passed, bad = quality.split_by_period(spark.read.parquet(source), TAXI.time_col, start, end)
+    passed, bad = quality.split_by_period(read_trips(spark, source), TAXI.time_col, start, end)
     catalog.publish(bad, quarantine)
     return passed, spark.table(quarantine)
 
@@ -296,40 +279,11 @@ def append_late_trips_raw(spark, root):
     return read_raw(spark)
 
 
-def add_totals(delta: DataFrame, name: str, sums: list[str], parts: list[str], batch_id: str) -> bool:
-    """Add counts and sums to a stored table, once per batch id.
-
-    Rows that agree in all other columns become one row; a sum is NULL only
-    when both sides are.  Only the partitions that ``delta`` touches are
-    rewritten.
-    """
-    spark = delta.sparkSession
-    keys = [c for c in delta.columns if c not in sums]
-    delta = delta.persist()
-
-    def build():
-        touched = spark.table(name).select(*delta.columns).where(catalog.touched_partitions(delta, parts))
-        return touched.unionByName(delta).groupBy(*keys).agg(
-            *[F.sum(c).cast(delta.schema[c].dataType).alias(c) for c in sums])
-
-    try:
-        return catalog.replace_partitions(spark, name, build, parts, batch_id)
-    finally:
-        delta.unpersist()
-
-
-def add_trips_daily(trips: DataFrame, name: str, batch_id: str) -> bool:
-    """Add trips to the stored daily fact, once per batch id."""
-    parts, buckets = table_layout(trips.sparkSession, name)
-    delta = with_key_bucket(daily_fact(trips, TAXI), buckets)
-    return add_totals(delta, name, [m.daily for m in TAXI.measures], parts, batch_id)
-
-
 def merge_daily(spark: SparkSession, source: str, name: str = DAILY,
                 batch_id: str | None = None) -> bool:
     """Merge a late delivery into the stored daily fact, rewriting touched partitions only."""
     batch = read_trips(spark, source)
-    return add_trips_daily(batch, name, batch_id or catalog.batch_id_of(batch))
+    return stored.add_daily(batch, TAXI, name, batch_id or catalog.batch_id_of(batch))
 
 
 def late_batch_merge_daily(spark, root):
@@ -340,43 +294,11 @@ def late_batch_merge_daily(spark, root):
     return read_daily(spark)
 
 
-def add_trips_compact(trips: DataFrame, name: str, batch_id: str) -> bool:
-    """Add trips to the stored packed fact, once per batch id.
-
-    Only touched partitions (months, or months and key buckets) are
-    rewritten; in them, the touched entity-months are re-packed from the
-    stored slots plus the new trips' slots, and the other rows are carried
-    over as stored.
-    """
-    spark = trips.sparkSession
-    keys = [*TAXI.keys, TAXI.month_col]
-    parts, buckets = table_layout(spark, name)
-    extra = parts[1:]
-    delta = with_key_bucket(pack(trips, TAXI), buckets).persist()
-
-    def build():
-        current = (spark.table(name).select(*compact_columns(TAXI), *extra)
-                        .where(catalog.touched_partitions(delta, parts)))
-        changed = delta.select(*keys)
-        same = reduce(and_, [current[k].eqNullSafe(changed[k]) for k in keys])
-        slots = (unpack_slots(current.join(changed, same, "left_semi"), TAXI)
-                 .unionByName(unpack_slots(delta, TAXI)))
-        summary = (slots.groupBy(*keys, TAXI.slot_col)
-                        .agg(*[F.sum(m.array).cast(m.dtype).alias(m.daily) for m in TAXI.measures]))
-        return (current.join(changed, same, "left_anti")
-                .unionByName(with_key_bucket(pack_summary(summary, TAXI), buckets)))
-
-    try:
-        return catalog.replace_partitions(spark, name, build, parts, batch_id)
-    finally:
-        delta.unpersist()
-
-
 def merge_compact(spark: SparkSession, source: str, name: str = COMPACT,
                   batch_id: str | None = None) -> bool:
     """Merge a late delivery into the stored packed fact, rewriting touched partitions only."""
     batch = read_trips(spark, source)
-    return add_trips_compact(batch, name, batch_id or catalog.batch_id_of(batch))
+    return stored.add_packed(batch, TAXI, name, batch_id or catalog.batch_id_of(batch))
 
 
 def late_batch_merge_compact(spark, root):
@@ -385,3 +307,34 @@ def late_batch_merge_compact(spark, root):
     merge_compact(spark, table_path(root, "late_trips"))
     merge_compact(spark, table_path(root, "late_trips"))
     return read_compact(spark)
+
+
+def restate_trip_quarter(spark, root, first: str = "2020-10-01", last: str = "2020-12-31"):
+    """The packed table after a quarter's trips were replaced by their corrected delivery in all three tables."""
+    raw = ingest(spark, table_path(root, "taxi_trips"))
+    publish_daily(raw)
+    publish_compact(raw)
+    corrected = read_trips(spark, table_path(root, "late_trips"))
+    stored.restate(corrected, TAXI, RAW, DAILY, COMPACT, first, last, f"restated-{first}-{last}")
+    return read_compact(spark)
+
+
+def packed_fact_in_format(spark: SparkSession, root: str, fmt: str) -> DataFrame:
+    """Store the packed fact in one format, merge the late delivery there and compare it with one build of both."""
+    name = f"{COMPACT}_{fmt}"
+    trips, late = (read_trips(spark, table_path(root, t)) for t in ("taxi_trips", "late_trips"))
+    publish_compact(trips, name, fmt=fmt)
+    merge_compact(spark, table_path(root, "late_trips"), name)
+    merged = read_compact(spark, name)
+    differing = reconcile.compact_diff(merged, pack(trips.unionByName(late), TAXI), TAXI)
+    label = F.lit(fmt).alias("format")
+    trips_in = F.aggregate(TAXI.count.array, F.lit(0).cast("long"), lambda total, n: total + n)
+    found = merged.select(F.lit(1).alias("rows"), trips_in.alias("trips"), F.lit(0).alias("differs")).union(
+        differing.select(F.lit(0), F.lit(0), F.lit(1)))
+    return found.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(n) for c, n in (
+        ("rows", "row_count"), ("trips", "trip_count"), ("differs", "differing_rows"))]).select(label, "*")
+
+
+def publish_packed_fact_formats(spark, root, formats: tuple[str, ...] = ("parquet", "orc")):
+    """Rows, trips and differences of the packed fact in each storage format, late delivery merged."""
+    return reduce(DataFrame.union, [packed_fact_in_format(spark, root, f) for f in formats])

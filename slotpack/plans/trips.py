@@ -270,6 +270,13 @@ def daily_trip_forecast(spark, root, first_day: str = "2021-01-01", since: str =
         "vendorID", "trip_date", F.col("forecast").alias("forecast_trips"))
 
 
+def weekday_seasonal_forecast_accuracy(spark, root):
+    """How far the previous month's weekday means miss each vendor-month's daily trips."""
+    return forecast.same_weekday_accuracy(calendar_days(spark, root), TAXI, "trip_count").select(
+        "vendorID", "activity_month", "days", F.col("actual").alias("actual_trips"),
+        F.col("forecast").alias("forecast_trips"), "mean_absolute_error", "relative_error")
+
+
 def learned_day_anomalies(spark, root):
     """Robust per-vendor, per-weekday model of daily trips; every day scored."""
     return forecast.robust_day_scores(calendar_days(spark, root), TAXI, "trip_count")

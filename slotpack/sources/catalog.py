@@ -13,8 +13,11 @@ from __future__ import annotations
 import re
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -117,14 +120,23 @@ def publish(df: DataFrame, name: str, root: str | None = None,
     return path
 
 
-def location(spark: SparkSession, name: str) -> str:
-    """Storage folder of a catalog table."""
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
+def _described(spark: SparkSession, name: str, field: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == field).collect()
     if not rows:
-        raise ValueError(f"table {name} has no location")
+        raise ValueError(f"table {name} has no {field.lower()}")
     return rows[0]["data_type"]
 
 
+def location(spark: SparkSession, name: str) -> str:
+    """Storage folder of a catalog table."""
+    return _described(spark, name, "Location")
+
+
+def table_format(spark: SparkSession, name: str) -> str:
+    """Storage format of a catalog table, such as ``parquet`` or ``orc``."""
+    return _described(spark, name, "Provider").lower()
+
+
 def refresh(spark: SparkSession, name: str) -> None:
     """Pick up files and partitions added to a table's folder."""
     spark.sql(f"REFRESH TABLE {name}")
@@ -143,6 +155,10 @@ def refresh(spark: SparkSession, name: str) -> None:
 # Spark's file readers, so staging and markers never show up as rows.
 
 
+#: File-system calls that the driver makes side by side when it handles many files.
+FILE_CALLS = 32
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -192,11 +208,14 @@ def batch_id_of(df: DataFrame) -> str:
     import hashlib
 
     spark = df.sparkSession
-    parts = []
-    for f in sorted(df.inputFiles()):
-        fs, p = _fs(spark, f)
+
+    def state(file: str) -> str:
+        fs, p = _fs(spark, file)
         st = fs.getFileStatus(p)
-        parts.append(f"{f}|{st.getLen()}|{st.getModificationTime()}")
+        return f"{file}|{st.getLen()}|{st.getModificationTime()}"
+
+    with ThreadPoolExecutor(FILE_CALLS) as pool:
+        parts = list(pool.map(state, sorted(df.inputFiles())))
     return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:24]
 
 
@@ -215,22 +234,30 @@ def append_batch(df: DataFrame, name: str, partition_by: list[str], batch_id: st
     done = f"{root}/_batches/{batch_id}.appended"
     if exists(spark, done):
         return False
-    staging, made_here = _stage(spark, root, batch_id,
-                                lambda path: df.write.mode("errorifexists")
-                                               .partitionBy(*partition_by).parquet(path))
+    fmt = table_format(spark, name)
+    staging, made_here = _stage(spark, root, f"{root}/_batches/{batch_id}.staged", batch_id,
+                                lambda path: df.write.format(fmt).mode("errorifexists")
+                                               .partitionBy(*partition_by).save(path))
     fs, sp = _fs(spark, staging)
     jvm = spark.sparkContext._jvm
     files = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(fs.globStatus(
         _path(spark, f"{staging}/{'/'.join('*' for _ in partition_by)}/part-*")))
     base = fs.makeQualified(sp).toString().rstrip("/")
+    moves = []
     for src in files:
-        rel = src.toString()[len(base) + 1:]
-        folder, fname = rel.rsplit("/", 1)
-        dest = _path(spark, f"{root}/{folder}/{batch_id}-{fname}")
-        if not fs.exists(dest):
-            fs.mkdirs(dest.getParent())
-            if not fs.rename(src, dest):
-                raise OSError(f"could not move {src} to {dest}; run the append again")
+        folder, fname = src.toString()[len(base) + 1:].rsplit("/", 1)
+        moves.append((src, folder, f"{batch_id}-{fname}"))
+    for folder in {folder for _, folder, _ in moves}:
+        fs.mkdirs(_path(spark, f"{root}/{folder}"))
+
+    def move(one) -> None:
+        src, folder, fname = one
+        dest = _path(spark, f"{root}/{folder}/{fname}")
+        if not fs.rename(src, dest) and not fs.exists(dest):
+            raise OSError(f"could not move {src} to {dest}; run the append again")
+
+    with ThreadPoolExecutor(FILE_CALLS) as pool:
+        list(pool.map(move, moves))
     _touch(spark, done)
     if made_here:
         remove_own(spark, staging)
@@ -238,14 +265,13 @@ def append_batch(df: DataFrame, name: str, partition_by: list[str], batch_id: st
     return True
 
 
-def _stage(spark: SparkSession, root: str, batch_id: str, write, mark: str = "staged") -> tuple[str, bool]:
-    """The staging folder of a batch: the recorded one, or a new one written now.
+def _stage(spark: SparkSession, root: str, marker: str, batch_id: str, write) -> tuple[str, bool]:
+    """The staging folder that ``marker`` names, or a new one written now.
 
-    Each attempt writes a fresh folder and records its path in the batch's
-    marker only once the write is complete; a rerun reuses the
-    recorded folder.  Returns the folder and whether this call made it.
+    Each attempt writes a fresh folder and records its path in the marker only
+    once the write is complete; a rerun reuses the recorded folder.  Returns the
+    folder and whether this call made it.
     """
-    marker = f"{root}/_batches/{batch_id}.{mark}"
     if exists(spark, marker):
         return read_text(spark, marker).strip(), False
     staging = f"{root}/_staging/{batch_id}-{uuid.uuid4().hex[:12]}"
@@ -269,10 +295,6 @@ def touched_partitions(delta: DataFrame, cols):
     equalities, which prunes partitions at planning time; a NULL value
     selects the NULL partition.
     """
-    from functools import reduce
-
-    from pyspark.sql import functions as F
-
     cols = [cols] if isinstance(cols, str) else list(cols)
     combos = [tuple(r) for r in delta.select(*cols).distinct().collect()]
     if not combos:
@@ -299,28 +321,34 @@ def remove_own(spark: SparkSession, path: str) -> None:
 
 def _overwrite(spark: SparkSession, name: str, staging: str, parts: list[str]) -> None:
     """Copy a staged result over the partitions it holds; repeating this changes nothing."""
-    (spark.read.schema(spark.table(name).schema).parquet(staging).write.mode("overwrite")
+    fmt = table_format(spark, name)
+    (spark.read.schema(spark.table(name).schema).format(fmt).load(staging).write.format(fmt).mode("overwrite")
           .option("partitionOverwriteMode", "dynamic")
-          .partitionBy(*parts).parquet(location(spark, name).rstrip("/")))
+          .partitionBy(*parts).save(location(spark, name).rstrip("/")))
 
 
 def finish_replacements(spark: SparkSession, name: str, parts: list[str]) -> None:
-    """Complete replacements that stopped after their result was staged.
+    """Complete a replacement that stopped after its result was staged.
 
     Every replacement does this before it reads the table, so at most one is
-    ever pending and its staged result still fits the table.
+    pending and its staged result still fits the table.  Markers of pending
+    replacements have a folder of their own, which finished ones leave, so a
+    table's past does not slow it down.
     """
     root = location(spark, name).rstrip("/")
-    fs, folder = _fs(spark, f"{root}/_batches")
+    fs, folder = _fs(spark, f"{root}/_pending")
     if not fs.exists(folder):
         return
-    for marker in fs.globStatus(_path(spark, f"{root}/_batches/*.replacing")):
-        batch = marker.getPath().getName().removesuffix(".replacing")
-        applied = f"{root}/_batches/{batch}.applied"
-        if not exists(spark, applied):
-            _overwrite(spark, name, read_text(spark, marker.getPath().toString()).strip(), parts)
-            _touch(spark, applied)
-    refresh(spark, name)
+    for marker in fs.listStatus(folder):
+        path = marker.getPath().toString()
+        staging = read_text(spark, path).strip()
+        if staging:
+            batch_id = marker.getPath().getName()
+            if not applied(spark, name, batch_id):
+                _overwrite(spark, name, staging, parts)
+                _touch(spark, f"{root}/_batches/{batch_id}.applied")
+            write_text(spark, path, "")  # made by an earlier run, so it is emptied and not removed
+            refresh(spark, name)
 
 
 def replace_partitions(spark: SparkSession, name: str, build, partition_col, batch_id: str) -> bool:
@@ -328,24 +356,46 @@ def replace_partitions(spark: SparkSession, name: str, build, partition_col, bat
 
     ``build()`` returns the new content of every touched partition, computed
     from the table's current state.  It is written in full to a staging
-    folder (marker ``.replacing``), then copied over the touched partitions
-    (marker ``.applied``).  A replacement that stopped in between is completed
-    by the next one on the table, whichever delivery that is, before it reads
-    the table.  Returns False when the batch had already been applied.  One
-    writer at a time may change a table.
+    folder (named by a marker in ``_pending``), then copied over the touched
+    partitions (marker ``.applied``), in the table's own format.  A replacement
+    that stopped in between is completed by the next one on the table, whichever
+    delivery that is, before it reads the table.  Returns False when the batch had
+    already been applied.  One writer at a time may change a table.
     """
     parts = [partition_col] if isinstance(partition_col, str) else list(partition_col)
     root = location(spark, name).rstrip("/")
     finish_replacements(spark, name, parts)
-    applied = f"{root}/_batches/{batch_id}.applied"
-    if exists(spark, applied):
+    if applied(spark, name, batch_id):
         return False
-    staging, made_here = _stage(
-        spark, root, batch_id,
-        lambda path: build().write.mode("errorifexists").partitionBy(*parts).parquet(path), "replacing")
+    fmt, marker = table_format(spark, name), f"{root}/_pending/{batch_id}"
+    staging, _ = _stage(spark, root, marker, batch_id, lambda path: build().write.format(fmt).mode("errorifexists")
+                                                                           .partitionBy(*parts).save(path))
     _overwrite(spark, name, staging, parts)
-    _touch(spark, applied)
-    if made_here:
-        remove_own(spark, staging)
+    _touch(spark, f"{root}/_batches/{batch_id}.applied")
+    remove_own(spark, marker)
+    remove_own(spark, staging)
     refresh(spark, name)
     return True
+
+
+def applied(spark: SparkSession, name: str, batch_id: str) -> bool:
+    """Whether a replacement has been applied to the table."""
+    return exists(spark, f"{location(spark, name).rstrip('/')}/_batches/{batch_id}.applied")
+
+
+def empty_partitions(spark: SparkSession, name: str, column: str, values: list) -> None:
+    """Leave no row in the partitions with these values of the first partition column.
+
+    Each is overwritten with nothing; repeating this changes nothing.
+    """
+    table = spark.table(name)
+    nothing = f"_no_rows_{uuid.uuid4().hex}"
+    spark.createDataFrame([], table.drop(column).schema).createOrReplaceTempView(nothing)
+    found = {r[0] for r in table.select(column).where(F.col(column).isin(values)).distinct().collect()} if values else ()
+    parts = [r["col_name"] for r in spark.sql(f"DESCRIBE TABLE {name}").collect()]
+    others = parts[parts.index("# col_name") + 2:]
+    for value in sorted(found):
+        spec = ", ".join([f"{column} = '{value}'", *others])
+        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) SELECT * FROM {nothing}")
+    spark.catalog.dropTempView(nothing)
+    refresh(spark, name)

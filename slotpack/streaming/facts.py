@@ -22,10 +22,10 @@ from pyspark.sql import types as T
 from slotpack.functions.calendar import event_date, month_start
 from slotpack.operators.daily import daily_fact
 from slotpack.operators.pack import pack
-from slotpack.plans import batch
+from slotpack.plans import batch, stored
 from slotpack.sources import catalog
-from slotpack.sources.files import DEVICE_READING_SCHEMA, RAW_TRIP_SCHEMA, table_path
-from slotpack.spec import TAXI
+from slotpack.sources.files import DEVICE_READING_SCHEMA, RAW_TRIP_SCHEMA, SITE_HIT_SCHEMA, table_path
+from slotpack.spec import TAXI, WEB, CompactSpec
 
 
 def _stream_home(spark: SparkSession, name: str, source: str, schema: T.StructType,
@@ -88,10 +88,12 @@ def stream_daily_fact(spark: SparkSession, source: str, name: str = "streamed_ve
     bucket) partitions.  ``files_per_batch`` limits a micro-batch; by default
     it takes all files that are there.
     """
-    empty = batch.with_key_bucket(daily_fact(spark.createDataFrame([], RAW_TRIP_SCHEMA), TAXI), key_buckets)
-    checkpoint = _stream_home(spark, name, source, empty.schema, batch.layout(key_buckets))
-    batch.set_buckets(spark, name, key_buckets)
-    _run(_read_stream(spark, source, RAW_TRIP_SCHEMA, files_per_batch), name, checkpoint, batch.add_trips_daily)
+    empty = stored.with_key_bucket(
+        daily_fact(spark.createDataFrame([], RAW_TRIP_SCHEMA), TAXI), TAXI, key_buckets)
+    checkpoint = _stream_home(spark, name, source, empty.schema, stored.layout(TAXI, key_buckets))
+    stored.set_buckets(spark, name, key_buckets)
+    _run(_read_stream(spark, source, RAW_TRIP_SCHEMA, files_per_batch), name, checkpoint,
+         lambda rows, table, batch_id: stored.add_daily(rows, TAXI, table, batch_id))
     return batch.read_daily(spark, name)
 
 
@@ -101,10 +103,12 @@ def stream_compact_fact(spark: SparkSession, source: str, name: str = "streamed_
 
     The parameters are those of ``stream_daily_fact``.
     """
-    empty = batch.with_key_bucket(pack(spark.createDataFrame([], RAW_TRIP_SCHEMA), TAXI), key_buckets)
-    checkpoint = _stream_home(spark, name, source, empty.schema, batch.layout(key_buckets))
-    batch.set_buckets(spark, name, key_buckets)
-    _run(_read_stream(spark, source, RAW_TRIP_SCHEMA, files_per_batch), name, checkpoint, batch.add_trips_compact)
+    empty = stored.with_key_bucket(
+        pack(spark.createDataFrame([], RAW_TRIP_SCHEMA), TAXI), TAXI, key_buckets)
+    checkpoint = _stream_home(spark, name, source, empty.schema, stored.layout(TAXI, key_buckets))
+    stored.set_buckets(spark, name, key_buckets)
+    _run(_read_stream(spark, source, RAW_TRIP_SCHEMA, files_per_batch), name, checkpoint,
+         lambda rows, table, batch_id: stored.add_packed(rows, TAXI, table, batch_id))
     return batch.read_compact(spark, name)
 
 
@@ -126,7 +130,7 @@ def stream_device_daily(spark: SparkSession, source: str, name: str = "device_da
                         grace_hours: int = 48, files_per_batch: int | None = None) -> DataFrame:
     """Keep ``device_daily`` totals current from the message stream; files may arrive in any order."""
     def add(rows: DataFrame, table: str, batch_id: str) -> bool:
-        return batch.add_totals(device_daily(rows, grace_hours), table, ["reading_count", "total_reading"],
+        return stored.add_totals(device_daily(rows, grace_hours), table, ["reading_count", "total_reading"],
                                 ["activity_month"], batch_id)
 
     empty = device_daily(spark.createDataFrame([], DEVICE_READING_SCHEMA))
@@ -135,6 +139,28 @@ def stream_device_daily(spark: SparkSession, source: str, name: str = "device_da
     return spark.table(name).select("device_id", "reading_date", "reading_count", "total_reading")
 
 
+def stream_distinct_fact(spark: SparkSession, source: str, schema: T.StructType, spec: CompactSpec, name: str,
+                         files_per_batch: int | None = None) -> DataFrame:
+    """Keep a packed fact with a distinct count current from a stream of event files.
+
+    The distinct values of every entity and day are stored in a table of their own,
+    ``<name>_values``.  Each micro-batch appends only those it lacks, and the counts of
+    the entity-months it touches are taken from there.  A value that returns in a
+    later batch, or after a restart, therefore counts once.
+    """
+    none = spark.createDataFrame([], schema)
+    checkpoint = _stream_home(spark, name, source, pack(none, spec).schema, [spec.month_col])
+    values, generation = f"{name}_values", checkpoint.rsplit("-", 1)[1]
+    folder = f"{catalog.warehouse_root(spark)}/{values}/stream-{generation}"
+    empty = stored.member_rows(none, spec)
+    if not catalog.exists(spark, folder):
+        empty.write.partitionBy(spec.month_col).parquet(folder)
+    catalog.register(spark, values, folder, partitioned=True, schema=empty.schema, partition_by=[spec.month_col])
+    _run(_read_stream(spark, source, schema, files_per_batch), name, checkpoint,
+         lambda rows, table, batch_id: stored.add_packed(rows, spec, table, batch_id, values))
+    return stored.read_packed(spark, spec, name)
+
+
 def streaming_daily_fact(spark, root):
     """The daily vendor fact maintained from a stream of the trip file."""
     return stream_daily_fact(spark, table_path(root, "taxi_trips"))
@@ -148,3 +174,8 @@ def streaming_compact_fact(spark, root):
 def streaming_device_daily(spark, root):
     """Device daily totals from the message stream, late arrivals dropped."""
     return stream_device_daily(spark, table_path(root, "device_readings"))
+
+
+def streaming_web_compact(spark, root):
+    """The packed monthly hits and sessions of every site, maintained from the stream of hits."""
+    return stream_distinct_fact(spark, table_path(root, "site_hits"), SITE_HIT_SCHEMA, WEB, "streamed_site_activity")

@@ -1,6 +1,8 @@
 """Analyses checked against brute-force pandas computations and their stated laws."""
 
 import math
+from datetime import timedelta
+from statistics import mean
 
 import numpy as np
 import pandas as pd
@@ -8,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import data_dir
 from helpers import rows_equal
 from slotpack.operators.pack import pack
 from slotpack.plans import telemetry, trips, web
@@ -189,3 +192,32 @@ def test_borough_rollup_matches_raw(spark, odd):
            .join(zones, "puLocationId", "left")
            .groupBy("borough", F.to_date(TAXI.time_col).alias("d")).count().collect())
     assert {(r.borough, r.d): r["count"] for r in raw} == got
+
+
+def test_seasonal_forecast_accuracy_equals_plain_python(spark, sf0001):
+    days = {(r["vendorID"], r["trip_date"]): r["trip_count"] for r in trips.calendar_days(spark, sf0001).collect()}
+    months = {(v, d.replace(day=1)) for v, d in days}
+    expected = {}
+    for v, m in months:
+        before = (m - timedelta(1)).replace(day=1)
+        if (v, before) not in months:
+            continue
+        own = [(d, n) for (w, d), n in days.items() if w == v and d.replace(day=1) == m]
+        past = [(d, n) for (w, d), n in days.items() if w == v and d.replace(day=1) == before]
+        ahead = {k: mean(n for d, n in past if d.weekday() == k) for k in range(7)}
+        missed, actual = sum(abs(ahead[d.weekday()] - n) for d, n in own), sum(n for _, n in own)
+        expected[v, m] = (len(own), actual, sum(ahead[d.weekday()] for d, _ in own), missed / len(own), missed / actual)
+    got = {(r[0], r[1]): tuple(r)[2:] for r in trips.weekday_seasonal_forecast_accuracy(spark, sf0001).collect()}
+    assert got.keys() == expected.keys() and got
+    assert all(got[k] == pytest.approx(expected[k]) for k in got)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_forecasts_are_as_good_as_the_seasonal_ones(spark, scale):
+    root = data_dir(scale)
+    seasonal = {r["vendorID"]: r["mean_absolute_error"] * r["days"] for r in
+                trips.weekday_seasonal_forecast_accuracy(spark, root).where("activity_month = '2020-12-01'").collect()}
+    ahead = {(r[0], r[1]): r[2] for r in trips.daily_trip_forecast(spark, root, "2020-12-01").collect()}
+    actual = trips.calendar_days(spark, root).where("activity_month = '2020-12-01'").collect()
+    missed = sum(abs(ahead[r["vendorID"], r["trip_date"]] - r["trip_count"]) for r in actual if r["vendorID"] in seasonal)
+    assert missed <= 1.1 * sum(seasonal.values())
