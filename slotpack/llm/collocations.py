@@ -39,16 +39,18 @@ def count_phrases(docs: DataFrame, lang: str, text: str, min_count: int) -> Data
 
     The row of no words counts all words of its language.
     """
-    level = stored(longest_runs(docs, lang, text).groupBy("lang", "run").agg(F.count(F.lit(1)).alias("n")), "runs-4")
-    words = F.when(F.col("run") == "", 0).otherwise(F.regexp_count("run", F.lit(" ")) + 1)
+    level = longest_runs(docs, lang, text).groupBy("lang", "run").agg(F.count(F.lit(1)).alias("n"))
     found = []
     for width in range(LONGEST, -1, -1):
         if width < LONGEST:
-            run = F.substring_index("run", " ", width)
-            level = stored(level.groupBy("lang", run.alias("run")).agg(F.sum("n").alias("n")), f"runs-{width}")
+            level = level.groupBy("lang", F.substring_index("run", " ", width).alias("run")).agg(F.sum("n").alias("n"))
         found.append(level.where(F.col("n") >= min_count).select(
-            "lang", F.col("run").alias("phrase"), words.alias("words"), F.col("n").alias("f")).where(f"words = {width}"))
-    return stored(reduce(DataFrame.union, found), "phrases")
+            "lang", F.col("run").alias("phrase"), F.lit(width).alias("width"), F.col("n").alias("f")))
+    # Shorter runs are taken from their own level.  Selecting them only here keeps the levels' plans equal,
+    # so that each level is shuffled once.
+    words = F.when(F.col("phrase") == "", 0).otherwise(F.regexp_count("phrase", F.lit(" ")) + 1)
+    return stored(reduce(DataFrame.union, found), "phrases").where(F.col("width") == words).withColumnRenamed(
+        "width", "words")
 
 
 def _big(value: Column) -> Column:

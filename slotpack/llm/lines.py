@@ -179,7 +179,7 @@ def site_of(url: Column) -> Column:
 
 
 def drop_site_boilerplate(pages: DataFrame, host: Column, id_col: str = "page_id", text: str = "text",
-                          max_ratio: float = 0.1, min_pages: int = 5) -> DataFrame:
+                          max_ratio: float = 0.1, min_pages: int = 2) -> DataFrame:
     """Pages with ``clean_text`` (no boilerplate lines), ``n_lines`` and ``n_dropped``.
 
     A line is boilerplate where the pages of its site that carry it make up

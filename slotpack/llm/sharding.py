@@ -22,6 +22,8 @@ RANGE_BITS = 10
 TESTED = 48
 #: Slots of one shard are numbered in this many independent parts.
 PARTS = 64
+#: Bytes of text in a part, beyond which there are more parts.
+PART_BYTES = 128 << 20
 
 
 def running_totals(groups: DataFrame) -> DataFrame:
@@ -84,9 +86,10 @@ def assign_shards(docs: DataFrame, shards: int = 8, id_col: str = "doc_id",
         cuts = [r[0] for r in totals.where(F.col("_end").isin(ends)).select("_group").collect()]
         totals.unpersist()
     groups.unpersist()
+    parts = max(PARTS, (total or 0) // PART_BYTES)  # rows are numbered in parts of bounded size
     shard = sum((F.when(F.col("_group") > c, 1).otherwise(0) for c in cuts), F.lit(0))
     rows = (rows.withColumn("shard", shard.cast("int"))
-            .withColumn("_part", F.pmod(F.xxhash64(F.col(id_col), F.lit(1)), F.lit(PARTS)).cast("int")))
+            .withColumn("_part", F.pmod(F.xxhash64(F.col(id_col), F.lit(1)), F.lit(parts)).cast("int")))
     counts = rows.groupBy("shard", "_part").agg(F.count(F.lit(1)).alias("_n"))
     starts = counts.select("shard", "_part", (F.sum("_n").over(
         W.partitionBy("shard").orderBy("_part")) - F.col("_n")).alias("_start"))

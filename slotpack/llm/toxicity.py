@@ -26,15 +26,20 @@ EPOCHS = 6
 
 
 def coordinates(text: str | None, known: WordNumbers) -> np.ndarray:
-    """The coordinates of a text's words, stems, stem pairs and skip pairs, repeats included."""
+    """The coordinates of a text's words, word pairs and skip pairs, repeats included.
+
+    Stems (the first bytes of words) and pairs of them are further features.
+    """
     words = words_of(text)
     full = numbers_of(words, known)
     start = np.array(words, dtype="S8").view("<u8")
     stem = start & np.uint64((1 << 8 * STEM) - 1)
     short = (start & np.uint64((1 << 8 * (STEM - 1)) - 1)) + np.uint64(1 << 60)
-    pair = stem[:-1] * np.uint64(0x9E3779B97F4A7C15) + stem[1:]
-    skip = stem[:-2] * np.uint64(0xC2B2AE3D27D4EB4F) + stem[2:]
-    found = mixed(np.concatenate([full, stem, short, pair, skip])) >> np.uint64(64 - BITS)
+    parts = [full, stem, short]
+    for x, seed in ((full, 0x2545F4914F6CDD1D), (stem, 0)):
+        parts += [x[:-1] * np.uint64(0x9E3779B97F4A7C15) + x[1:] + np.uint64(seed),
+                  x[:-2] * np.uint64(0xC2B2AE3D27D4EB4F) + x[2:] + np.uint64(seed)]
+    found = mixed(np.concatenate(parts)) >> np.uint64(64 - BITS)
     return found.astype(np.int64)
 
 

@@ -76,3 +76,11 @@ def test_secret_spans_and_linked_parts(spark):
     assert got[1] == got[2] == "" and all(got[i] == "" for i in range(3, 9))
     assert got[9] == "assign:17:32,access:33:49,hex:50:82"
     assert got[10] == "access:0:16"
+
+
+def test_a_line_on_every_page_of_a_small_site_is_boilerplate(spark):
+    rows = [(i, f"Home | About us\n{prose(i)}\n{prose(99 + i)}", "small.example") for i in range(3)]
+    rows += [(7, "Home | About us\nthe only page", "single.example")]
+    pages = spark.createDataFrame(rows, "page_id long, text string, host string")
+    got = {r["page_id"]: r["clean_text"] for r in lines.drop_site_boilerplate(pages, F.col("host")).collect()}
+    assert got == {i: rows[i][1].split("\n", 1)[1] for i in range(3)} | {7: rows[3][1]}

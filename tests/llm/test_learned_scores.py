@@ -49,3 +49,10 @@ def test_toxicity_finds_unseen_toxic_documents(spark):
     held_out = [r for r in scores if r["held_out"] and r["doc_id"] < 300]
     assert sum(r["predicted"] == (r["doc_id"] % 3 == 0) for r in held_out) >= 0.9 * len(held_out) > 0
     assert toxicity.toxic_scores(docs.limit(0), labels).count() == 0
+
+
+def test_word_pairs_with_equal_beginnings_are_different_features():
+    pairs = [toxicity.features(t, toxicity.WordNumbers()) for t in ("kindness matters", "kindling matterhorn")]
+    swapped = [toxicity.features(t, toxicity.WordNumbers()) for t in ("kindness matterhorn", "kindling matters")]
+    # The four texts share all single words two by two; what is left are the pairs of whole words.
+    assert set(pairs[0]) - set(swapped[0]) - set(swapped[1]) and set(pairs[1]) - set(swapped[0]) - set(swapped[1])
