@@ -2,9 +2,10 @@
 
 The words of a language form a weighted de Bruijn graph: nodes are runs of
 three words, edges are runs of four that join two overlapping nodes.  Only the
-edges are counted in the texts.  A shorter run's count is the flow through it:
-the edges that leave it, plus a correction for the runs that a piece's end cuts
-short.  A node whose flow goes (nearly) all through one edge lies on an unary
+edges are counted in the texts.  A node's count is the flow through it: the edges
+that leave it, plus a correction for the runs that a piece's end cuts short.
+Pairs and words are counted in the same way, as the edges and nodes of a smaller
+graph, which also tells where longer runs can be frequent at all.  A node whose flow goes (nearly) all through one edge lies on an unary
 path; it is compacted into that edge and is no phrase of its own.
 
 Counting uses built-in expressions and partial sums only, so a run that stands in
@@ -23,34 +24,53 @@ from slotpack.llm.common import UPPER, read_documents, stored
 LONGEST = 4
 
 
-def longest_runs(docs: DataFrame, lang: str, text: str) -> DataFrame:
-    """``(lang, run)``: the run of up to four words that starts at each word, cut at the piece's end."""
+def word_runs(docs: DataFrame, lang: str, text: str, width: int) -> DataFrame:
+    """``(lang, w0, w1, ...)``: every word with those that follow it in its piece, NULL after the piece's end."""
     lowered = F.translate(text, UPPER, UPPER.lower())
     pieces = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"),
                          F.explode(F.split(lowered, r"[.,;:!?\x0A-\x0D]+")).alias("piece"))
     words = pieces.select("lang", F.regexp_extract_all("piece", F.lit(r"[^\x20\x09]+"), F.lit(0)).alias("words"))
-    following = [F.get("words", F.col("at") + i) for i in range(1, LONGEST)]
-    return (words.select("lang", "words", F.posexplode("words").alias("at", "word"))
-            .select("lang", F.concat_ws(" ", "word", *following).alias("run")))
+    return (words.select("lang", "words", F.posexplode("words").alias("at", "w0"))
+            .select("lang", "w0", *[F.get("words", F.col("at") + i).alias(f"w{i}") for i in range(1, width)]))
 
 
-def count_phrases(docs: DataFrame, lang: str, text: str, min_count: int) -> DataFrame:
-    """``(lang, phrase, words, f)`` of every run of one to four words found ``min_count`` times or more.
+def count_levels(runs: DataFrame, widest: int, narrowest: int, min_count: int, name: str) -> DataFrame:
+    """``(lang, phrase, words, f)`` of runs found ``min_count`` times or more, of ``widest`` to ``narrowest`` words.
 
-    The row of no words counts all words of its language.
+    ``runs`` has the longest run at each word.  Each shorter level adds up the one
+    above: the flow through a node, piece ends included.
     """
-    level = longest_runs(docs, lang, text).groupBy("lang", "run").agg(F.count(F.lit(1)).alias("n"))
+    level = runs.groupBy("lang", "run").agg(F.count(F.lit(1)).alias("n"))
     found = []
-    for width in range(LONGEST, -1, -1):
-        if width < LONGEST:
+    for width in range(widest, narrowest - 1, -1):
+        if width < widest:
             level = level.groupBy("lang", F.substring_index("run", " ", width).alias("run")).agg(F.sum("n").alias("n"))
         found.append(level.where(F.col("n") >= min_count).select(
-            "lang", F.col("run").alias("phrase"), F.lit(width).alias("width"), F.col("n").alias("f")))
+            "lang", F.col("run").alias("phrase"), F.lit(width).alias("words"), F.col("n").alias("f")))
     # Shorter runs are taken from their own level.  Selecting them only here keeps the levels' plans equal,
     # so that each level is shuffled once.
-    words = F.when(F.col("phrase") == "", 0).otherwise(F.regexp_count("phrase", F.lit(" ")) + 1)
-    return stored(reduce(DataFrame.union, found), "phrases").where(F.col("width") == words).withColumnRenamed(
-        "width", "words")
+    length = F.when(F.col("phrase") == "", 0).otherwise(F.regexp_count("phrase", F.lit(" ")) + 1)
+    return stored(reduce(DataFrame.union, found), name).where(F.col("words") == length)
+
+
+def count_phrases(docs: DataFrame, lang: str, text: str, min_count: int) -> DataFrame:
+    """``(lang, phrase, words, f)`` of every run of one to four words found ``min_count`` times or more.
+
+    The row of no words counts all words of its language.  A frequent run has only
+    frequent pairs, so pairs are counted first, and runs of three and four words
+    only where all their pairs are frequent.
+    """
+    pairs = count_levels(word_runs(docs, lang, text, 2).select("lang", F.concat_ws(" ", "w0", "w1").alias("run")),
+                         2, 0, min_count, "pairs")
+    frequent = pairs.where("words = 2").select("lang", F.col("phrase").alias("pair"))
+    runs = word_runs(docs, lang, text, LONGEST).where("w2 IS NOT NULL")
+    for i in (0, 1):
+        runs = runs.withColumn("pair", F.concat_ws(" ", f"w{i}", f"w{i + 1}")).join(
+            frequent, ["lang", "pair"], "left_semi")
+    runs = runs.withColumn("pair", F.concat_ws(" ", "w2", "w3")).join(
+        frequent.withColumn("whole", F.lit(True)), ["lang", "pair"], "left")
+    runs = runs.select("lang", F.concat_ws(" ", "w0", "w1", "w2", F.when(F.col("whole"), F.col("w3"))).alias("run"))
+    return pairs.union(count_levels(runs, LONGEST, 3, min_count, "runs"))
 
 
 def _big(value: Column) -> Column:
