@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from slotpack.llm.common import UPPER, read_documents, stored
 
 LONGEST = 4
+#: Up to this many frequent pairs (under 100 MB) are sent to every executor.
+BROADCAST = 1_000_000
 
 
 def word_runs(docs: DataFrame, lang: str, text: str, width: int) -> DataFrame:
@@ -63,6 +65,8 @@ def count_phrases(docs: DataFrame, lang: str, text: str, min_count: int) -> Data
     pairs = count_levels(word_runs(docs, lang, text, 2).select("lang", F.concat_ws(" ", "w0", "w1").alias("run")),
                          2, 0, min_count, "pairs")
     frequent = pairs.where("words = 2").select("lang", F.col("phrase").alias("pair"))
+    if frequent.count() <= BROADCAST:  # beyond that, runs and pairs meet in a shuffle
+        frequent = F.broadcast(frequent)
     runs = word_runs(docs, lang, text, LONGEST).where("w2 IS NOT NULL")
     for i in (0, 1):
         runs = runs.withColumn("pair", F.concat_ws(" ", f"w{i}", f"w{i + 1}")).join(
