@@ -35,13 +35,25 @@ def test_components_equal_brute_force(spark):
     texts = [*ODD, "ONE", prose(1).upper()]
     texts += [edited(prose(k), e % 7, e) for k in range(4) for e in range(12)] + [prose(k) for k in range(50, 60)]
     docs = table(spark, texts)
-    for block in (2048, 5):  # small blocks make families meet in several groups
-        got = {r["doc_id"]: r for r in near_duplicates.near_duplicates(docs, block=block).collect()}
+    for block, small in ((2048, 256), (5, 3)):  # small blocks make families meet in several groups
+        got = {r["doc_id"]: r for r in near_duplicates.near_duplicates(docs, block=block, small=small).collect()}
         assert [got[i]["component_id"] for i in range(len(texts))] == components(texts)
         assert [got[i]["n_shingles"] for i in range(len(texts))] == [len(sets_of(t)) for t in texts]
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_pages_of_one_template_form_no_large_family(spark):
+    template = prose(1, 90)
+    texts = [f"{template} {prose(k, 60)}" for k in range(100, 500)]
+    texts += [f"{texts[7]} more", f"{texts[7]} more words"]
+    sketches = near_duplicates.sketch_documents(table(spark, texts), "doc_id", "text").withColumnRenamed("doc_id", "id")
+    sizes = {small: [r["count"] for r in near_duplicates.candidate_families(
+        sketches, 75, small, block=150).groupBy("component").count().collect()] for small in (1000, 256)}
+    assert max(sizes[1000]) > 256 and max(sizes[256]) < 20
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(table(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == components(texts)
+
+
 @pytest.mark.parametrize("max_segments", [repeated_passages.SEGMENTS, 1])
 def test_repeated_strings_equal_brute_force(spark, max_segments):
     shared = prose(77, 80)
