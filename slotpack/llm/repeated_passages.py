@@ -235,7 +235,8 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     segments = stored(rows.join(wanted.drop("n"), "key").mapInPandas(
         _segment_rows, "hash long, key long, start long, ahead long, segment binary"), "segments")
     different = stored(different_segments(segments), "different-segments")
-    crowds = F.broadcast(different.groupBy("hash").count().where(F.col("count") > max_segments).select("hash"))
+    # Stored, so that Spark knows its size and broadcasts it only while it is small.
+    crowds = stored(different.groupBy("hash").count().where(F.col("count") > max_segments).select("hash"), "crowds")
     compared = (different.join(crowds, "hash", "left_anti").repartition("hash").sortWithinPartitions("hash")
                 .mapInPandas(_compared, "key long, start long, end long"))
     inside = segments.where("segment IS NULL").select("key", "start", F.col("ahead").alias("end"))
