@@ -99,4 +99,6 @@ JOBS = {
     "web_monthly_distinct_sessions": web.web_monthly_distinct_sessions,
     "approx_monthly_sessions": web.approx_monthly_sessions,
     "web_compaction_ratio_by_month": web.web_compaction_ratio_by_month,
+    "web_rolling_active_visitors": web.web_rolling_active_visitors,
+    "web_visitor_retention": web.web_visitor_retention,
 }

@@ -37,6 +37,8 @@ ORACLE_SQL: dict[str, str] = {
     "telemetry_reconcile_compact_daily": telemetry_sql.TELEMETRY_RECONCILE_COMPACT_DAILY_SQL,
     "telemetry_compaction_ratio_by_month": telemetry_sql.TELEMETRY_COMPACTION_RATIO_BY_MONTH_SQL,
     "web_compaction_ratio_by_month": web_sql.WEB_COMPACTION_RATIO_BY_MONTH_SQL,
+    "web_rolling_active_visitors": web_sql.WEB_ROLLING_ACTIVE_VISITORS_SQL,
+    "web_visitor_retention": web_sql.WEB_VISITOR_RETENTION_SQL,
     "full_refresh": trips_sql.FULL_REFRESH_SQL,
     "compact_invariant_check": trips_sql.COMPACT_INVARIANT_CHECK_SQL,
 }

@@ -54,3 +54,33 @@ SELECT activity_month, CAST(SUM(n) AS BIGINT) AS raw_rows, CAST(SUM(days) AS BIG
        COUNT(*) AS compact_rows, CAST(SUM(days) AS DOUBLE) / COUNT(*) AS daily_per_compact
 FROM e GROUP BY activity_month
 """
+
+
+# Distinct visitors of the 1, 7 and 28 days that end with each date of a site.
+WEB_ROLLING_ACTIVE_VISITORS_SQL = f"""
+WITH v AS (SELECT DISTINCT site, visitor_id, {_UTC_DATE} AS d FROM site_hits WHERE visitor_id IS NOT NULL),
+c AS (SELECT site, CAST(unnest(generate_series(MIN(d), MAX(d), INTERVAL 1 DAY)) AS DATE) AS activity_date
+      FROM v GROUP BY site)
+SELECT c.site, c.activity_date,
+       COUNT(DISTINCT CASE WHEN v.d = c.activity_date THEN visitor_id END) AS active_1d,
+       COUNT(DISTINCT CASE WHEN v.d > c.activity_date - 7 THEN visitor_id END) AS active_7d,
+       COUNT(DISTINCT visitor_id) AS active_28d
+FROM c LEFT JOIN v ON v.site = c.site AND v.d <= c.activity_date AND v.d > c.activity_date - 28
+GROUP BY ALL
+"""
+
+# Visitors of each weekly cohort that are active in each later week of the site.
+WEB_VISITOR_RETENTION_SQL = f"""
+WITH v AS (SELECT DISTINCT site, visitor_id, CAST(date_trunc('week', {_UTC_DATE}) AS DATE) AS w
+           FROM site_hits WHERE visitor_id IS NOT NULL),
+f AS (SELECT site, visitor_id, MIN(w) AS cohort_week FROM v GROUP BY ALL),
+s AS (SELECT site, cohort_week, COUNT(*) AS cohort_size FROM f GROUP BY ALL),
+l AS (SELECT site, MAX(w) AS latest FROM v GROUP BY site),
+g AS (SELECT s.*, CAST(unnest(range(0, (latest - cohort_week) // 7 + 1)) AS INTEGER) AS weeks_since
+      FROM s JOIN l ON s.site = l.site),
+a AS (SELECT f.site, f.cohort_week, (v.w - f.cohort_week) // 7 AS weeks_since, COUNT(*) AS n
+      FROM f JOIN v ON f.site = v.site AND f.visitor_id = v.visitor_id GROUP BY ALL)
+SELECT g.site, g.cohort_week, g.weeks_since, g.cohort_size, COALESCE(a.n, 0) AS active_visitors,
+       COALESCE(a.n, 0) / g.cohort_size AS retention
+FROM g LEFT JOIN a ON a.site = g.site AND a.cohort_week = g.cohort_week AND a.weeks_since = g.weeks_since
+"""
