@@ -1,5 +1,6 @@
 """Quality rules, site boilerplate and secrets against plain Python."""
 
+import random
 import re
 from collections import Counter
 
@@ -78,6 +79,51 @@ def test_secret_spans_and_linked_parts(spark):
     assert got[10] == "access:0:16"
 
 
+def spans_of(text, reach=300):
+    """Certain and linked spans of an ASCII text by a plain scan and by comparing all its parts."""
+    found = {k: [m.span() for m in re.finditer(p, text)] for k, p in (
+        ("access", secrets.ACCESS), ("hex", secrets.HEX), ("account", secrets.ACCOUNT), ("key", secrets.KEY),
+        ("endpoint", secrets.ENDPOINT))}
+    assign = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    certain = [(*m.span(), "assign") for m in re.finditer(assign, text) if len(m[1]) >= 8]
+    certain += [(a, b, "access") for a, b in found["access"] if b - a >= 16]
+    certain += [(a, b, "hex") for a, b in found["hex"] if b - a >= 32]
+    weak = [(a, b, k) for k in ("account", "key", "endpoint") for a, b in found[k]
+            if not any(c < b and a < d for c, d, _ in certain)]
+    names = [s for s, _, k in certain + weak if k in ("access", "account")]
+    keys = [s for s, _, k in certain + weak if k in ("assign", "hex", "key")]
+    near = lambda s, others: any(abs(s - o) <= reach for o in others)
+    linked = [(a, b, k) for a, b, k in weak if (k == "account" or near(a, names)) and (k == "key" or near(a, keys))]
+    order = lambda x: (x[0], secrets.KINDS.index(x[2]))
+    return ",".join(f"{k}:{a}:{b}" for a, b, k in sorted(certain + linked, key=order))
+
+
+def test_secret_spans_equal_a_comparison_of_all_parts(spark):
+    # All credentials here are made up for the test.
+    parts = ["user=bob", "login: carol.x", "wJalrXUtnFEMIK7MDENGbPx", "https://db.example.com/a", "secret=short",
+             "token='abcdefgh12'", "AKIA" + "Q7" * 8, "AKIA12", "0123456789abcdef" * 2, "0a" * 9, "\n", "ssh://h:22/x"]
+    rng = random.Random(3)
+    texts = [" ".join(rng.choice(parts) if rng.random() < 0.12 else "word" * rng.randrange(1, 6)
+                      for _ in range(rng.randrange(10, 150))) for _ in range(150)]
+    got = {r["doc_id"]: r["spans"] for r in secrets.find_secrets(table(spark, texts)).select("doc_id", secrets.describe_spans(
+        F.sort_array(F.concat("certain", "linked"))).alias("spans")).collect()}
+    assert [got[i] for i in range(len(texts))] == [spans_of(t) for t in texts]
+    assert sum("key:" in s for s in got.values()) > 20
+
+
+def test_site_boilerplate_equals_plain_counting(spark):
+    rng = random.Random(4)
+    rows = [(i, f"h{rng.randrange(9) ** 2 // 9}", "\n".join(prose(rng.randrange(60) ** 2 // 60, 3) for _ in range(
+        rng.randrange(5)))) for i in range(300)]
+    got = {r["page_id"]: r["clean_text"] for r in lines.drop_site_boilerplate(
+        spark.createDataFrame(rows, "page_id long, host string, text string"), F.col("host")).collect()}
+    pages = {h: {t for _, x, t in rows if x == h} for _, h, _ in rows}
+    carriers = {h: Counter(x for t in own for x in set(t.split("\n"))) for h, own in pages.items()}
+    for i, h, text in rows:
+        stays = [x for x in text.split("\n") if not (carriers[h][x] >= 2 and carriers[h][x] > 0.1 * len(pages[h]))]
+        assert got[i].split("\n") == (stays or [""]), (i, text)
+
+
 def test_a_line_on_every_page_of_a_small_site_is_boilerplate(spark):
     rows = [(i, f"Home | About us\n{prose(i)}\n{prose(99 + i)}", "small.example") for i in range(3)]
     rows += [(7, "Home | About us\nthe only page", "single.example")]

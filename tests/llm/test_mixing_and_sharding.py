@@ -1,7 +1,9 @@
 """Source mixing and contiguous shards."""
 
+import math
 from itertools import groupby
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers_llm import ODD, prose, table, words
@@ -27,6 +29,30 @@ def test_sources_meet_their_targets(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_targets_and_rates_equal_a_plain_search(spark):
+    totals = {"a": 1000, "b": 40, "c": 7000, "d": 10, "e": 3000, "": 500}
+    order = sorted(totals, key=lambda s: (s == "", s))
+    weight = {s: (5, 2, 1)[i % 3] for i, s in enumerate(order)}
+    want, free, left = {}, set(totals), 1.5 * sum(totals.values())
+    while True:
+        level = left / sum(weight[s] for s in free)
+        full = {s for s in free if weight[s] * level > 2 * totals[s]}
+        if not full:
+            break
+        want |= {s: 2 * totals[s] for s in full}
+        left, free = left - sum(2 * totals[s] for s in full), free - full
+    want |= {s: weight[s] * level for s in free}
+    sizes = spark.createDataFrame([(s, n, 5.0) for s, n in totals.items()], "_source string, _total long, _mean double")
+    targets = mixing.source_targets(sizes, (5, 2, 1), 1.5, 2)
+    assert {r["_source"]: r["_target"] for r in targets.collect()} == pytest.approx(want)
+    # All texts of a source have 2 or 8 words; the rates they take are exp(dual * size / mean), at most 2.
+    lengths = [(s, k, n // 10) for s, n in totals.items() for k in (2, 8)]
+    duals = mixing.tilted_rates(spark.createDataFrame(lengths, "_source string, _size long, _docs long"), targets, 2)
+    for r in duals.collect():
+        taken = sum(k * n * min(2, math.exp(r["_dual"] * k / 5)) for s, k, n in lengths if s == r["_source"])
+        assert taken == pytest.approx(want[r["_source"]], rel=1e-5)
+
+
 def least_capacity(sizes, shards):
     def needed(capacity):
         count, room = 1, capacity
