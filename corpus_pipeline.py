@@ -8,7 +8,9 @@
 
 Each stage takes all that the one before kept.  ``run`` stores every stage's
 result in the shared checkpoint folder, so a lost executor costs no earlier
-stage.  An empty table passes through all stages.
+stage.  An empty table passes through all stages.  Documents whose ids are NULL or
+shared with other texts are treated each by its own text; of rows equal in id
+and text one stays.
 """
 
 from __future__ import annotations
@@ -16,13 +18,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotpack.llm.common import read_documents, stored
+from slotpack.llm.common import read_documents, stored, text_of
 from slotpack.llm.decontamination import find_leaks
 from slotpack.llm.lines import judge_quality, remove_frequent_lines
 from slotpack.llm.mixing import mix_sources
 from slotpack.llm.near_duplicates import near_duplicates
 from slotpack.llm.sharding import assign_shards
 
+#: A column for the key that tells documents apart while two stages search them.
+KEY = "_document_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.withColumn(KEY, F.xxhash64("doc_id", text_of()))
+
 
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that pass the quality rules, without their frequent lines."""
@@ -31,15 +40,17 @@ def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group; one row for each id."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """One document of each near-duplicate group, always the same one for the same documents."""
+    rows = _keyed(docs)
+    kept = near_duplicates(rows, KEY).where("kept").select(KEY)
+    return rows.join(kept, KEY, "left_semi").dropDuplicates([KEY]).select(*docs.columns)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that hold no benchmark item."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    rows = _keyed(docs)
+    leaks = find_leaks(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), KEY)
+    return rows.join(leaks.select(KEY).distinct(), KEY, "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
