@@ -83,6 +83,7 @@ JOBS = {
     "streaming_web_compact": facts.streaming_web_compact,
     # telemetry
     "telemetry_merge_deliveries": telemetry.telemetry_merge_deliveries,
+    "relayout_packed_devices": telemetry.relayout_packed_devices,
     "lookup_device_month": telemetry.lookup_device_month,
     "telemetry_daily_fact": telemetry.telemetry_daily_fact,
     "telemetry_compact": telemetry.telemetry_compact,

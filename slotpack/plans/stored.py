@@ -210,6 +210,46 @@ def deliver(events: DataFrame, spec: CompactSpec, daily: str, packed: str, batch
     add_packed(events, spec, packed, batch_id)
 
 
+# -- rewriting small files ------------------------------------------------------------------
+
+def _fingerprint(df: DataFrame) -> tuple:
+    """Number of rows and a sum over their hashes, the same in any order."""
+    return tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first())
+
+
+def relayout(spark: SparkSession, spec: CompactSpec, name: str, file_bytes: int = 256 << 20) -> DataFrame:
+    """Rewrite a stored packed table in fewer, larger files and read it back; no row changes.
+
+    Months stay partitions.  Key buckets are kept only as far as the largest month
+    needs them for files of about ``file_bytes``.  The rows go to a new version
+    folder and are compared with the stored ones before the name moves there, so
+    a stop leaves the old table, or the new one under ``<name>_relaid``, which the
+    next run then renames.  Batches that the table holds stay known.  The old
+    files are left in place.
+    """
+    relaid = f"{name}_relaid"
+    if not spark.catalog.tableExists(name) and spark.catalog.tableExists(relaid):
+        spark.sql(f"ALTER TABLE {relaid} RENAME TO {name}")
+        return read_packed(spark, spec, name)
+    catalog.finish_replacements(spark, name, layout(spec, key_buckets_of(spark, name)))
+    files = spark.table(name).select(spec.month_col, "_metadata.file_path", "_metadata.file_size").distinct()
+    largest = files.groupBy(spec.month_col).agg(F.sum("file_size").alias("n")).agg(F.max("n")).first()[0] or 0
+    buckets = -(-largest // file_bytes) if largest > file_bytes else None
+    parts, fmt, rows = layout(spec, buckets), catalog.table_format(spark, name), read_packed(spark, spec, name)
+    sorted_rows = (with_key_bucket(rows, spec, buckets).hint("rebalance", *parts)
+                   .sortWithinPartitions(*parts, *spec.keys))
+    path = catalog.write_version(sorted_rows, name, partition_by=parts, fmt=fmt)
+    catalog.carry_batches(spark, name, path)
+    catalog.register(spark, relaid, path, partitioned=True, fmt=fmt, schema=sorted_rows.schema, partition_by=parts)
+    set_buckets(spark, relaid, buckets)
+    if _fingerprint(rows) != _fingerprint(read_packed(spark, spec, relaid)):
+        spark.sql(f"DROP TABLE {relaid}")
+        raise RuntimeError(f"the rewritten files of {name} differ from the stored rows; the table is unchanged")
+    spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"ALTER TABLE {relaid} RENAME TO {name}")
+    return read_packed(spark, spec, name)
+
+
 # -- correcting a date range ----------------------------------------------------------------
 
 def whole_months(first: str, last: str) -> list[date]:

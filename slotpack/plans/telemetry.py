@@ -110,6 +110,12 @@ def telemetry_merge_deliveries(spark, root):
     return stored.read_packed(spark, TELEMETRY, PACKED)
 
 
+def relayout_packed_devices(spark, root):
+    """The packed device table after its deliveries' many small files were rewritten as few large ones."""
+    telemetry_merge_deliveries(spark, root)
+    return stored.relayout(spark, TELEMETRY, PACKED)
+
+
 def device_month(spark: SparkSession, device: int, month: str, registry: DataFrame, name: str = PACKED) -> DataFrame:
     """A device's month day by day from the stored packed table, with its model and region if registered."""
     days = stored.lookup_days(spark, TELEMETRY, (device,), month, name).drop("activity_month")

@@ -383,6 +383,16 @@ def applied(spark: SparkSession, name: str, batch_id: str) -> bool:
     return exists(spark, f"{location(spark, name).rstrip('/')}/_batches/{batch_id}.applied")
 
 
+def carry_batches(spark: SparkSession, name: str, path: str) -> None:
+    """Record in another version folder which batches table ``name`` already holds."""
+    fs, folder = _fs(spark, f"{location(spark, name).rstrip('/')}/_batches")
+    if fs.exists(folder):
+        names = [f.getPath().getName() for f in fs.listStatus(folder)]
+        with ThreadPoolExecutor(FILE_CALLS) as pool:
+            list(pool.map(lambda n: _touch(spark, f"{path}/_batches/{n}"),
+                          [n for n in names if n.endswith((".applied", ".appended"))]))
+
+
 def empty_partitions(spark: SparkSession, name: str, column: str, values: list) -> None:
     """Leave no row in the partitions with these values of the first partition column.
 

@@ -65,6 +65,29 @@ def test_every_layout_is_stored_whole_by_year(spark, odd):
 
 # -- devices ------------------------------------------------------------------------------
 
+def test_small_files_are_rewritten_without_changing_a_row(spark, odd, monkeypatch):
+    messages = telemetry.readings(spark, odd)
+    telemetry.merge_deliveries(messages.where("received_ts < '2024-03-01'"), "relaid_days", "relaid_months")
+    before = sorted(rows(stored.read_packed(spark, TELEMETRY, "relaid_months")), key=str)
+    files = len(spark.table("relaid_months").inputFiles())
+    with monkeypatch.context() as patch:
+        patch.setattr(stored, "_fingerprint", lambda df, seen=[]: seen.append(1) or len(seen))
+        with pytest.raises(RuntimeError, match="differ"):
+            stored.relayout(spark, TELEMETRY, "relaid_months")
+    assert len(spark.table("relaid_months").inputFiles()) == files
+    for _ in range(2):
+        after = stored.relayout(spark, TELEMETRY, "relaid_months")
+        assert sorted(rows(after), key=str) == before
+        months = after.select("activity_month").distinct().count()
+        assert len(spark.table("relaid_months").inputFiles()) == months < files
+    # A stop between the last two steps leaves the table under its other name.
+    spark.sql("ALTER TABLE relaid_months RENAME TO relaid_months_relaid")
+    assert sorted(rows(stored.relayout(spark, TELEMETRY, "relaid_months")), key=str) == before
+    # Old deliveries stay known, and new ones can be merged.
+    telemetry.merge_deliveries(messages, "relaid_days", "relaid_months")
+    rows_equal(rows(stored.read_packed(spark, TELEMETRY, "relaid_months")), rows(pack(messages, TELEMETRY)))
+
+
 def test_device_tables_follow_their_deliveries_through_stops(spark, odd, monkeypatch):
     messages = telemetry.readings(spark, odd)
     for calls in (0, 3):
