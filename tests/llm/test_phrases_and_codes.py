@@ -11,7 +11,7 @@ from xxhash import xxh64_intdigest
 
 from helpers_llm import ODD, lower, prose, table, words
 from slotpack.llm import fingerprints, vector_codes
-from slotpack.llm.collocations import collocations
+from slotpack.llm.collocations import candidate_runs, collocations
 
 
 def phrases_by_hand(rows, least, percent, top):
@@ -51,6 +51,18 @@ def test_collocations_equal_plain_counting(spark):
     assert collocations(docs.limit(0)).count() == 0
 
 
+def test_rare_runs_of_frequent_pairs_are_cut_before_they_are_counted(spark):
+    """Sixty words in random order: all pairs are frequent, hardly any longer run is."""
+    rng = random.Random(5)
+    docs = spark.createDataFrame([("en", " ".join(f"w{rng.randrange(60)}" for _ in range(500))) for _ in range(160)],
+                                 "lang string, text string")
+    words_in = Counter()
+    for row in candidate_runs(docs, "lang", "text", 9).collect():
+        words_in[row["run"].count(" ") + 1] += row["n"]
+    assert words_in.total() == 160 * 500
+    assert words_in[2] > 60_000 and words_in[3] + words_in[4] < 8_000
+
+
 def print_by_hand(text):
     w = words(lower(text))
     runs = [" ".join(w[i:i + 4]) for i in range(max(1, len(w) - 3))] if w else []
